@@ -73,7 +73,8 @@ def county_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_results_frame(Tables(spark, base_dir).county_returns)
 
 
-def state_precinct_rows(state_returns: DataFrame, counties: DataFrame) -> DataFrame:
+def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
+                        keep_race: bool = False) -> DataFrame:
     """State precinct export before the party match: latest count per key, totals and rows
     without a code removed, county named (unknown codes keep a null county), race and candidate
     cleaned. Keeps ``county_code`` for later joins."""
@@ -90,6 +91,7 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame) -> DataFr
         "district",
         clean_candidate(F.col("candidate")).alias("candidate"),
         "votes",
+        *(["race"] if keep_race else []),
     )
 
 
