@@ -91,14 +91,21 @@ def export_feed(source_file: Column, fail: bool = True) -> Column:
 
 
 def export_election_type(source_file: Column, fail: bool = True) -> Column:
-    stamp = export_stamp(source_file)
+    return election_type_for_stamp(export_stamp(source_file), source_file, fail)
+
+
+def election_type_for_stamp(stamp: Column, label: Column | None = None,
+                            fail: bool = True) -> Column:
+    """Type of the export-era election with date stamp ``YYYYMMDD``; an unlisted election
+    fails the job (``label`` names the offending input in the error)."""
     expr = None
     for day, etype in EXPORT_ELECTION_TYPES.items():
         cond = stamp == F.lit(day)
         expr = F.when(cond, F.lit(etype)) if expr is None else expr.when(cond, F.lit(etype))
     if fail:
         expr = expr.otherwise(
-            F.raise_error(F.concat(F.lit("export of an unlisted election: "), source_file)))
+            F.raise_error(F.concat(F.lit("export of an unlisted election: "),
+                                   label if label is not None else stamp)))
     return expr
 
 

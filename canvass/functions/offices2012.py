@@ -106,10 +106,10 @@ def _matches(c: Column, pattern: str) -> Column:
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
-def classify_office_2012(title: Column, county: Column, candidate: Column,
+def classify_office_2012(title: Column, county: Column,
                          rules: list[TitleRule] = OFFICE_RULES_2012) -> Column:
-    """Office name of a 2012 contest title: the first matching branch, then the surname rules
-    for House seats without a position. Unmatched titles are kept."""
+    """Office name of a 2012 contest title: the first matching branch; unmatched titles are
+    kept."""
     office = None
     for r in rules:
         cond = _matches(title, _flag(r.pattern, r.ignore_case))
@@ -125,23 +125,27 @@ def classify_office_2012(title: Column, county: Column, candidate: Column,
     return office.otherwise(title)
 
 
-def refine_office_2012(office: Column, candidate: Column) -> Column:
-    """Seats by surname: House rules stop at the first match; court rules let a later match
-    override an earlier one."""
-    house = None
+def refine_house_seat_2012(office: Column, candidate: Column) -> Column:
+    """House seats by surname for titles without a position; the first match wins."""
     is_house = F.coalesce(office == F.lit("State Representative"), F.lit(False))
-    for surname, seat in HOUSE_SEAT_BY_SURNAME:
-        cond = is_house & _matches(candidate, surname)
-        label = F.lit(f"State Representative Position {seat}")
-        house = F.when(cond, label) if house is None else house.when(cond, label)
-    refined = house.otherwise(office)
-    is_court = _matches(refined, "Supreme Court Justice")
-    court = None
-    for surname, pos in reversed(COURT_POSITION_BY_SURNAME):
-        cond = is_court & _matches(candidate, surname)
-        label = F.lit(f"Supreme Court Justice Position {pos}")
-        court = F.when(cond, label) if court is None else court.when(cond, label)
-    return court.otherwise(refined)
+    seat = None
+    for surname, n in HOUSE_SEAT_BY_SURNAME:
+        cond = _matches(candidate, surname)
+        label = F.lit(f"State Representative Position {n}")
+        seat = F.when(cond, label) if seat is None else seat.when(cond, label)
+    return F.when(is_house, seat.otherwise(office)).otherwise(office)
+
+
+def refine_court_position_2012(office: Column, candidate: Column) -> Column:
+    """Supreme Court positions by surname; a later rule overrides an earlier one, so the rules
+    are tested last to first."""
+    is_court = _matches(office, "Supreme Court Justice")
+    pos = None
+    for surname, n in reversed(COURT_POSITION_BY_SURNAME):
+        cond = _matches(candidate, surname)
+        label = F.lit(f"Supreme Court Justice Position {n}")
+        pos = F.when(cond, label) if pos is None else pos.when(cond, label)
+    return F.when(is_court, pos.otherwise(office)).otherwise(office)
 
 
 def select_district_2012(office: Column, cd: Column, ld: Column) -> Column:
@@ -151,17 +155,29 @@ def select_district_2012(office: Column, cd: Column, ld: Column) -> Column:
             .when(_matches(office, "(?i)Legislative|State Senator|State Representative"), ld))
 
 
-def canonicalize_candidate_2012(name: Column, office: Column) -> Column:
-    """Strip a leading dash and a trailing party note, fix known spellings, and spell out the
-    presidential tickets."""
+def strip_candidate_notes_2012(name: Column) -> Column:
+    """Remove a leading dash and a trailing ``(Prefers ...)`` / ``(States ...)`` note."""
     c = F.regexp_replace(name, r"^\- (.+)", "$1")
-    c = strip_ws(F.regexp_replace(c, r"(.+)\((Prefers|States) .+", "$1"))
+    return strip_ws(F.regexp_replace(c, r"(.+)\((Prefers|States) .+", "$1"))
+
+
+def fix_candidate_spelling_2012(name: Column) -> Column:
+    """Known misspellings. No fixed name matches a later rule, so one CASE chain gives the same
+    result as applying the rules one after another."""
+    out = None
     for pattern, ignore_case, fixed in CANDIDATE_FIXES_2012:
-        c = F.when(_matches(c, _flag(pattern, ignore_case)), F.lit(fixed)).otherwise(c)
-    is_president = _matches(office, "President/")
+        cond = _matches(name, _flag(pattern, ignore_case))
+        out = F.when(cond, F.lit(fixed)) if out is None else out.when(cond, F.lit(fixed))
+    return out.otherwise(name)
+
+
+def presidential_ticket_2012(name: Column, office: Column) -> Column:
+    """Full ticket names on ``President/`` titles (no ticket matches a later rule)."""
+    out = None
     for pattern, ticket in PRESIDENTIAL_TICKETS_2012:
-        c = F.when(is_president & _matches(c, pattern), F.lit(ticket)).otherwise(c)
-    return c
+        cond = _matches(name, pattern)
+        out = F.when(cond, F.lit(ticket)) if out is None else out.when(cond, F.lit(ticket))
+    return F.when(_matches(office, "President/"), out.otherwise(name)).otherwise(name)
 
 
 def clean_filed_party(party: Column) -> Column:

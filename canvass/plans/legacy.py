@@ -190,3 +190,34 @@ def repeat_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("election_date").alias("first_date"),
         F.max("election_date").alias("last_date"),
     ).filter(F.col("n_elections") >= 2)
+
+
+def order_for_files(results: DataFrame) -> DataFrame:
+    """Cluster rows by dataset and put each candidate's county rows before its state row."""
+    level = F.when(F.col("reporting_level") == "county", F.lit(0)).otherwise(F.lit(1))
+    return results.repartition("dataset").sortWithinPartitions(
+        "dataset", "candidate_id", level, "jurisdiction")
+
+
+def write_legacy_files(spark: SparkSession, results: DataFrame, manifest: DataFrame,
+                       root: str) -> None:
+    """One CRLF CSV per dataset under ``root/dataset=<name>``; elections of the manifest
+    without rows get a header-only file."""
+    from canvass.sources.sinks import write_results_csv
+
+    columns = [c for c in LEGACY_COLUMNS if c not in ("dataset", "election_id", "candidate_id")]
+    ordered = order_for_files(results).select("dataset", *columns)
+    write_results_csv(ordered, root, ["dataset"], line_sep="\r\n")
+    empty = manifest.filter(F.col("row_count") == 0).select("dataset").distinct()
+    for row in empty.collect():
+        header_only = spark.createDataFrame([], ordered.drop("dataset").schema).coalesce(1)
+        write_results_csv(header_only, f"{root}/dataset={row['dataset']}", line_sep="\r\n")
+
+
+def export_legacy_results(spark: SparkSession, base_dir: str, root: str,
+                          start_year: int = DEFAULT_START_YEAR) -> DataFrame:
+    """The legacy export job: write every election's file and return the manifest."""
+    results = legacy_results(spark, base_dir, start_year)
+    manifest = legacy_election_files(spark, base_dir, start_year)
+    write_legacy_files(spark, results, manifest, root)
+    return manifest
