@@ -221,3 +221,135 @@ def export_legacy_results(spark: SparkSession, base_dir: str, root: str,
     manifest = legacy_election_files(spark, base_dir, start_year)
     write_legacy_files(spark, results, manifest, root)
     return manifest
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+ELECTION_CALENDAR_SQL = """
+WITH typed AS (
+  SELECT election_id, description,
+         COALESCE(CAST(try_strptime(election_date, '%m/%d/%Y') AS DATE),
+                  CAST(try_strptime(election_date, '%Y-%m-%d %H:%M:%S.%f') AS DATE)) AS election_date,
+         CASE WHEN election_type_id = 'NULL' THEN 2 ELSE TRY_CAST(election_type_id AS INTEGER) END AS t
+  FROM dump_elections
+), classified AS (
+  SELECT election_id, election_date, description,
+         CASE WHEN t IN (1, 3) THEN 'general' WHEN t = 2 THEN 'primary'
+              WHEN t IS NULL AND contains(description, 'Primary') THEN 'primary'
+              WHEN t IS NULL THEN 'general' END AS election_type,
+         COALESCE(t = 3, false) OR COALESCE(contains(description, 'Special'), false) AS special
+  FROM typed
+)
+SELECT election_id, election_date, description, election_type, special,
+       strftime(election_date, '%Y%m%d') || '__wa__' || CASE WHEN special THEN 'special__' ELSE '' END
+         || election_type || '.csv' AS dataset
+FROM classified
+"""
+
+ELECTIONS_SINCE_SQL = f"""
+SELECT election_id, election_date, dataset FROM ({ELECTION_CALENDAR_SQL})
+WHERE election_date >= DATE '2000-01-01'
+"""
+
+CONTEST_TOTALS_SQL = """
+SELECT election_id, office_id,
+       CAST(SUM(CASE WHEN NOT COALESCE(contains(lower(ballot_name), 'write-in'), false) THEN votes END) AS BIGINT) AS total_votes,
+       COUNT(*) AS n_candidates
+FROM candidate_dump GROUP BY election_id, office_id
+"""
+
+VOTE_SHARE_SQL = f"""
+SELECT c.candidate_id, c.election_id, c.office_id, c.votes, t.total_votes,
+       CASE WHEN t.total_votes <> 0 THEN c.votes::DOUBLE / t.total_votes END AS share
+FROM candidate_dump c LEFT JOIN ({CONTEST_TOTALS_SQL}) t
+  ON c.election_id = t.election_id AND c.office_id = t.office_id
+"""
+
+COUNTY_PARTY_VOTES_SQL = """
+SELECT c.election_id, v.county_id, c.party_id, any_value(k.county_name) AS county_name,
+       any_value(p.party_name) AS party_name, CAST(SUM(v.votes) AS BIGINT) AS votes,
+       COUNT(DISTINCT v.candidate_id) AS n_candidates
+FROM dump_votes v JOIN candidate_dump c ON v.candidate_id = c.candidate_id
+JOIN dump_parties p ON c.party_id = p.party_id
+JOIN dump_counties k ON v.county_id = k.county_id
+GROUP BY c.election_id, v.county_id, c.party_id
+"""
+
+RECONCILE_CANDIDATE_TOTALS_SQL = """
+WITH sums AS (SELECT candidate_id, CAST(SUM(votes) AS BIGINT) AS county_sum
+              FROM dump_votes GROUP BY candidate_id)
+SELECT c.candidate_id, c.votes AS stored_votes, s.county_sum, s.county_sum - c.votes AS difference
+FROM candidate_dump c JOIN sums s ON c.candidate_id = s.candidate_id
+WHERE c.votes IS NOT NULL AND s.county_sum <> c.votes
+"""
+
+REPEAT_CANDIDATES_SQL = f"""
+WITH cal AS ({ELECTION_CALENDAR_SQL}),
+named AS (
+  SELECT regexp_replace(lower(regexp_replace(ballot_name, '^\\s+|\\s+$', '', 'g')), '\\s+', ' ', 'g') AS name_key,
+         c.election_id, c.votes, cal.election_date
+  FROM candidate_dump c LEFT JOIN cal ON c.election_id = cal.election_id
+  WHERE NOT COALESCE(c.last_name IN ('Yes', 'No'), false)
+)
+SELECT name_key, COUNT(DISTINCT election_id) AS n_elections, CAST(SUM(votes) AS BIGINT) AS total_votes,
+       MIN(election_date) AS first_date, MAX(election_date) AS last_date
+FROM named GROUP BY name_key HAVING COUNT(DISTINCT election_id) >= 2
+"""
+
+LOAD_OFFICE_DUMP_SQL = """
+WITH lines AS (
+  SELECT DISTINCT file_name, line_no,
+         regexp_replace(array_to_string(list_transform(range(0, octet_length(line)), lambda i:
+             chr(('0x' || substr(hex(line), 2 * i + 1, 2))::INTEGER)), ''), '\\r$', '') AS text
+  FROM (SELECT file_name, line_no, line FROM office_dump_lines WHERE line_no > 1)
+), flagged AS (
+  SELECT *, MAX(CASE WHEN regexp_matches(text, '^[0-9]+\\t') THEN line_no END)
+              OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec
+  FROM lines
+), records AS (
+  SELECT file_name, rec AS line_no, string_agg(text, '' ORDER BY line_no) AS record
+  FROM flagged WHERE rec IS NOT NULL GROUP BY file_name, rec
+), split AS (SELECT file_name, line_no, string_split(record, chr(9)) AS f FROM records)
+SELECT file_name, line_no,
+       TRY_CAST(NULLIF(f[1], '') AS BIGINT) AS office_id, NULLIF(f[2], '') AS office_name,
+       NULLIF(f[3], '') AS office_position, NULLIF(f[4], '') AS office_key,
+       TRY_CAST(NULLIF(f[5], '') AS INTEGER) AS office_type_id,
+       TRY_CAST(NULLIF(f[6], '') AS INTEGER) AS display_order, NULLIF(f[7], '') AS measure_text
+FROM split WHERE len(f) = 7
+"""
+
+LEGACY_RESULTS_SQL = f"""
+WITH kept AS (SELECT election_id, dataset FROM ({ELECTION_CALENDAR_SQL}) WHERE election_date >= DATE '2000-01-01'),
+offices AS ({LOAD_OFFICE_DUMP_SQL}),
+base AS (
+  SELECT k.dataset, c.election_id, c.candidate_id, c.first_name AS firstname, c.last_name AS lastname,
+         c.ballot_name AS ballotname, p.party_name AS partyname, p.party_code AS partycode,
+         o.office_name AS officename, o.office_position AS officeposition, o.measure_text AS measuretext,
+         c.votes
+  FROM candidate_dump c JOIN kept k ON c.election_id = k.election_id
+  JOIN dump_parties p ON c.party_id = p.party_id JOIN offices o ON c.office_id = o.office_id
+)
+SELECT b.dataset, b.election_id, b.candidate_id, b.firstname, b.lastname, b.ballotname, b.partyname,
+       b.partycode, b.officename, b.officeposition, b.measuretext, 'county' AS reporting_level,
+       k.county_name AS jurisdiction, v.votes
+FROM base b JOIN dump_votes v ON b.candidate_id = v.candidate_id JOIN dump_counties k ON v.county_id = k.county_id
+UNION ALL
+SELECT dataset, election_id, candidate_id, firstname, lastname, ballotname, partyname, partycode,
+       officename, officeposition, measuretext, 'state', 'Washington', votes
+FROM base
+"""
+
+LEGACY_ELECTION_FILES_SQL = f"""
+WITH cal AS (SELECT * FROM ({ELECTION_CALENDAR_SQL}) WHERE election_date >= DATE '2000-01-01'),
+counts AS (SELECT election_id, COUNT(*) AS n FROM ({LEGACY_RESULTS_SQL}) GROUP BY election_id)
+SELECT cal.election_id, cal.dataset, cal.election_date, COALESCE(counts.n, 0) AS row_count
+FROM cal LEFT JOIN counts ON cal.election_id = counts.election_id
+"""
+
+LEGACY_CONTEST_WINNERS_SQL = f"""
+WITH s AS (SELECT * FROM ({LEGACY_RESULTS_SQL}) WHERE reporting_level = 'state' AND votes IS NOT NULL),
+w AS (SELECT *, MAX(votes) OVER c AS m, SUM(votes) OVER c AS total
+      FROM s WINDOW c AS (PARTITION BY election_id, officename, officeposition))
+SELECT dataset, election_id, officename, officeposition, ballotname, partyname, votes,
+       CASE WHEN total <> 0 THEN votes::DOUBLE / total END AS share
+FROM w WHERE votes = m
+"""

@@ -45,3 +45,15 @@ def write_candidate_intake(classified: DataFrame, accepted_path: str, rejected_p
     classified.filter(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(
         accepted_path)
     classified.filter(F.col("reason").isNotNull()).write.mode(mode).parquet(rejected_path)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+QUARANTINE_MALFORMED_CANDIDATES_SQL = """
+SELECT c.candidate_id,
+       CASE WHEN COALESCE(contains(c.first_name, '"'), false) OR COALESCE(contains(c.last_name, '"'), false)
+                 OR COALESCE(contains(c.ballot_name, '"'), false) THEN 'quote'
+            WHEN c.party_id NOT IN (SELECT party_id FROM dump_parties WHERE party_id IS NOT NULL) THEN 'party'
+            WHEN c.election_id NOT IN (SELECT election_id FROM dump_elections) THEN 'election' END AS reason
+FROM candidate_dump c
+WHERE reason IS NOT NULL
+"""
