@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.candidates import MEASURE_NO, MEASURE_YES, is_counter, is_write_in
 from canvass.plans.exports import (
-    PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results,
+    EXPORT_CTES, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results,
     statewide_precinct_results_frame)
 from canvass.sources.tables import Tables
 
@@ -175,3 +175,97 @@ def precinct_vs_county_reconcile(spark: SparkSession, base_dir: str) -> DataFram
         F.sum("_c").alias("county_votes"), F.sum("_p").alias("precinct_votes"))
     diff = F.coalesce("precinct_votes", F.lit(0)) - F.coalesce("county_votes", F.lit(0))
     return agg.withColumn("difference", diff).filter(F.col("difference") != 0)
+
+
+# Reference SQL (DuckDB dialect); EXPORT_CTES defines ``statewide`` and the cleaning maps.
+_CANDIDATES_ONLY = """candidates AS (
+  SELECT * FROM statewide
+  WHERE NOT COALESCE(candidate = 'Registered Voters' OR starts_with(candidate, 'Times '), false))"""
+
+CONTEST_LEADERS_SQL = EXPORT_CTES + ", " + _CANDIDATES_ONLY + """,
+per_cand AS (SELECT election_date, office, district, candidate, CAST(COALESCE(SUM(votes), 0) AS BIGINT) AS votes
+             FROM candidates GROUP BY ALL),
+leaders AS (
+  SELECT a.election_date, a.office, a.district, a.candidate, a.votes,
+         (SELECT MAX(b.votes) FROM per_cand b WHERE b.election_date = a.election_date
+            AND b.office IS NOT DISTINCT FROM a.office AND b.district IS NOT DISTINCT FROM a.district
+            AND b.candidate IS DISTINCT FROM a.candidate) AS runner_up_votes
+  FROM per_cand a
+  WHERE a.votes = (SELECT MAX(c.votes) FROM per_cand c WHERE c.election_date = a.election_date
+                     AND c.office IS NOT DISTINCT FROM a.office AND c.district IS NOT DISTINCT FROM a.district))
+SELECT *, votes - runner_up_votes AS margin FROM leaders
+"""
+
+COUNTY_PARTY_SHARE_SQL = EXPORT_CTES + ", " + _CANDIDATES_ONLY + """,
+per_party AS (SELECT election_date, county, office, district, party, CAST(SUM(votes) AS BIGINT) AS votes
+              FROM candidates GROUP BY ALL)
+SELECT *, CAST(SUM(votes) OVER (PARTITION BY election_date, county, office, district) AS BIGINT) AS contest_votes,
+       CASE WHEN contest_votes <> 0 THEN votes::DOUBLE / contest_votes END AS share
+FROM per_party
+"""
+
+WRITE_IN_SHARE_SQL = EXPORT_CTES + ", " + _CANDIDATES_ONLY + """
+SELECT election_date, office, district, CAST(SUM(votes) AS BIGINT) AS total,
+       CAST(COALESCE(SUM(CASE WHEN contains(lower(candidate), 'write-in') THEN votes END), 0) AS BIGINT) AS write_in,
+       CASE WHEN total <> 0 THEN write_in::DOUBLE / total END AS share
+FROM candidates GROUP BY election_date, office, district
+"""
+
+TOP_PRECINCTS_BY_CANDIDATE_SQL = EXPORT_CTES + ", " + _CANDIDATES_ONLY + """
+SELECT election_date, office, district, candidate, county, precinct_code, precinct, votes, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY election_date, office, district, candidate ORDER BY votes DESC) AS rnk
+      FROM candidates WHERE votes IS NOT NULL)
+WHERE rnk <= 5
+"""
+
+ELECTION_SUMMARY_SQL = EXPORT_CTES + ", " + _CANDIDATES_ONLY + """
+SELECT election_date, COUNT(DISTINCT (office, district)) AS n_contests,
+       COUNT(DISTINCT (office, district, candidate)) AS n_candidates,
+       COUNT(DISTINCT (county, precinct_code)) AS n_precincts, COUNT(*) AS n_rows,
+       CAST(SUM(votes) AS BIGINT) AS votes
+FROM candidates GROUP BY election_date
+"""
+
+MEASURE_RESULTS_SQL = EXPORT_CTES + """
+SELECT election_date, office, district,
+       CAST(COALESCE(SUM(CASE WHEN candidate IN ('Yes', 'Approved') THEN votes END), 0) AS BIGINT) AS yes_votes,
+       CAST(COALESCE(SUM(CASE WHEN candidate IN ('No', 'Rejected') THEN votes END), 0) AS BIGINT) AS no_votes,
+       yes_votes > no_votes AS passed
+FROM statewide GROUP BY election_date, office, district
+HAVING bool_or(COALESCE(candidate IN ('Yes', 'No', 'Approved', 'Rejected'), false))
+"""
+
+PRECINCT_SWING_SQL = EXPORT_CTES + """,
+rows AS (SELECT * FROM statewide WHERE office = 'U.S. Representative' AND party IN ('Democratic', 'Republican')
+         AND election_date IN (DATE '2022-11-08', DATE '2024-11-05')),
+agg AS (SELECT county, precinct_code,
+  COALESCE(SUM(CASE WHEN election_date = DATE '2022-11-08' AND party = 'Democratic' THEN votes END), 0) AS d0,
+  COALESCE(SUM(CASE WHEN election_date = DATE '2022-11-08' AND party = 'Republican' THEN votes END), 0) AS r0,
+  COALESCE(SUM(CASE WHEN election_date = DATE '2024-11-05' AND party = 'Democratic' THEN votes END), 0) AS d1,
+  COALESCE(SUM(CASE WHEN election_date = DATE '2024-11-05' AND party = 'Republican' THEN votes END), 0) AS r1
+  FROM rows GROUP BY county, precinct_code)
+SELECT county, precinct_code, d0::DOUBLE / (d0 + r0) AS share_2022, d1::DOUBLE / (d1 + r1) AS share_2024,
+       share_2024 - share_2022 AS swing
+FROM agg WHERE d0 + r0 > 0 AND d1 + r1 > 0
+"""
+
+COUNTY_SUBTOTALS_SQL = EXPORT_CTES + """
+SELECT *, false AS is_subtotal FROM statewide
+UNION ALL
+SELECT election_date, county, NULL, NULL, office, district, party, candidate, CAST(SUM(votes) AS BIGINT), true
+FROM statewide GROUP BY election_date, county, office, district, party, candidate
+"""
+
+PRECINCT_VS_COUNTY_RECONCILE_SQL = EXPORT_CTES + """,
+c AS (SELECT election_date, county, office, district, candidate, SUM(votes) AS v FROM county_results GROUP BY ALL),
+p AS (SELECT election_date, county, office, district, candidate, SUM(votes) AS v FROM statewide GROUP BY ALL),
+j AS (SELECT COALESCE(c.election_date, p.election_date) AS election_date, COALESCE(c.county, p.county) AS county,
+             COALESCE(c.office, p.office) AS office, COALESCE(c.district, p.district) AS district,
+             COALESCE(c.candidate, p.candidate) AS candidate,
+             CAST(c.v AS BIGINT) AS county_votes, CAST(p.v AS BIGINT) AS precinct_votes
+      FROM c FULL OUTER JOIN p ON c.election_date IS NOT DISTINCT FROM p.election_date
+        AND c.county IS NOT DISTINCT FROM p.county AND c.office IS NOT DISTINCT FROM p.office
+        AND c.district IS NOT DISTINCT FROM p.district AND c.candidate IS NOT DISTINCT FROM p.candidate)
+SELECT *, COALESCE(precinct_votes, 0) - COALESCE(county_votes, 0) AS difference FROM j
+WHERE COALESCE(precinct_votes, 0) <> COALESCE(county_votes, 0)
+"""

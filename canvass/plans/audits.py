@@ -14,7 +14,7 @@ from canvass.functions.text import fold_spaces
 from canvass.operators.lookups import (
     attach_party, checked_broadcast, distinct_registry, registry_names)
 from canvass.plans.exports import (
-    METRO_COUNTY_CODE, PRECINCT_COLUMNS, checked_election_date, county_results_frame,
+    EXPORT_CTES, METRO_COUNTY_CODE, PRECINCT_COLUMNS, checked_election_date, county_results_frame,
     metro_precinct_results_frame, state_precinct_rows)
 from canvass.sources.tables import Tables
 
@@ -156,3 +156,89 @@ def candidate_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("candidate").alias("n_variants"),
         F.array_sort(F.collect_set("candidate")).alias("variants"))
     return agg.filter(F.col("n_variants") >= 2)
+
+
+# Reference SQL (DuckDB dialect); EXPORT_CTES defines the cleaning maps and result tables.
+UNKNOWN_COUNTY_CODES_SQL = """
+SELECT county_code, COUNT(*) AS n_rows, CAST(SUM(votes) AS BIGINT) AS votes
+FROM state_precinct_returns
+WHERE county_code NOT IN (SELECT county_code FROM dump_counties WHERE county_code IS NOT NULL)
+   OR county_code IS NULL
+GROUP BY county_code
+"""
+
+UNREGISTERED_PRECINCTS_SQL = """
+SELECT s.county_code, s.precinct_code, MIN(s.precinct_name) AS precinct_name, COUNT(*) AS n_rows,
+       CAST(SUM(s.votes) AS BIGINT) AS votes
+FROM state_precinct_returns s
+WHERE s.precinct_code IS NOT NULL AND s.precinct_code <> -1
+  AND NOT EXISTS (SELECT 1 FROM precinct_registry r
+                  WHERE r.county_code = s.county_code AND r.precinct_code = s.precinct_code)
+GROUP BY s.county_code, s.precinct_code
+"""
+
+REGISTERED_PRECINCT_RESULTS_SQL = EXPORT_CTES + """,
+reg AS (SELECT DISTINCT county_code, precinct_code, precinct_name FROM precinct_registry),
+strict_rows AS (
+  SELECT s.election_date, s.county, s.precinct_code, reg.precinct_name AS precinct, s.office, s.district,
+         s.candidate, s.votes
+  FROM state_rows s JOIN reg ON s.county_code = reg.county_code AND s.code_num = reg.precinct_code
+  WHERE s.county IS NOT NULL)
+SELECT r.election_date, r.county, r.precinct_code, r.precinct, r.office, r.district, pl.party, r.candidate, r.votes
+FROM strict_rows r LEFT JOIN party_lookup pl
+  ON r.election_date = pl.election_date AND r.candidate = pl.candidate AND r.office = pl.office
+"""
+
+STRICT_PROFILE_PRECINCT_RESULTS_SQL = (
+    "SELECT * FROM (" + REGISTERED_PRECINCT_RESULTS_SQL + ") WHERE votes IS NOT NULL AND votes <> 0")
+
+MERGED_PRECINCT_REGISTRY_SQL = """
+SELECT DISTINCT county, county_code, precinct_code, precinct_name FROM precinct_registry
+"""
+
+DUPLICATE_METRO_PRECINCT_NAMES_SQL = """
+SELECT precinct_name, COUNT(DISTINCT precinct_code) AS n_codes,
+       list_sort(list_distinct(list(precinct_code))) AS codes
+FROM precinct_registry WHERE county_code = 'HB' AND precinct_name IS NOT NULL
+GROUP BY precinct_name HAVING COUNT(DISTINCT precinct_code) >= 2
+"""
+
+METRO_PRECINCT_CODES_SQL = """
+SELECT n.precinct, c.precinct_code
+FROM (SELECT DISTINCT precinct FROM metro_precinct_returns) n
+LEFT JOIN (SELECT DISTINCT precinct_name, precinct_code FROM precinct_registry WHERE county_code = 'HB') c
+  ON n.precinct = c.precinct_name
+"""
+
+METRO_RESULTS_WITH_CODES_SQL = EXPORT_CTES + """,
+codes AS (""" + METRO_PRECINCT_CODES_SQL + """)
+SELECT m.election_date, m.county, CAST(c.precinct_code AS VARCHAR) AS precinct_code, m.precinct, m.office,
+       m.district, m.party, m.candidate, m.votes
+FROM metro_results m LEFT JOIN codes c ON m.precinct = c.precinct
+"""
+
+UNMATCHED_CANDIDATES_SQL = EXPORT_CTES + """
+SELECT DISTINCT s.election_date, s.office, s.candidate FROM state_rows s
+WHERE NOT COALESCE(contains(lower(s.candidate), 'write-in'), false)
+  AND NOT COALESCE(s.candidate IN ('Yes', 'No', 'Approved', 'Rejected'), false)
+  AND NOT EXISTS (SELECT 1 FROM county_results c WHERE c.election_date = s.election_date
+                  AND c.candidate = s.candidate AND c.office = s.office)
+"""
+
+AMBIGUOUS_CANDIDATE_PARTIES_SQL = EXPORT_CTES + """
+SELECT election_date, office, candidate,
+       COUNT(DISTINCT party) + MAX(CASE WHEN party IS NULL THEN 1 ELSE 0 END) AS n_parties,
+       list_sort(list_distinct(list(party) FILTER (WHERE party IS NOT NULL))) AS parties
+FROM county_results GROUP BY election_date, office, candidate
+HAVING COUNT(DISTINCT party) + MAX(CASE WHEN party IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+CANDIDATE_NAME_VARIANTS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT CAST(strptime(substr(source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, candidate
+  FROM (SELECT source_file, candidate FROM county_returns UNION ALL
+        SELECT source_file, candidate FROM state_precinct_returns))
+SELECT election_date, regexp_replace(lower(regexp_replace(candidate, '^\s+|\s+$', '', 'g')), '\s+', ' ', 'g') AS fold,
+       COUNT(DISTINCT candidate) AS n_variants, list_sort(list_distinct(list(candidate))) AS variants
+FROM t GROUP BY ALL HAVING COUNT(DISTINCT candidate) >= 2
+"""

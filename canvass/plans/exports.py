@@ -153,3 +153,141 @@ def statewide_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return statewide_precinct_results_frame(t.state_precinct_returns, t.metro_precinct_returns,
                                             t.county_returns, t.dump_counties)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+# EXPORT_CTES defines one mapping per cleaning rule (distinct raw text -> cleaned value) and the
+# county, state, metro and statewide result tables; the queries below select from them.
+EXPORT_CTES = r"""
+WITH races AS (
+  SELECT DISTINCT race FROM (SELECT race FROM county_returns UNION ALL
+    SELECT race FROM state_precinct_returns UNION ALL SELECT race FROM metro_precinct_returns)
+), race_t AS (SELECT race, regexp_replace(race, '^\s+|\s+$', '', 'g') AS t FROM races),
+race_map AS (
+  SELECT race,
+    CASE
+      WHEN regexp_matches(t, '^Congressional District\s+(No\.\s*)?[0-9]+', 'i') THEN 'U.S. Representative'
+      WHEN regexp_matches(t, '^Legislative District\s+(No\.\s*)?[0-9]+.*Representative.*Pos(ition)?( No)?\.? [0-9]+', 'i')
+        THEN 'State Representative Pos. ' || regexp_extract(t, '^Legislative District\s+(No\.\s*)?[0-9]+.*Representative.*Pos(ition)?( No)?\.? ([0-9]+)', 4, 'i')
+      WHEN regexp_matches(t, '^Legislative District\s+(No\.\s*)?[0-9]+.*Senator', 'i') THEN 'State Senator'
+      WHEN regexp_matches(t, 'Lt\. Governor|Lieutenant Governor', 'i') THEN 'Lt. Governor'
+      WHEN regexp_matches(t, 'Governor', 'i') THEN 'Governor'
+      WHEN regexp_matches(t, 'President.*Vice President', 'i') THEN 'President / Vice President'
+      WHEN regexp_matches(t, 'Senator', 'i') THEN 'U.S. Senator'
+      WHEN regexp_matches(t, 'Secretary of State', 'i') THEN 'Secretary of State'
+      WHEN regexp_matches(t, 'Attorney General', 'i') THEN 'Attorney General'
+      WHEN regexp_matches(t, 'Commissioner of Public Lands', 'i') THEN 'Commissioner of Public Lands'
+      WHEN regexp_matches(t, 'State Treasurer', 'i') THEN 'State Treasurer'
+      WHEN regexp_matches(t, 'State Auditor', 'i') THEN 'State Auditor'
+      WHEN regexp_matches(t, 'Supreme Court.*Pos.*?[0-9]', 'i')
+        THEN 'State Supreme Court Justice Pos ' || regexp_extract(t, 'Supreme Court.*Pos.*?([0-9]+)', 1, 'i')
+      WHEN regexp_matches(t, 'Advisory Vote.*?[0-9]', 'i')
+        THEN 'State Advisory Vote ' || regexp_extract(t, 'Advisory Vote.*?([0-9]+)', 1, 'i')
+      ELSE replace(t, '&amp;', '&') END AS office,
+    CASE
+      WHEN regexp_matches(t, '^Congressional District\s+(No\.\s*)?[0-9]+', 'i')
+        THEN regexp_extract(t, '^Congressional District\s+(No\.\s*)?([0-9]+)', 2, 'i')
+      WHEN regexp_matches(t, '^Legislative District\s+(No\.\s*)?[0-9]+.*Representative.*Pos(ition)?( No)?\.? [0-9]+', 'i')
+        OR regexp_matches(t, '^Legislative District\s+(No\.\s*)?[0-9]+.*Senator', 'i')
+        THEN regexp_extract(t, '^Legislative District\s+(No\.\s*)?([0-9]+)', 2, 'i')
+      END AS district
+  FROM race_t
+), cand_texts AS (
+  SELECT DISTINCT c FROM (SELECT candidate AS c FROM county_returns UNION ALL
+    SELECT candidate FROM state_precinct_returns UNION ALL SELECT counter_type FROM metro_precinct_returns)
+  WHERE c IS NOT NULL
+), cand_map AS (
+  SELECT c AS candidate_raw,
+         regexp_replace(replace(regexp_replace(replace(c, '&quot;', '"'), '(?s)^(.*) and ', '\1 / '),
+                                'WRITE-IN', 'Write-in'), '^\s+|\s+$', '', 'g') AS candidate
+  FROM cand_texts
+), labels AS (
+  SELECT DISTINCT p FROM (SELECT party AS p FROM county_returns UNION ALL SELECT party FROM metro_precinct_returns)
+  WHERE p IS NOT NULL
+), label_1 AS (
+  SELECT p, regexp_replace(replace(p, '&#39;', ''''), '\(Prefers ([^)]*) Party\)', '\1', 'g') AS q FROM labels
+), label_2 AS (
+  SELECT p, CASE WHEN regexp_matches(q, 'States No.*Prefer') THEN 'States No Party Preference' ELSE q END AS q
+  FROM label_1
+), party_map AS (
+  SELECT p AS party_label,
+         NULLIF(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           regexp_replace(q, '\(?([^()]*?) Party Nominees\)?', '\1', 'g'),
+           '\bDEMOCRATIC\b', 'Democratic', 'g'), '\bREPUBLICAN\b', 'Republican', 'g'),
+           '\bINDEPENDENT\b', 'Independent', 'g'), '^\s+|\s+$', '', 'g'), '') AS party
+  FROM label_2
+), metro_party_map AS (
+  SELECT party_label AS party_code,
+         CASE WHEN contains(party, 'NP') THEN NULL
+              WHEN party = 'Dem' THEN 'Democratic' WHEN party = 'Rep' THEN 'Republican'
+              WHEN party = 'Lib' THEN 'Libertarian' WHEN party = 'GP' THEN 'Green'
+              WHEN party = 'DPN' THEN 'Democratic' WHEN party = 'RPN' THEN 'Republican'
+              WHEN party = 'NON' THEN 'Independent' ELSE party END AS party
+  FROM party_map
+), county_results AS (
+  SELECT CAST(strptime(substr(r.source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, r.county,
+         rm.office, rm.district, pm.party, cm.candidate, r.votes
+  FROM county_returns r JOIN race_map rm ON r.race = rm.race
+  LEFT JOIN party_map pm ON r.party = pm.party_label
+  LEFT JOIN cand_map cm ON r.candidate = cm.candidate_raw
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, county_code, precinct_code, precinct_name, race, candidate
+                                 ORDER BY received_at DESC, votes DESC) AS rn
+    FROM state_precinct_returns) WHERE rn = 1
+), state_rows AS (
+  SELECT CAST(strptime(substr(l.source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, k.county_name AS county,
+         l.county_code, CAST(l.precinct_code AS VARCHAR) AS precinct_code, l.precinct_code AS code_num,
+         l.precinct_name AS precinct, rm.office, rm.district, cm.candidate, l.votes, l.race
+  FROM latest l LEFT JOIN dump_counties k ON l.county_code = k.county_code
+  JOIN race_map rm ON l.race = rm.race LEFT JOIN cand_map cm ON l.candidate = cm.candidate_raw
+  WHERE l.precinct_code IS NOT NULL AND l.precinct_code <> -1
+), party_lookup AS (SELECT DISTINCT election_date, candidate, office, party FROM county_results),
+state_results AS (
+  SELECT s.election_date, s.county, s.precinct_code, s.precinct, s.office, s.district, pl.party, s.candidate, s.votes
+  FROM state_rows s LEFT JOIN party_lookup pl
+    ON s.election_date = pl.election_date AND s.candidate = pl.candidate AND s.office = pl.office
+), metro_rows AS (
+  SELECT CAST(strptime(substr(m.source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, 'Harbor' AS county,
+         m.precinct AS precinct_code, m.precinct, rm.office, rm.district, mp.party, cm.candidate,
+         CASE WHEN regexp_matches(replace(regexp_replace(m.sum_of_count, '^\s+|\s+$', '', 'g'), ',', ''), '^-?[0-9]+$')
+              THEN TRY_CAST(replace(regexp_replace(m.sum_of_count, '^\s+|\s+$', '', 'g'), ',', '') AS BIGINT) END AS votes,
+         m.counter_type, m.leg_district, m.race, m.source_file
+  FROM metro_precinct_returns m JOIN race_map rm ON m.race = rm.race
+  LEFT JOIN metro_party_map mp ON m.party = mp.party_code
+  LEFT JOIN cand_map cm ON m.counter_type = cm.candidate_raw
+), metro_results AS (
+  SELECT election_date, county, precinct_code, precinct, office, district, party, candidate, votes, leg_district
+  FROM metro_rows WHERE NOT COALESCE(starts_with(counter_type, 'Times '), false)
+), statewide AS (
+  SELECT election_date, county, precinct_code, precinct, office, district, party, candidate, votes FROM metro_results
+  UNION ALL SELECT * FROM state_results
+)
+"""
+
+CLEAN_OFFICE_TITLES_SQL = EXPORT_CTES + "SELECT race, office, district FROM race_map"
+CLEAN_CANDIDATE_NAMES_SQL = EXPORT_CTES + "SELECT candidate_raw, candidate FROM cand_map"
+CLEAN_PARTY_LABELS_SQL = EXPORT_CTES + """SELECT party_label, party FROM party_map
+WHERE party_label IN (SELECT party FROM county_returns)"""
+DECODE_METRO_PARTY_SQL = EXPORT_CTES + """SELECT party_code, party FROM metro_party_map
+WHERE party_code IN (SELECT party FROM metro_precinct_returns)"""
+COUNTY_RESULTS_SQL = EXPORT_CTES + "SELECT * FROM county_results"
+STATE_PRECINCT_RESULTS_SQL = EXPORT_CTES + "SELECT * FROM state_results"
+METRO_PRECINCT_RESULTS_SQL = EXPORT_CTES + """SELECT election_date, county, precinct_code, precinct,
+  office, district, party, candidate, votes FROM metro_results"""
+STATEWIDE_PRECINCT_RESULTS_SQL = EXPORT_CTES + "SELECT * FROM statewide"
+EXPORT_ELECTIONS_SQL = r"""
+SELECT source_file, CAST(strptime(substr(source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date,
+  CASE WHEN ends_with(source_file, '_AllCounties.csv') THEN 'county'
+       WHEN ends_with(source_file, '_AllStatePrecincts.csv') THEN 'state_precinct'
+       WHEN ends_with(source_file, '_MetroPrecincts.csv') THEN 'metro' END AS feed,
+  t.election_type, CAST(substr(source_file, 1, 4) AS INTEGER) AS year,
+  substr(source_file, 1, 4) || '/' || substr(source_file, 1, 8) || '__wa__' || t.election_type
+    || CASE WHEN ends_with(source_file, '_AllCounties.csv') THEN '__county.csv' ELSE '__precinct.csv' END AS output_file
+FROM (SELECT DISTINCT source_file FROM (SELECT source_file FROM county_returns UNION ALL
+      SELECT source_file FROM state_precinct_returns UNION ALL SELECT source_file FROM metro_precinct_returns)) f
+JOIN (VALUES ('20220802', 'primary'), ('20221108', 'general'), ('20230214', 'special__general'),
+             ('20230801', 'primary'), ('20231107', 'general'), ('20240312', 'primary'),
+             ('20240806', 'primary'), ('20241105', 'general')) t(stamp, election_type)
+  ON substr(f.source_file, 1, 8) = t.stamp
+"""

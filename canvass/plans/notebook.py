@@ -45,3 +45,49 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
     return rows.join(pairs, cond, "left").select(
         "election_date", "county", "precinct", "office", "district", "party", "candidate",
         "votes", "precinct_code")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+_NOTEBOOK_CTES = r"""
+WITH races AS (SELECT DISTINCT race FROM (SELECT race FROM county_returns UNION ALL
+                                          SELECT race FROM state_precinct_returns)),
+compact AS (
+  SELECT race,
+    replace(regexp_replace(
+      CASE WHEN regexp_matches(race, '^.*District [0-9]+ ([^0-9]+?)(?: Pos. [0-9]+)?$')
+           THEN regexp_extract(race, '^.*District [0-9]+ ([^0-9]+?)(?: Pos. [0-9]+)?$', 1) ELSE race END,
+      'United States( U\.S\.)?', 'U.S.', 'g'), 'Washington State ', '') AS office,
+    NULLIF(regexp_replace(regexp_replace(regexp_replace(race, '[^0-9]+', '-', 'g'), '^-', ''), '-$', ''), '') AS district
+  FROM races),
+labels AS (SELECT DISTINCT party FROM county_returns WHERE party IS NOT NULL),
+notebook_party AS (
+  SELECT party AS party_label,
+         CASE WHEN regexp_matches(p, 'No Party|None|Non.Partisan') THEN NULL ELSE p END AS party
+  FROM (SELECT party, replace(replace(regexp_replace(party, '\(Prefers | Party\)| Party Nominees', '', 'g'),
+                                      '&amp;', '&'), 'Indep&#39;t', 'Independent') AS p FROM labels)),
+major AS (
+  SELECT CAST(strptime(substr(r.source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, r.county,
+         c.office, c.district, np.party, r.candidate, r.votes
+  FROM county_returns r JOIN compact c ON r.race = c.race LEFT JOIN notebook_party np ON r.party = np.party_label
+  WHERE regexp_matches(r.race, 'President|Senator|Representative|Governor|Secretary of State|State Treasurer|State Auditor|Attorney General|Commissioner of Public Lands|Superintendent of Public Instruction|Insurance Commissioner', 'i'))
+"""
+
+SPLIT_RACE_COMPACT_SQL = _NOTEBOOK_CTES + "SELECT race, office, district FROM compact"
+PARTY_OR_NULL_SQL = _NOTEBOOK_CTES + "SELECT party_label, party FROM notebook_party"
+MAJOR_OFFICE_RESULTS_SQL = _NOTEBOOK_CTES + "SELECT * FROM major"
+MAJOR_OFFICE_PRECINCT_RESULTS_SQL = _NOTEBOOK_CTES + r""",
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, county_code, precinct_code, precinct_name, race, candidate
+                                 ORDER BY received_at DESC, votes DESC) AS rn
+    FROM state_precinct_returns) WHERE rn = 1),
+rows AS (
+  SELECT CAST(strptime(substr(l.source_file, 1, 8), '%Y%m%d') AS DATE) AS election_date, k.county_name AS county,
+         l.precinct_name AS precinct, c.office, c.district, l.candidate, l.votes, l.precinct_code
+  FROM latest l LEFT JOIN dump_counties k ON l.county_code = k.county_code JOIN compact c ON l.race = c.race
+  WHERE l.precinct_name <> 'Total'
+    AND regexp_matches(l.race, 'President|Senator|Representative|Governor|Secretary of State|State Treasurer|State Auditor|Attorney General|Commissioner of Public Lands|Superintendent of Public Instruction|Insurance Commissioner', 'i')),
+pairs AS (SELECT DISTINCT election_date, candidate, party FROM major)
+SELECT r.election_date, r.county, r.precinct, r.office, r.district, p.party, r.candidate, r.votes, r.precinct_code
+FROM rows r LEFT JOIN pairs p ON r.election_date = p.election_date AND r.candidate = p.candidate
+"""

@@ -76,3 +76,56 @@ def precinct_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     sizes = labels.groupBy("county_code", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, ["county_code", "label"]).select(
         "county_code", "precinct_code", F.col("label").alias("cluster_code"), "cluster_size")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
+_LATEST = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, county_code, precinct_code, precinct_name, race, candidate
+                                 ORDER BY received_at DESC, votes DESC) AS rn
+    FROM state_precinct_returns) WHERE rn = 1)
+"""
+
+LATEST_PRECINCT_COUNTS_SQL = _LATEST + """
+SELECT source_file, county_code, precinct_code, precinct_name, race, candidate, votes, received_at FROM latest
+"""
+
+LATE_CORRECTION_REPORT_SQL = """
+WITH k AS (
+  SELECT source_file, county_code, precinct_code, precinct_name, race, candidate,
+         MIN(received_at) AS first_at, MAX(received_at) AS last_at
+  FROM state_precinct_returns GROUP BY ALL),
+v AS (
+  SELECT k.*, (SELECT MAX(s.votes) FROM state_precinct_returns s
+                WHERE s.source_file = k.source_file AND s.county_code IS NOT DISTINCT FROM k.county_code
+                  AND s.precinct_code IS NOT DISTINCT FROM k.precinct_code
+                  AND s.precinct_name IS NOT DISTINCT FROM k.precinct_name AND s.race = k.race
+                  AND s.candidate = k.candidate AND s.received_at = k.first_at) AS first_votes,
+              (SELECT MAX(s.votes) FROM state_precinct_returns s
+                WHERE s.source_file = k.source_file AND s.county_code IS NOT DISTINCT FROM k.county_code
+                  AND s.precinct_code IS NOT DISTINCT FROM k.precinct_code
+                  AND s.precinct_name IS NOT DISTINCT FROM k.precinct_name AND s.race = k.race
+                  AND s.candidate = k.candidate AND s.received_at = k.last_at) AS final_votes
+  FROM k WHERE first_at < last_at)
+SELECT source_file, county_code, precinct_code, precinct_name, race, candidate, first_votes, final_votes,
+       final_votes - first_votes AS delta,
+       CAST(floor((epoch_us(last_at) - epoch_us(first_at)) / 86400000000) AS INTEGER) AS days_late
+FROM v
+"""
+
+PRECINCT_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT a.county_code, a.precinct_code AS src, b.precinct_code AS dst
+  FROM precinct_registry a JOIN precinct_registry b
+    ON a.county_code = b.county_code AND a.precinct_name = b.precinct_name
+  UNION SELECT DISTINCT county_code, precinct_code, precinct_code FROM precinct_registry),
+reach(county_code, src, dst) AS (
+  SELECT county_code, src, dst FROM edges
+  UNION SELECT r.county_code, r.src, e.dst FROM reach r
+        JOIN edges e ON r.county_code = e.county_code AND r.dst = e.src),
+labels AS (SELECT county_code, src AS precinct_code, MIN(dst) AS cluster_code FROM reach GROUP BY ALL)
+SELECT county_code, precinct_code, cluster_code,
+       COUNT(*) OVER (PARTITION BY county_code, cluster_code) AS cluster_size
+FROM labels
+"""

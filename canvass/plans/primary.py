@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.candidates import clean_candidate
 from canvass.functions.parties import is_presidential_primary_race, party_from_race
-from canvass.plans.exports import METRO_COUNTY, metro_rows, state_precinct_rows
+from canvass.plans.exports import EXPORT_CTES, METRO_COUNTY, metro_rows, state_precinct_rows
 from canvass.sources.tables import Tables
 
 PRIMARY_STAMP = "20240312"
@@ -48,3 +48,23 @@ def presidential_primary_results(spark: SparkSession, base_dir: str,
                          fixed["office"].alias("office"), fixed["district"].alias("district"),
                          fixed["party"].alias("party"), "candidate", "votes")
     return county.unionByName(state).unionByName(metro).select(*COLUMNS)
+
+
+# Reference SQL (DuckDB dialect); EXPORT_CTES defines the cleaning maps and result tables.
+PRESIDENTIAL_PRIMARY_RESULTS_SQL = EXPORT_CTES + r""",
+pp AS (SELECT race, regexp_replace(regexp_replace(regexp_replace(race, '^\s+|\s+$', '', 'g'),
+                     '^Presidential Primary - ', '', 'i'), ' Nominee$', '', 'i') AS party
+       FROM races WHERE regexp_matches(regexp_replace(race, '^\s+|\s+$', '', 'g'), '^Presidential Primary - ', 'i'))
+SELECT 'county' AS level, r.county, NULL AS precinct_code, NULL AS precinct, 'US President' AS office,
+       NULL AS district, pp.party, cm.candidate, r.votes
+FROM county_returns r JOIN pp ON r.race = pp.race LEFT JOIN cand_map cm ON r.candidate = cm.candidate_raw
+WHERE starts_with(r.source_file, '20240312')
+UNION ALL
+SELECT 'precinct', s.county, s.precinct_code, s.precinct, 'US President', NULL, pp.party, s.candidate, s.votes
+FROM state_rows s JOIN pp ON s.race = pp.race WHERE s.election_date = DATE '2024-03-12'
+UNION ALL
+SELECT 'precinct', 'Harbor', m.precinct, m.precinct, 'US President', NULL, pp.party, m.candidate, m.votes
+FROM metro_rows m JOIN pp ON m.race = pp.race
+WHERE starts_with(m.source_file, '20240312')
+  AND NOT COALESCE(starts_with(m.counter_type, 'Times ') OR starts_with(m.counter_type, 'Registered '), false)
+"""
