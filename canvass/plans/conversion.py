@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.plans.exports import (
-    COUNTY_COLUMNS, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results_frame)
+    EXPORT_CTES, COUNTY_COLUMNS, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results_frame)
 from canvass.sources.sinks import with_output_file, write_per_election
 from canvass.sources.tables import Tables
 from canvass.session import state_dir
@@ -102,3 +102,24 @@ def replace_corrected_election(spark: SparkSession, base_dir: str,
                              dates if dates is not None else export_election_dates(spark, base_dir))
     out = spark.read.parquet(out_path)
     return out.select("year", "election_date", *PRECINCT_COLUMNS[1:])
+
+
+# Reference SQL (DuckDB dialect); EXPORT_CTES defines the cleaning maps and result tables.
+_ELECTION_TYPES = """(VALUES ('20220802', 'primary'), ('20221108', 'general'), ('20230214', 'special__general'),
+  ('20230801', 'primary'), ('20231107', 'general'), ('20240312', 'primary'), ('20240806', 'primary'),
+  ('20241105', 'general')) t(stamp, election_type)"""
+
+EXPORT_FILE_MANIFEST_SQL = EXPORT_CTES + """,
+per AS (
+  SELECT 'county' AS feed, election_date, COUNT(*) AS n_rows, CAST(SUM(votes) AS BIGINT) AS votes
+  FROM county_results GROUP BY election_date
+  UNION ALL
+  SELECT 'precinct', election_date, COUNT(*), CAST(SUM(votes) AS BIGINT) FROM statewide GROUP BY election_date)
+SELECT strftime(election_date, '%Y') || '/' || strftime(election_date, '%Y%m%d') || '__wa__' || t.election_type
+         || '__' || feed || '.csv' AS output_file, feed, election_date, n_rows, votes
+FROM per JOIN """ + _ELECTION_TYPES + """ ON strftime(per.election_date, '%Y%m%d') = t.stamp
+"""
+
+REPLACE_CORRECTED_ELECTION_SQL = EXPORT_CTES + """
+SELECT CAST(year(election_date) AS INTEGER) AS year, * FROM statewide
+"""

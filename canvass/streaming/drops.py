@@ -20,7 +20,7 @@ from canvass.functions.candidates import clean_candidate
 from canvass.functions.elections import utc_date
 from canvass.functions.offices import with_office
 from canvass.operators.latest import reporting_rows
-from canvass.plans.exports import checked_election_date
+from canvass.plans.exports import EXPORT_CTES, checked_election_date
 from canvass.session import state_dir
 from canvass.sources.tables import SCHEMAS, Tables, table_path
 from canvass.streaming.latest_table import LATEST_COLUMNS, LatestCountTable, _hadoop_path
@@ -128,3 +128,20 @@ def upsert_latest_precinct_counts(spark: SparkSession, base_dir: str,
     upsert_daily_drops(spark, returns, table, drop_days(returns), days_per_merge,
                        f"{root}/staging")
     return table.read()
+
+
+# Reference SQL (DuckDB dialect): the final state of the drop stream and of the leader board.
+LATEST_PRECINCT_COUNTS_SQL = """
+SELECT source_file, county_code, precinct_code, precinct_name, race, candidate, votes, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file, county_code, precinct_code, precinct_name, race, candidate
+                                   ORDER BY received_at DESC, votes DESC) AS rn
+      FROM state_precinct_returns)
+WHERE rn = 1
+"""
+
+RUNNING_CONTEST_LEADERS_SQL = EXPORT_CTES + """,
+sums AS (SELECT election_date, office, district, candidate, CAST(SUM(votes) AS BIGINT) AS votes
+         FROM state_rows GROUP BY ALL),
+best AS (SELECT *, MAX(votes) OVER (PARTITION BY election_date, office, district) AS m FROM sums)
+SELECT election_date, office, district, candidate, votes FROM best WHERE votes = m
+"""
