@@ -207,7 +207,7 @@ def write_legacy_files(spark: SparkSession, results: DataFrame, manifest: DataFr
 
     columns = [c for c in LEGACY_COLUMNS if c not in ("dataset", "election_id", "candidate_id")]
     ordered = order_for_files(results).select("dataset", *columns)
-    write_results_csv(ordered, root, ["dataset"], line_sep="\r\n")
+    write_results_csv(ordered, root, ["dataset"], line_sep="\r\n", presorted=True)
     empty = manifest.filter(F.col("row_count") == 0).select("dataset").distinct()
     for row in empty.collect():
         header_only = spark.createDataFrame([], ordered.drop("dataset").schema).coalesce(1)
