@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks, form feeds)."""
+    return F.btrim(c, F.lit(" \t\n\r\x0b\x0c"))
 
 
 def fold_spaces(c: Column) -> Column:

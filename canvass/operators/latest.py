@@ -5,25 +5,53 @@ corrections arrive weeks after election day. The reduction is a max over
 ``(received_at, votes)``, which is associative, commutative and idempotent, so it is computed
 with a partial (map-side) aggregate before the shuffle, can be merged batch by batch, and gives
 the same answer for any arrival order or repeated rows.
+
+The pair is packed into one ``decimal(38,0)`` whose order is the pair's order
+(``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes). A decimal has a fixed-width
+aggregation buffer, so Spark runs the reduction as a hash aggregate instead of sorting every row
+on both sides of the shuffle, as it must for a max over a struct. Votes must lie within
++-5*10^18; rows without ``received_at`` carry no order and are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRECINCT_KEY = ["source_file", "county_code", "precinct_code", "precinct_name", "race", "candidate"]
 
+_SHIFT = Decimal(10 ** 19)
+_OFFSET = Decimal(5 * 10 ** 18 + 1)
+
+
+def _dec(v) -> Column:
+    return F.lit(v).cast("decimal(38,0)")
+
+
+def pack_latest(received_at: Column, votes: Column) -> Column:
+    """Order-preserving ``decimal(38,0)`` code of ``(received_at, votes)``."""
+    micros = F.unix_micros(received_at).cast("decimal(38,0)")
+    v = F.coalesce(votes.cast("decimal(38,0)") + _dec(_OFFSET), _dec(0))
+    return (micros * _dec(_SHIFT) + v).cast("decimal(38,0)")
+
+
+def unpack_latest(code: Column) -> tuple[Column, Column]:
+    """``(received_at, votes)`` of a :func:`pack_latest` code."""
+    micros = F.floor(code / _dec(_SHIFT)).cast("long")
+    v = (code - micros.cast("decimal(38,0)") * _dec(_SHIFT)).cast("decimal(38,0)")
+    votes = F.when(v != 0, (v - _dec(_OFFSET)).cast("long"))
+    return F.timestamp_micros(micros), votes
+
 
 def latest_counts(returns: DataFrame, key: list[str] = PRECINCT_KEY) -> DataFrame:
     """One row per key (null codes group together): the greatest ``received_at`` and, among
     rows at that time, the largest ``votes``."""
-    return (
-        returns.groupBy(*key)
-        .agg(F.max(F.struct("received_at", "votes")).alias("_latest"))
-        .select(*key, F.col("_latest.votes").alias("votes"),
-                F.col("_latest.received_at").alias("received_at"))
-    )
+    packed = returns.groupBy(*key).agg(
+        F.max(pack_latest(F.col("received_at"), F.col("votes"))).alias("_latest"))
+    received_at, votes = unpack_latest(F.col("_latest"))
+    return packed.select(*key, votes.alias("votes"), received_at.alias("received_at"))
 
 
 def reporting_rows(latest: DataFrame) -> DataFrame:

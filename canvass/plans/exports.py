@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from canvass.functions.candidates import clean_candidate
 from canvass.functions.elections import (
     export_election_date, export_election_type, export_feed, output_file)
-from canvass.functions.offices import with_office
+from canvass.functions.offices import clean_office
 from canvass.functions.parties import clean_party, decode_metro_party
 from canvass.functions.text import parse_count
+from canvass.operators.dictionary import attach_cleaned
 from canvass.operators.latest import latest_counts, reporting_rows
 from canvass.operators.lookups import attach_party, name_counties
 from canvass.sources.tables import Tables
@@ -32,6 +33,25 @@ def checked_election_date(source_file) -> F.Column:
                   export_election_date(source_file))
 
 
+def with_election_date(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``election_date`` from ``source_file`` (a dictionary of the distinct file names)."""
+    return attach_cleaned(df, "source_file", files,
+                          lambda raw: {"election_date": checked_election_date(raw)})
+
+
+def with_clean_race(df: DataFrame, races: DataFrame) -> DataFrame:
+    """Add ``office`` and ``district`` for ``race`` from a dictionary of the distinct titles."""
+    def build(raw):
+        office, district = clean_office(raw)
+        return {"office": office, "district": district}
+    return attach_cleaned(df, "race", races, build)
+
+
+def with_clean_candidate(df: DataFrame, names: DataFrame, column: str = "candidate",
+                         out: str = "candidate_clean") -> DataFrame:
+    return attach_cleaned(df, column, names, lambda raw: {out: clean_candidate(raw)})
+
+
 def export_elections_frame(*feeds: DataFrame) -> DataFrame:
     """One row per distinct export file with its election date, feed, type and output file."""
     files = None
@@ -58,15 +78,14 @@ def export_elections(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_results_frame(county_returns: DataFrame) -> DataFrame:
     """Every county export row, cleaned: office and district from the race, bare party name,
     normalised candidate. No row is dropped or added."""
-    return with_office(county_returns).select(
-        checked_election_date(F.col("source_file")).alias("election_date"),
-        "county",
-        "office",
-        "district",
-        clean_party(F.col("party")).alias("party"),
-        clean_candidate(F.col("candidate")).alias("candidate"),
-        "votes",
-    )
+    df = with_election_date(county_returns, county_returns.select("source_file"))
+    df = with_clean_race(df, county_returns.select("race"))
+    df = with_clean_candidate(df, county_returns.select("candidate"))
+    df = attach_cleaned(df, "party", county_returns.select("party"),
+                        lambda raw: {"party_clean": clean_party(raw)})
+    return df.select("election_date", "county", "office", "district",
+                     F.col("party_clean").alias("party"),
+                     F.col("candidate_clean").alias("candidate"), "votes")
 
 
 def county_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,10 +97,12 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
     """State precinct export before the party match: latest count per key, totals and rows
     without a code removed, county named (unknown codes keep a null county), race and candidate
     cleaned. Keeps ``county_code`` for later joins."""
-    rows = reporting_rows(latest_counts(state_returns))
-    rows = with_office(name_counties(rows, counties, how="left"))
+    rows = name_counties(reporting_rows(latest_counts(state_returns)), counties, how="left")
+    rows = with_election_date(rows, state_returns.select("source_file"))
+    rows = with_clean_race(rows, state_returns.select("race"))
+    rows = with_clean_candidate(rows, state_returns.select("candidate"))
     return rows.select(
-        checked_election_date(F.col("source_file")).alias("election_date"),
+        "election_date",
         "county",
         "county_code",
         F.col("precinct_code").cast("string").alias("precinct_code"),
@@ -89,7 +110,7 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
         F.col("precinct_name").alias("precinct"),
         "office",
         "district",
-        clean_candidate(F.col("candidate")).alias("candidate"),
+        F.col("candidate_clean").alias("candidate"),
         "votes",
         *(["race"] if keep_race else []),
     )
@@ -109,13 +130,13 @@ def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metro_rows(metro_returns: DataFrame) -> DataFrame:
     """Metro feed rows with parsed counts, keeping the raw columns needed by later steps."""
-    return with_office(metro_returns).select(
-        "*",
-        checked_election_date(F.col("source_file")).alias("election_date"),
-        clean_candidate(F.col("counter_type")).alias("candidate"),
-        decode_metro_party(F.col("party")).alias("party_name"),
-        parse_count(F.col("sum_of_count")).alias("votes"),
-    )
+    df = with_election_date(metro_returns, metro_returns.select("source_file"))
+    df = with_clean_race(df, metro_returns.select("race"))
+    df = with_clean_candidate(df, metro_returns.select("counter_type"), column="counter_type")
+    df = attach_cleaned(df, "party", metro_returns.select("party"),
+                        lambda raw: {"party_name": decode_metro_party(raw)})
+    return df.withColumnRenamed("candidate_clean", "candidate").withColumn(
+        "votes", parse_count(F.col("sum_of_count")))
 
 
 def metro_precinct_results_frame(metro_returns: DataFrame, county: str = METRO_COUNTY,
