@@ -312,3 +312,10 @@ JOIN (VALUES ('20220802', 'primary'), ('20221108', 'general'), ('20230214', 'spe
              ('20240806', 'primary'), ('20241105', 'general')) t(stamp, election_type)
   ON substr(f.source_file, 1, 8) = t.stamp
 """
+
+UNPARSED_METRO_COUNTS_SQL = r"""
+SELECT source_file, precinct, race, counter_type, sum_of_count FROM metro_precinct_returns
+WHERE TRY_CAST(CASE WHEN regexp_matches(replace(regexp_replace(sum_of_count, '^\s+|\s+$', '', 'g'), ',', ''),
+                                        '^-?[0-9]+$')
+                    THEN replace(regexp_replace(sum_of_count, '^\s+|\s+$', '', 'g'), ',', '') END AS BIGINT) IS NULL
+"""

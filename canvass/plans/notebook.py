@@ -9,17 +9,27 @@ from canvass.functions.offices import is_major_office, split_race_compact
 from canvass.functions.parties import party_or_null
 from canvass.operators.latest import latest_counts
 from canvass.operators.lookups import name_counties
-from canvass.plans.exports import checked_election_date
+from canvass.operators.dictionary import attach_cleaned
+from canvass.plans.exports import with_election_date
 from canvass.sources.tables import Tables
 
 
+def with_compact_race(df: DataFrame, races: DataFrame) -> DataFrame:
+    """Add notebook ``office`` and ``district`` from a dictionary of the distinct race titles."""
+    def build(raw):
+        office, district = split_race_compact(raw)
+        return {"office": office, "district": district}
+    return attach_cleaned(df, "race", races, build)
+
+
 def major_office_results_frame(county_returns: DataFrame) -> DataFrame:
     rows = county_returns.filter(is_major_office(F.col("race")))
-    office, district = split_race_compact(F.col("race"))
-    return rows.select(
-        checked_election_date(F.col("source_file")).alias("election_date"), "county",
-        office.alias("office"), district.alias("district"),
-        party_or_null(F.col("party")).alias("party"), "candidate", "votes")
+    rows = with_election_date(rows, rows.select("source_file"))
+    rows = with_compact_race(rows, rows.select("race"))
+    rows = attach_cleaned(rows, "party", rows.select("party"),
+                          lambda raw: {"party_clean": party_or_null(raw)})
+    return rows.select("election_date", "county", "office", "district",
+                       F.col("party_clean").alias("party"), "candidate", "votes")
 
 
 def major_office_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,14 +40,13 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
     """Latest precinct counts of federal and state races, with county names and the party of
     the same candidate name in the county file of that election (k parties give k rows)."""
     t = Tables(spark, base_dir)
-    rows = latest_counts(t.state_precinct_returns.filter(is_major_office(F.col("race"))))
-    rows = rows.filter(F.col("precinct_name") != "Total")
+    source = t.state_precinct_returns.filter(is_major_office(F.col("race")))
+    rows = latest_counts(source).filter(F.col("precinct_name") != "Total")
     rows = name_counties(rows, t.dump_counties, how="left")
-    office, district = split_race_compact(F.col("race"))
-    rows = rows.select(
-        checked_election_date(F.col("source_file")).alias("election_date"), "county",
-        F.col("precinct_name").alias("precinct"), office.alias("office"),
-        district.alias("district"), "candidate", "votes", "precinct_code")
+    rows = with_election_date(rows, source.select("source_file"))
+    rows = with_compact_race(rows, source.select("race"))
+    rows = rows.select("election_date", "county", F.col("precinct_name").alias("precinct"),
+                       "office", "district", "candidate", "votes", "precinct_code")
     pairs = major_office_results_frame(t.county_returns).select(
         F.col("election_date").alias("_ed"), F.col("candidate").alias("_cand"), "party"
     ).distinct()

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from canvass.functions.candidates import clean_candidate
 from canvass.functions.elections import utc_date
-from canvass.functions.offices import with_office
 from canvass.operators.latest import reporting_rows
-from canvass.plans.exports import EXPORT_CTES, checked_election_date
+from canvass.plans.exports import (
+    EXPORT_CTES, with_clean_candidate, with_clean_race, with_election_date)
 from canvass.session import state_dir
 from canvass.sources.tables import SCHEMAS, Tables, table_path
-from canvass.streaming.latest_table import LATEST_COLUMNS, LatestCountTable, _hadoop_path
+from canvass.streaming.latest_table import LATEST_COLUMNS, LatestCountTable, hadoop_path
 
 LEADER_COLUMNS = ["election_date", "office", "district", "candidate", "votes"]
 
@@ -37,7 +36,7 @@ def precinct_drop_stream(spark: SparkSession, base_dir: str, files_per_batch: in
     path = table_path(base_dir, "state_precinct_returns")
     reader = (spark.readStream.schema(SCHEMAS["state_precinct_returns"])
               .option("maxFilesPerTrigger", files_per_batch))
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
@@ -66,9 +65,12 @@ def stream_precinct_drops(spark: SparkSession, base_dir: str, run_id: str | None
 def contest_leaders_from_latest(latest: DataFrame) -> DataFrame:
     """Leader(s) of every contest from latest counts: totals dropped, race and candidate
     cleaned, votes summed per candidate, the candidates at the contest maximum kept."""
-    rows = with_office(reporting_rows(latest)).select(
-        "source_file", checked_election_date(F.col("source_file")).alias("election_date"),
-        "office", "district", clean_candidate(F.col("candidate")).alias("candidate"), "votes")
+    rows = reporting_rows(latest)
+    rows = with_clean_race(with_election_date(rows, latest.select("source_file")),
+                           latest.select("race"))
+    rows = with_clean_candidate(rows, latest.select("candidate")).select(
+        "source_file", "election_date", "office", "district",
+        F.col("candidate_clean").alias("candidate"), "votes")
     keys = ["source_file", "election_date", "office", "district"]
     sums = rows.groupBy(*keys, "candidate").agg(F.sum("votes").alias("votes"))
     best = sums.withColumn("_max", F.max("votes").over(Window.partitionBy(*keys)))

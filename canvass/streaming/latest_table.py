@@ -33,7 +33,7 @@ LATEST_COLUMNS = [f.name for f in LATEST_SCHEMA.fields if f.name != "bucket"]
 PARTITION_COLUMNS = ["source_file", "bucket"]
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +41,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this process created."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     fs.delete(p, True)
 
 
@@ -59,7 +59,7 @@ class LatestCountTable:
         return df.withColumn("bucket", bucket.cast("int"))
 
     def exists(self) -> bool:
-        p, fs = _hadoop_path(self.spark, self.path)
+        p, fs = hadoop_path(self.spark, self.path)
         return bool(fs.exists(p))
 
     def read(self) -> DataFrame:
