@@ -1,0 +1,132 @@
+"""Boundary layer ingest: every shapefile layer (``.shp`` polygons, ``.dbf`` attributes,
+``.prj`` coordinate system) as one row per feature, in the layout of the ``precinct_shapes``
+table.
+
+The three files of a layer are grouped by layer name and decoded together in one
+``applyInPandas`` task (a layer is one county's precincts); the CRS is returned as PROJ text,
+and coordinates in feet are converted to metres so that the reprojection job works in metres.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from canvass.sources.tables import SCHEMAS
+
+US_SURVEY_FOOT = 1200.0 / 3937.0
+FOOT = 0.3048
+
+
+def read_dbf(content: bytes, encoding: str = "latin-1") -> list[dict[str, str | None]]:
+    """Records of a dBASE table as text (trimmed; empty is None)."""
+    n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
+    fields, pos = [], 32
+    while content[pos] != 0x0D:
+        name = content[pos:pos + 11].split(b"\x00")[0].decode("ascii")
+        fields.append((name, content[pos + 16]))
+        pos += 32
+    records, start = [], header_len
+    for _ in range(n_records):
+        rec = content[start:start + record_len]
+        start += record_len
+        if rec[:1] == b"*":
+            continue
+        values, off = {}, 1
+        for name, width in fields:
+            text = rec[off:off + width].decode(encoding).strip()
+            values[name] = text or None
+            off += width
+        records.append(values)
+    return records
+
+
+def _signed_area(ring) -> float:
+    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(ring, ring[1:]))
+
+
+def read_shp(content: bytes) -> list[list[list[tuple[float, float]]]]:
+    """Polygons of every record: rings grouped so that each clockwise (outer) ring starts a
+    polygon and counter-clockwise rings (holes) join the polygon before them."""
+    shapes, pos = [], 100
+    while pos + 8 <= len(content):
+        _, words = struct.unpack(">ii", content[pos:pos + 8])
+        body = content[pos + 8:pos + 8 + 2 * words]
+        pos += 8 + 2 * words
+        shape_type = struct.unpack("<i", body[:4])[0]
+        if shape_type == 0:
+            shapes.append([])
+            continue
+        n_parts, n_points = struct.unpack("<ii", body[36:44])
+        parts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]))
+        base = 44 + 4 * n_parts
+        pts = [struct.unpack("<2d", body[base + 16 * i:base + 16 * i + 16])
+               for i in range(n_points)]
+        polygons: list[list[list[tuple[float, float]]]] = []
+        for i, start in enumerate(parts):
+            ring = pts[start:parts[i + 1] if i + 1 < n_parts else n_points]
+            if _signed_area(ring) <= 0 or not polygons:
+                polygons.append([ring])
+            else:
+                polygons[-1].append(ring)
+        shapes.append(polygons)
+    return shapes
+
+
+_PARAM = re.compile(r'PARAMETER\["([^"]+)",\s*([-0-9.eE+]+)\]', re.I)
+_UNIT = re.compile(r'UNIT\["([^"]+)",\s*([-0-9.eE+]+)', re.I)
+
+
+def proj_text(wkt: str | None) -> tuple[str, float]:
+    """``(PROJ text, metres per unit)`` of a ``.prj`` WKT. Geographic systems give
+    ``+proj=longlat``; Lambert conformal conic gives ``+proj=lcc`` with its parameters (false
+    easting and northing in metres). Other projections are passed through as WKT so the
+    reprojection job rejects them."""
+    if not wkt or not wkt.strip().upper().startswith("PROJCS"):
+        return "+proj=longlat", 1.0
+    if "lambert_conformal_conic" not in wkt.lower():
+        return wkt.strip(), 1.0
+    params = {k.lower(): float(v) for k, v in _PARAM.findall(wkt)}
+    units = _UNIT.findall(wkt)
+    to_m = float(units[-1][1]) if units else 1.0
+    lat1 = params.get("standard_parallel_1", params.get("latitude_of_origin", 0.0))
+    lat2 = params.get("standard_parallel_2", lat1)
+    text = (f"+proj=lcc +lat_1={lat1} +lat_2={lat2} +lat_0={params.get('latitude_of_origin', 0.0)}"
+            f" +lon_0={params.get('central_meridian', 0.0)}"
+            f" +x_0={params.get('false_easting', 0.0) * to_m}"
+            f" +y_0={params.get('false_northing', 0.0) * to_m} +units=m")
+    return text, to_m
+
+
+def _decode_layer(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    layer = key[0]
+    files = {ext: bytes(c) for ext, c in zip(pdf["ext"], pdf["content"])}
+    county = pdf["county_code"].iloc[0]
+    crs, to_m = proj_text(files["prj"].decode("latin-1") if "prj" in files else None)
+    shapes = read_shp(files["shp"]) if "shp" in files else []
+    attrs = read_dbf(files["dbf"]) if "dbf" in files else [{} for _ in shapes]
+    rows = []
+    for i, (geom, attr) in enumerate(zip(shapes, attrs), start=1):
+        scaled = [[[{"x": x * to_m, "y": y * to_m} for x, y in ring] for ring in poly]
+                  for poly in geom]
+        rows.append((layer, county, i, crs, attr, scaled))
+    return pd.DataFrame(rows, columns=["layer", "county_code", "src_row", "crs", "attributes",
+                                       "geometry"])
+
+
+def scan_boundary_layers(spark: SparkSession, paths: str | list[str],
+                         county_regex: str = r"^([A-Z]{2})_") -> DataFrame:
+    """One row per feature of every layer under ``paths``; the county code is the first group
+    of ``county_regex`` on the layer name."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,dbf,prj}")
+             .load(paths))
+    name = F.regexp_extract("path", r"([^/]+)\.(shp|dbf|prj)$", 1)
+    parts = files.select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("layer"),
+        F.lower(F.regexp_extract("path", r"\.(shp|dbf|prj)$", 1)).alias("ext"), "content")
+    parts = parts.withColumn("county_code", F.regexp_extract("layer", county_regex, 1))
+    return parts.groupBy("layer").applyInPandas(_decode_layer, SCHEMAS["precinct_shapes"])

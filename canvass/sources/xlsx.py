@@ -1,0 +1,96 @@
+"""Workbook ingest: the first sheet of every ``.xlsx`` file as one row per sheet row.
+
+Files are scanned with Spark's ``binaryFile`` source; each task parses its files' sheet XML with
+the standard library (``zipfile``, ``xml.etree``) inside ``mapInPandas``, and emits
+``(file_name, src_row, header, cells)`` with every cell as text. Everything after this step is
+JVM expressions (see :mod:`canvass.sources.workbooks`).
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from canvass.sources.tables import SCHEMAS
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_COL = re.compile(r"([A-Z]+)")
+
+
+def _column_index(ref: str) -> int:
+    letters = _COL.match(ref).group(1)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+
+
+def first_sheet_rows(content: bytes) -> list[list[str | None]]:
+    """Cell texts of the first sheet, row by row (missing cells are None)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", _NS)]
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        first = book.find("m:sheets/m:sheet", _NS)
+        rel_id = first.get(f"{{{_NS['r']}}}id")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS)
+                      if r.get("Id") == rel_id)
+        path = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
+        sheet = ET.fromstring(z.read(posixpath.normpath(path)))
+    rows = []
+    for row in sheet.iter(f"{{{_NS['m']}}}row"):
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", _NS):
+            kind, v = c.get("t"), c.find("m:v", _NS)
+            if kind == "s" and v is not None:
+                value = shared[int(v.text)]
+            elif kind == "inlineStr":
+                value = _text(c.find("m:is", _NS))
+            else:
+                value = v.text if v is not None else None
+            cells[_column_index(c.get("r"))] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def _sheet_rows(batches):
+    for batch in batches:
+        out = []
+        for name, content in zip(batch["file_name"], batch["content"]):
+            rows = first_sheet_rows(bytes(content))
+            if not rows:
+                continue
+            header = rows[0]
+            for i, cells in enumerate(rows[1:], start=1):
+                cells = cells + [None] * (len(header) - len(cells))
+                out.append((name, i, header, cells))
+        yield pd.DataFrame(out, columns=["file_name", "src_row", "header", "cells"])
+
+
+def scan_workbooks(spark: SparkSession, paths: str | list[str], glob: str = "*.xlsx"
+                   ) -> DataFrame:
+    """Rows of the first sheet of every workbook under ``paths`` (header row excluded, its
+    texts repeated on every row), in the layout of the ``workbook_rows`` table."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
+    named = files.select(F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)$", 1),
+                                                F.lit("+"), F.lit("%2B"))).alias("file_name"),
+                         "content")
+    return named.mapInPandas(_sheet_rows, SCHEMAS["workbook_rows"])

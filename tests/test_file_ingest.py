@@ -1,0 +1,123 @@
+"""Workbook and shapefile ingest on small files written by the test (made-up content)."""
+
+import os
+import struct
+import zipfile
+
+from pyspark.sql import functions as F
+
+from canvass.operators.geometry import to_longlat
+from canvass.sources.shapefiles import proj_text, scan_boundary_layers
+from canvass.sources.workbooks import harmonize_layouts
+from canvass.sources.xlsx import scan_workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+
+
+def write_xlsx(path, rows):
+    strings, sheet_rows = [], []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, v in enumerate(row):
+            ref = f"{chr(65 + c)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, (int, float)):
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            elif c == 0:
+                cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>')
+            else:
+                strings.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+        sheet_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   '<sheet name="Results" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">' + "".join(
+            f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>'
+                   + "".join(sheet_rows) + "</sheetData></worksheet>")
+
+
+def test_workbook_ingest(spark, scratch_dir):
+    d = f"{scratch_dir}/books"
+    os.makedirs(d)
+    header = ["Precinct Name", "Prec Cd", "Contest Title", "Candidate Name", "Cong_dist",
+              "Leg_dist", "Votes"]
+    write_xlsx(f"{d}/Alder 2012Gen Precinct Results 000.xlsx",
+               [header, ["ALDER 3", "3", "Governor", "Ann Muñiz", "1", "3", 491],
+                ["ALDER 3", "3", "Governor", None, "1", "3", 12.0]])
+    rows = scan_workbooks(spark, d)
+    got = sorted(rows.collect(), key=lambda r: r.src_row)
+    assert [r.src_row for r in got] == [1, 2] and got[0].header == header
+    assert got[0].cells[3] == "Ann Muñiz" and got[1].cells[3] is None
+    out = {r.src_row: r for r in harmonize_layouts(rows).collect()}
+    assert out[1].county == "Alder" and out[1].votes == 491 and out[2].votes == 12
+
+
+def _shp_record(n, rings):
+    pts = [p for ring in rings for p in ring]
+    parts, k = [], 0
+    for ring in rings:
+        parts.append(k)
+        k += len(ring)
+    xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+    body = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), len(pts))
+    body += struct.pack(f"<{len(parts)}i", *parts)
+    body += b"".join(struct.pack("<2d", *p) for p in pts)
+    return struct.pack(">ii", n, len(body) // 2) + body
+
+
+def write_layer(base, features, fields, wkt):
+    records = b"".join(_shp_record(i + 1, rings) for i, (rings, _) in enumerate(features))
+    header = struct.pack(">i20xi", 9994, (100 + len(records)) // 2) + struct.pack("<ii", 1000, 5)
+    header += b"\x00" * (100 - len(header))
+    open(base + ".shp", "wb").write(header + records)
+    widths = [w for _, w in fields]
+    rec_len = 1 + sum(widths)
+    dbf = struct.pack("<B3xIHH20x", 3, len(features), 32 + 32 * len(fields) + 1, rec_len)
+    for name, w in fields:
+        dbf += name.encode().ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([w, 0]) + b"\x00" * 14
+    dbf += b"\x0d"
+    for _, values in features:
+        dbf += b" " + b"".join(str(v or "").encode("latin-1").ljust(w) for v, w in zip(values, widths))
+    open(base + ".dbf", "wb").write(dbf + b"\x1a")
+    open(base + ".prj", "w").write(wkt)
+
+
+LCC_FEET = ('PROJCS["NAD83 / Washington South (ftUS)",GEOGCS["NAD83",DATUM["North_American_Datum_1983",'
+            'SPHEROID["GRS 1980",6378137,298.257222101]],PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]],'
+            'PROJECTION["Lambert_Conformal_Conic_2SP"],PARAMETER["standard_parallel_1",47.33333333333334],'
+            'PARAMETER["standard_parallel_2",45.83333333333334],PARAMETER["latitude_of_origin",45.33333333333334],'
+            'PARAMETER["central_meridian",-120.5],PARAMETER["false_easting",1640416.667],'
+            'PARAMETER["false_northing",0],UNIT["US survey foot",0.3048006096012192]]')
+
+
+def test_boundary_ingest_and_projection(spark, scratch_dir):
+    d = f"{scratch_dir}/layers"
+    os.makedirs(d)
+    outer = [(1640000.0, 300000.0), (1640000.0, 310000.0), (1650000.0, 310000.0),
+             (1650000.0, 300000.0), (1640000.0, 300000.0)]
+    hole = [(1642000.0, 302000.0), (1644000.0, 302000.0), (1644000.0, 304000.0),
+            (1642000.0, 302000.0)]
+    write_layer(f"{d}/PN_precincts_000",
+                [([outer, hole], ["12", "Peñalosa Point"]), ([outer], ["13", ""])],
+                [("PREC_CODE", 4), ("PREC_NAME", 20)], LCC_FEET)
+    write_layer(f"{d}/AL_precincts_000", [([[(-120.0, 46.0), (-120.0, 46.1), (-119.9, 46.1),
+                                            (-120.0, 46.0)]], ["7", "ALDER 7"])],
+                [("PrecCode", 2), ("PrecName", 10)], 'GEOGCS["NAD83"]')
+    feats = {(r.layer, r.src_row): r for r in scan_boundary_layers(spark, d).collect()}
+    pn = feats[("PN_precincts_000", 1)]
+    assert pn.county_code == "PN" and pn.attributes["PREC_NAME"] == "Peñalosa Point"
+    assert len(pn.geometry) == 1 and len(pn.geometry[0]) == 2
+    assert feats[("PN_precincts_000", 2)].attributes["PREC_NAME"] is None
+    assert feats[("AL_precincts_000", 1)].crs == "+proj=longlat"
+    crs, to_m = proj_text(LCC_FEET)
+    assert crs.startswith("+proj=lcc +lat_1=47.33") and abs(to_m - 0.3048006096) < 1e-9
+    ll = scan_boundary_layers(spark, d).filter("layer = 'PN_precincts_000'").select(
+        to_longlat(F.col("geometry"), F.col("crs")).alias("g")).first().g[0][0][0]
+    assert -121.0 < ll.x < -120.4 and 46.1 < ll.y < 46.3
