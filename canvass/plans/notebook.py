@@ -56,6 +56,19 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
         "votes", "precinct_code")
 
 
+def write_notebook_files(spark: SparkSession, base_dir: str, root: str) -> None:
+    """County and precinct files of the notebook conversion under a folder per election year,
+    null written as ``NA``."""
+    from canvass.sources.sinks import write_by_year
+
+    county_cols = ["county", "office", "district", "party", "candidate", "votes"]
+    write_by_year(major_office_results(spark, base_dir), f"{root}/county", county_cols)
+    precinct_cols = ["county", "precinct", "office", "district", "party", "candidate", "votes",
+                     "precinct_code"]
+    write_by_year(major_office_precinct_results(spark, base_dir), f"{root}/precinct",
+                  precinct_cols)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their names.
 _NOTEBOOK_CTES = r"""
 WITH races AS (SELECT DISTINCT race FROM (SELECT race FROM county_returns UNION ALL

@@ -1,6 +1,7 @@
 """Sampling, graph components, lookups and sinks on made-up rows."""
 
 import glob
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -80,3 +81,26 @@ def test_legacy_files_crlf_order_and_empty(spark, scratch_dir):
     assert [ln.split(",")[-3] for ln in lines[1:4]] == ["county", "county", "state"]
     empty = glob.glob(f"{scratch_dir}/legacy/dataset=d2.csv/*.csv")
     assert len(empty) == 1 and open(empty[0], newline="").read().count("\r\n") == 1
+
+
+def test_notebook_files_by_year_with_na(spark, scratch_dir):
+    from canvass.plans.notebook import write_notebook_files
+    from tests.conftest import data_dir
+
+    write_notebook_files(spark, data_dir("sf0.001"), f"{scratch_dir}/nb")
+    years = sorted(os.listdir(f"{scratch_dir}/nb/county"))
+    assert [y for y in years if y.startswith("year=")] == ["year=2022", "year=2023", "year=2024"]
+    text = "".join(open(p).read() for p in glob.glob(f"{scratch_dir}/nb/county/year=*/dataset=*/*.csv"))
+    assert ",NA," in text and text.startswith("county,office,district,party,candidate,votes")
+
+
+def test_drop_by_position_and_attributes(spark):
+    from canvass.plans.boundaries import boundary_attributes, drop_by_position
+    from canvass.sources.tables import GEOMETRY
+
+    df = spark.createDataFrame([("L", "PI", i, {"a": str(i)}, []) for i in range(1, 6)],
+                               f"layer string, county_code string, src_row int, "
+                               f"attributes map<string,string>, geometry {GEOMETRY.simpleString()}")
+    kept = drop_by_position(df, [2, 4])
+    assert [r.src_row for r in kept.collect()] == [1, 3, 5]
+    assert boundary_attributes(df).columns == ["layer", "county_code", "src_row", "attributes"]
