@@ -31,10 +31,14 @@ def text_dictionary(values: DataFrame, build: Callable[[Column], dict[str, Colum
     return checked_broadcast(table, max_entries)
 
 
+def join_dictionary(df: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """Left join of ``df[column]`` to a :func:`text_dictionary`; the raw key is dropped."""
+    return df.join(table, df[column] == table["_raw"], "left").drop("_raw")
+
+
 def attach_cleaned(df: DataFrame, column: str, values: DataFrame,
                    build: Callable[[Column], dict[str, Column]],
                    max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
     """Add the columns of ``build(raw)`` for ``df[column]``, looked up in the dictionary of
     ``values``. ``build`` must map null to nulls; a null or unmatched text gets nulls."""
-    table = text_dictionary(values, build, max_entries)
-    return df.join(table, df[column] == table["_raw"], "left").drop("_raw")
+    return join_dictionary(df, column, text_dictionary(values, build, max_entries))

@@ -14,7 +14,8 @@ from canvass.functions.elections import (
 from canvass.functions.offices import clean_office
 from canvass.functions.parties import clean_party, decode_metro_party
 from canvass.functions.text import parse_count
-from canvass.operators.dictionary import attach_cleaned
+from canvass.functions.elections import EXPORT_ELECTION_TYPES
+from canvass.operators.dictionary import attach_cleaned, join_dictionary, text_dictionary
 from canvass.operators.latest import latest_counts, reporting_rows
 from canvass.operators.lookups import attach_party, name_counties
 from canvass.sources.tables import Tables
@@ -28,28 +29,47 @@ COUNTY_COLUMNS = ["election_date", "county", "office", "district", "party", "can
 
 
 def checked_election_date(source_file) -> F.Column:
-    """Election date of an export file; a file of an unlisted election fails the job."""
-    return F.when(export_election_type(source_file).isNotNull(),
-                  export_election_date(source_file))
+    """Election date of an export file from the first eight characters of its name; a file of
+    an unlisted election fails the job. Only prefix and set tests run per row."""
+    stamp = F.substring(source_file, 1, 8)
+    return F.when(stamp.isin(*EXPORT_ELECTION_TYPES), F.to_date(stamp, "yyyyMMdd")).when(
+        source_file.isNotNull(), F.raise_error(
+            F.concat(F.lit("export of an unlisted election: "), source_file)))
 
 
-def with_election_date(df: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``election_date`` from ``source_file`` (a dictionary of the distinct file names)."""
-    return attach_cleaned(df, "source_file", files,
-                          lambda raw: {"election_date": checked_election_date(raw)})
+def with_election_date(df: DataFrame) -> DataFrame:
+    """Add ``election_date`` from ``source_file``."""
+    return df.withColumn("election_date", checked_election_date(F.col("source_file")))
 
 
-def with_clean_race(df: DataFrame, races: DataFrame) -> DataFrame:
-    """Add ``office`` and ``district`` for ``race`` from a dictionary of the distinct titles."""
-    def build(raw):
-        office, district = clean_office(raw)
-        return {"office": office, "district": district}
-    return attach_cleaned(df, "race", races, build)
+def _race_columns(raw):
+    office, district = clean_office(raw)
+    return {"office": office, "district": district}
 
 
-def with_clean_candidate(df: DataFrame, names: DataFrame, column: str = "candidate",
-                         out: str = "candidate_clean") -> DataFrame:
-    return attach_cleaned(df, column, names, lambda raw: {out: clean_candidate(raw)})
+def race_dictionary(races: DataFrame) -> DataFrame:
+    """Distinct race titles with their office and district (broadcast when proven small)."""
+    return text_dictionary(races, _race_columns)
+
+
+def candidate_dictionary(names: DataFrame) -> DataFrame:
+    """Distinct candidate texts with their cleaned form (broadcast when proven small)."""
+    return text_dictionary(names, lambda raw: {"candidate_clean": clean_candidate(raw)})
+
+
+def with_clean_race(df: DataFrame, races: DataFrame | None = None,
+                    dictionary: DataFrame | None = None) -> DataFrame:
+    """Add ``office`` and ``district`` for ``race`` from a dictionary of the distinct titles
+    (built from ``races``, or passed in to share one dictionary between feeds)."""
+    table = dictionary if dictionary is not None else race_dictionary(races)
+    return join_dictionary(df, "race", table)
+
+
+def with_clean_candidate(df: DataFrame, names: DataFrame | None = None, column: str = "candidate",
+                         dictionary: DataFrame | None = None) -> DataFrame:
+    """Add ``candidate_clean`` for ``column`` from a dictionary of the distinct texts."""
+    table = dictionary if dictionary is not None else candidate_dictionary(names)
+    return join_dictionary(df, column, table)
 
 
 def export_elections_frame(*feeds: DataFrame) -> DataFrame:
@@ -75,12 +95,14 @@ def export_elections(spark: SparkSession, base_dir: str) -> DataFrame:
                                   t.metro_precinct_returns)
 
 
-def county_results_frame(county_returns: DataFrame) -> DataFrame:
+def county_results_frame(county_returns: DataFrame, races: DataFrame | None = None,
+                         names: DataFrame | None = None) -> DataFrame:
     """Every county export row, cleaned: office and district from the race, bare party name,
-    normalised candidate. No row is dropped or added."""
-    df = with_election_date(county_returns, county_returns.select("source_file"))
-    df = with_clean_race(df, county_returns.select("race"))
-    df = with_clean_candidate(df, county_returns.select("candidate"))
+    normalised candidate. No row is dropped or added. ``races`` and ``names`` are shared
+    dictionaries (built from this export when not given)."""
+    df = with_election_date(county_returns)
+    df = with_clean_race(df, county_returns.select("race"), races)
+    df = with_clean_candidate(df, county_returns.select("candidate"), dictionary=names)
     df = attach_cleaned(df, "party", county_returns.select("party"),
                         lambda raw: {"party_clean": clean_party(raw)})
     return df.select("election_date", "county", "office", "district",
@@ -93,14 +115,15 @@ def county_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
-                        keep_race: bool = False) -> DataFrame:
+                        keep_race: bool = False, races: DataFrame | None = None,
+                        names: DataFrame | None = None) -> DataFrame:
     """State precinct export before the party match: latest count per key, totals and rows
     without a code removed, county named (unknown codes keep a null county), race and candidate
     cleaned. Keeps ``county_code`` for later joins."""
     rows = name_counties(reporting_rows(latest_counts(state_returns)), counties, how="left")
-    rows = with_election_date(rows, state_returns.select("source_file"))
-    rows = with_clean_race(rows, state_returns.select("race"))
-    rows = with_clean_candidate(rows, state_returns.select("candidate"))
+    rows = with_election_date(rows)
+    rows = with_clean_race(rows, state_returns.select("race"), races)
+    rows = with_clean_candidate(rows, state_returns.select("candidate"), dictionary=names)
     return rows.select(
         "election_date",
         "county",
@@ -117,9 +140,17 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
 
 
 def state_precinct_results_frame(state_returns: DataFrame, county_returns: DataFrame,
-                                 counties: DataFrame) -> DataFrame:
-    rows = state_precinct_rows(state_returns, counties)
-    return attach_party(rows, county_results_frame(county_returns)).select(*PRECINCT_COLUMNS)
+                                 counties: DataFrame, races: DataFrame | None = None,
+                                 names: DataFrame | None = None) -> DataFrame:
+    if races is None:
+        races = race_dictionary(state_returns.select("race").unionByName(
+            county_returns.select("race")))
+    if names is None:
+        names = candidate_dictionary(state_returns.select("candidate").unionByName(
+            county_returns.select("candidate")))
+    rows = state_precinct_rows(state_returns, counties, races=races, names=names)
+    county = county_results_frame(county_returns, races, names)
+    return attach_party(rows, county).select(*PRECINCT_COLUMNS)
 
 
 def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,11 +159,13 @@ def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
                                         t.dump_counties)
 
 
-def metro_rows(metro_returns: DataFrame) -> DataFrame:
+def metro_rows(metro_returns: DataFrame, races: DataFrame | None = None,
+               names: DataFrame | None = None) -> DataFrame:
     """Metro feed rows with parsed counts, keeping the raw columns needed by later steps."""
-    df = with_election_date(metro_returns, metro_returns.select("source_file"))
-    df = with_clean_race(df, metro_returns.select("race"))
-    df = with_clean_candidate(df, metro_returns.select("counter_type"), column="counter_type")
+    df = with_election_date(metro_returns)
+    df = with_clean_race(df, metro_returns.select("race"), races)
+    df = with_clean_candidate(df, metro_returns.select("counter_type"), column="counter_type",
+                              dictionary=names)
     df = attach_cleaned(df, "party", metro_returns.select("party"),
                         lambda raw: {"party_name": decode_metro_party(raw)})
     return df.withColumnRenamed("candidate_clean", "candidate").withColumn(
@@ -140,10 +173,12 @@ def metro_rows(metro_returns: DataFrame) -> DataFrame:
 
 
 def metro_precinct_results_frame(metro_returns: DataFrame, county: str = METRO_COUNTY,
-                                 keep_raw: list[str] | None = None) -> DataFrame:
+                                 keep_raw: list[str] | None = None,
+                                 races: DataFrame | None = None,
+                                 names: DataFrame | None = None) -> DataFrame:
     """Clean the metro county's feed; ``Times ...`` counter rows are dropped, a null counter
     type is kept."""
-    rows = metro_rows(metro_returns).filter(
+    rows = metro_rows(metro_returns, races, names).filter(
         ~F.coalesce(F.col("counter_type").startswith("Times "), F.lit(False)))
     return rows.select(
         "election_date", F.lit(county).alias("county"),
@@ -164,9 +199,16 @@ def unparsed_metro_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def statewide_precinct_results_frame(state_returns: DataFrame, metro_returns: DataFrame,
                                      county_returns: DataFrame, counties: DataFrame) -> DataFrame:
-    """The metro feed followed by the state feed, as a bag (nothing deduplicated)."""
-    metro = metro_precinct_results_frame(metro_returns).select(*PRECINCT_COLUMNS)
-    state = state_precinct_results_frame(state_returns, county_returns, counties)
+    """The metro feed followed by the state feed, as a bag (nothing deduplicated). One race and
+    one candidate dictionary serve all three feeds, so each is checked and broadcast once."""
+    races = race_dictionary(state_returns.select("race").unionByName(
+        metro_returns.select("race")).unionByName(county_returns.select("race")))
+    names = candidate_dictionary(state_returns.select("candidate").unionByName(
+        metro_returns.select(F.col("counter_type").alias("candidate"))).unionByName(
+        county_returns.select("candidate")))
+    metro = metro_precinct_results_frame(metro_returns, races=races, names=names).select(
+        *PRECINCT_COLUMNS)
+    state = state_precinct_results_frame(state_returns, county_returns, counties, races, names)
     return metro.unionByName(state)
 
 

@@ -24,7 +24,7 @@ def with_compact_race(df: DataFrame, races: DataFrame) -> DataFrame:
 
 def major_office_results_frame(county_returns: DataFrame) -> DataFrame:
     rows = county_returns.filter(is_major_office(F.col("race")))
-    rows = with_election_date(rows, rows.select("source_file"))
+    rows = with_election_date(rows)
     rows = with_compact_race(rows, rows.select("race"))
     rows = attach_cleaned(rows, "party", rows.select("party"),
                           lambda raw: {"party_clean": party_or_null(raw)})
@@ -43,7 +43,7 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
     source = t.state_precinct_returns.filter(is_major_office(F.col("race")))
     rows = latest_counts(source).filter(F.col("precinct_name") != "Total")
     rows = name_counties(rows, t.dump_counties, how="left")
-    rows = with_election_date(rows, source.select("source_file"))
+    rows = with_election_date(rows)
     rows = with_compact_race(rows, source.select("race"))
     rows = rows.select("election_date", "county", F.col("precinct_name").alias("precinct"),
                        "office", "district", "candidate", "votes", "precinct_code")

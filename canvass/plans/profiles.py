@@ -16,7 +16,7 @@ from canvass.sources.tables import Tables
 
 def county_results_profile_frame(county_returns: DataFrame, profile: YearProfile) -> DataFrame:
     """County export rows cleaned by ``profile``; every row is kept."""
-    df = with_election_date(county_returns, county_returns.select("source_file"))
+    df = with_election_date(county_returns)
     df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
         "office": profile_office(raw, profile), "district": profile_district(raw, profile)})
     df = attach_cleaned(df, "party", county_returns.select("party"),
@@ -34,7 +34,7 @@ def metro_results_profile_frame(metro_returns: DataFrame, profile: YearProfile,
     used as its code."""
     rows = metro_returns.filter(~F.coalesce(F.col("counter_type").startswith("Times "),
                                             F.lit(False)))
-    df = with_election_date(rows, metro_returns.select("source_file"))
+    df = with_election_date(rows)
     df = attach_cleaned(df, "race", metro_returns.select("race"), lambda raw: {
         "office": profile_office(raw, profile, metro=True),
         "district": profile_district(raw, profile, metro=True)})

@@ -66,7 +66,7 @@ def contest_leaders_from_latest(latest: DataFrame) -> DataFrame:
     """Leader(s) of every contest from latest counts: totals dropped, race and candidate
     cleaned, votes summed per candidate, the candidates at the contest maximum kept."""
     rows = reporting_rows(latest)
-    rows = with_clean_race(with_election_date(rows, latest.select("source_file")),
+    rows = with_clean_race(with_election_date(rows),
                            latest.select("race"))
     rows = with_clean_candidate(rows, latest.select("candidate")).select(
         "source_file", "election_date", "office", "district",
