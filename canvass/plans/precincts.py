@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from canvass.functions.elections import whole_days_between
 from canvass.operators.graph import bipartite_components
-from canvass.operators.latest import PRECINCT_KEY, latest_counts, reporting_rows
+from canvass.operators.latest import (
+    PRECINCT_KEY, latest_counts, pack_latest, reporting_rows, unpack_latest)
 from canvass.operators.lookups import checked_broadcast
 from canvass.operators.sampling import sample_per_group
 from canvass.sources.tables import Tables
@@ -17,18 +18,23 @@ DEFAULT_AUDIT_SEED = 2024
 
 
 def late_correction_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts revised after their first report, with the size and delay of the revision."""
+    """Counts revised after their first report, with the size and delay of the revision.
+
+    Both ends come from one hash aggregate over packed codes: the first report is the minimum
+    of ``(received_at, -votes)`` (earliest time, then the largest count) and the final one the
+    maximum of ``(received_at, votes)``."""
     rows = Tables(spark, base_dir).state_precinct_returns
     agg = rows.groupBy(*PRECINCT_KEY).agg(
-        F.min(F.struct("received_at", (-F.col("votes")).alias("neg"))).alias("_first"),
-        F.max(F.struct("received_at", "votes")).alias("_last"))
-    first_at, last_at = F.col("_first.received_at"), F.col("_last.received_at")
-    return agg.filter(first_at < last_at).select(
-        *PRECINCT_KEY,
-        (-F.col("_first.neg")).alias("first_votes"),
-        F.col("_last.votes").alias("final_votes"),
-        (F.col("_last.votes") + F.col("_first.neg")).alias("delta"),
-        whole_days_between(first_at, last_at).alias("days_late"))
+        F.min(pack_latest(F.col("received_at"), -F.col("votes"))).alias("_first"),
+        F.max(pack_latest(F.col("received_at"), F.col("votes"))).alias("_last"))
+    first_at, first_neg = unpack_latest(F.col("_first"))
+    last_at, final_votes = unpack_latest(F.col("_last"))
+    unpacked = agg.select(*PRECINCT_KEY, first_at.alias("first_at"), (-first_neg).alias(
+        "first_votes"), last_at.alias("last_at"), final_votes.alias("final_votes"))
+    return unpacked.filter(F.col("first_at") < F.col("last_at")).select(
+        *PRECINCT_KEY, "first_votes", "final_votes",
+        (F.col("final_votes") - F.col("first_votes")).alias("delta"),
+        whole_days_between(F.col("first_at"), F.col("last_at")).alias("days_late"))
 
 
 def approx_distinct_candidates_per_county(spark: SparkSession, base_dir: str,
