@@ -99,6 +99,118 @@ PROFILE_2014 = YearProfile(
     },
 )
 
+# Party rewrites shared by the 2016 and 2018 profiles.
+_PARTY_2016 = [
+    (r"\(Prefers (.+) Party\)", "$1"),
+    (r"\(?States No.+Prefer.+", "States No Party Preference"),
+    (r"(.+) Party Nomine.+", "$1"),
+    (r"&amp;", "&"),
+    (r" Party$", ""),
+    (r"Indep.+ Dem.*", "Independent Democrat"),
+    (r"\bIndependent Rep(?: Party)?\b", "Independent Republican"),
+    (r"G\.O\.P", "GOP"),
+    (r"GOP/Independent", "Independent GOP"),
+    (r"\bDEM(?:OCRATIC)?\b", "Democratic"),
+    (r"^Democrat$", "Democratic"),
+    (r"\bREPUBLICAN\b", "Republican"),
+    (r"\bINDEPENDENT\b", "Independent"),
+    (r"Dem/Working Fmly.+", "Democratic / Working Family"),
+]
+
+# District rules shared by the 2018 and 2019 profiles.
+_DISTRICTS_2018 = [
+    DistrictRule(r"^Legislative District No", r"Legislative District No. ([0-9]+) .+", "$1"),
+    DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+)(?: -)? State.+", "$1"),
+    DistrictRule(r"^Congressional District No", r"Congressional District No. ([0-9]+).*", "$1"),
+    DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
+]
+
+# Metro party codes of 2018 to 2020 and the names they stand for.
+_METRO_CODES_2018 = {"Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian"}
+
+PROFILE_2016 = YearProfile(
+    name="2016",
+    office_rewrites=[
+        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
+        (r"(Pos. [0-9]+)", "($1)"),
+        (r"Lt. Governor", "Lieutenant Governor"),
+        (r"^Washington State (.+)", "$1"),
+        (r".*President/Vice President", "U.S. President/Vice President"),
+        (r"United.+Senator", "U.S. Senator"),
+        (r"Congressional District ([0-9]+).*", "U.S. Representative"),
+    ],
+    district_rules=[
+        DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+)(?: -)? State.+",
+                     "$1"),
+        DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
+    ],
+    party_rewrites=_PARTY_2016,
+    metro_office_rewrites=[
+        (r"Legislative District ([0-9]+) Representative Position ([12])",
+         "State Representative (Pos. $2)"),
+        (r"Legislative District ([0-9]+) State Senator", "State Senator"),
+        (r"US President & Vice President", "U.S. President/Vice President"),
+        (r"US Senator", "U.S. Senator"),
+        (r"Congressional District.+", "U.S. Representative"),
+    ],
+    metro_district_rules=[
+        DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+).+", "$1"),
+        DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
+    ],
+    # Metro party codes of 2016 and the names they stand for.
+    metro_party_codes={
+        "Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian", "GP": "Green",
+        "CPN": "Constitution", "DPN": "Democratic", "GPN": "Green", "LPN": "Libertarian",
+        "RPN": "Republican", "SPN": "Socialism & Liberation", "SWN": "Socialist Workers",
+        "DFW": "Democratic / Working Family", "NOP": "States No Party Preference",
+        "PAR": "Non-Partisan", "ID": "Independent Democrat", "Dcr": "Democratic",
+    },
+)
+
+PROFILE_2018 = YearProfile(
+    name="2018",
+    office_rewrites=[
+        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
+        (r"Legislative District No. [0-9]+ Representative Position No. (1|2)",
+         "State Representative Pos. $1"),
+        (r"Legislative District No. [0-9]+ .+Senator", "State Senator"),
+        (r"(Pos. [0-9]+)", "($1)"),
+        (r"^Washington State (.+)", "$1"),
+        (r"United.+Senator", "U.S. Senator"),
+        (r".*U\.?S.+Senator", "U.S. Senator"),
+        (r"Congressional District ([0-9]+).*", "U.S. Representative"),
+        (r"Congressional District No. ([0-9]+).*", "U.S. Representative"),
+        (r"Court of Appeals, Division No. 1, District No. 1, Judge Position No. ([0-9])",
+         "Court of Appeals, Division 1, District 1 - Judge Position $1"),
+        (r"State Supreme Court, Justice Position No. ([0-9])", "Supreme Court - Justice Position $1"),
+        (r"State of Washington Initiative Measure No. 940",
+         "Initiative to the Legislature 940 Initiative Measure No. 940 concerns law enforcement."),
+        (r"State of Washington Initiative Measure No. 1639",
+         "Initiative Measure No. 1639 Initiative Measure No. 1639 concerns firearms."),
+        (r"State of Washington Initiative Measure No. 1631",
+         "Initiative Measure No. 1631 Initiative Measure No. 1631 concerns pollution."),
+        (r"State of Washington Initiative Measure No. 1634",
+         "Initiative Measure No. 1634 concerns taxation of certain items intended for human consumption."),
+    ],
+    district_rules=_DISTRICTS_2018,
+    party_rewrites=_PARTY_2016,
+    metro_party_codes=_METRO_CODES_2018,
+)
+
+PROFILE_2019 = YearProfile(
+    name="2019",
+    office_rewrites=[
+        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
+        (r"&amp;", "&"),
+    ],
+    district_rules=_DISTRICTS_2018,
+    party_rewrites=[
+        (r"\(Prefers (.+) Party\)", "$1"),
+        (r"\(?States No.+Prefer.+", "States No Party Preference"),
+    ],
+    metro_party_codes=_METRO_CODES_2018,
+)
+
 # 2020: one rule set for all three feeds; the metro party text is cleaned before decoding.
 PROFILE_2020 = YearProfile(
     name="2020",
@@ -155,12 +267,12 @@ PROFILE_2020 = YearProfile(
         (r"(.+) and (.+)", "$1 / $2"),
         (r"WRITE-IN", "Write-in"),
     ],
-    # Metro party codes of 2020 and the names they stand for.
-    metro_party_codes={"Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian"},
+    metro_party_codes=_METRO_CODES_2018,
     metro_party_rewrites=True,
 )
 
-PROFILES = {"2014": PROFILE_2014, "2020": PROFILE_2020}
+PROFILES = {"2014": PROFILE_2014, "2016": PROFILE_2016, "2018": PROFILE_2018,
+            "2019": PROFILE_2019, "2020": PROFILE_2020}
 
 
 def _trimmed(c: Column) -> Column:

@@ -56,3 +56,30 @@ def test_2014_rules(spark):
                lambda c: profile_district(c, PROFILE_2014, metro=True)) == ["37", "9"]
     assert col(spark, ["SPN", "NP", "Dem", "XYZ"], lambda c: profile_metro_party(c, PROFILE_2014)) == [
         "Socialism & Liberation", None, "Democratic", "XYZ"]
+
+
+def test_2016_2018_2019(spark):
+    from canvass.functions.profiles import PROFILE_2016, PROFILE_2018, PROFILE_2019
+
+    assert col(spark, ["Legislative District 7 - State Representative Pos. 1",
+                       "Washington State Lt. Governor", "United States U.S. Senator",
+                       "Congressional District 4"],
+               lambda c: profile_office(c, PROFILE_2016)) == [
+        "State Representative (Pos. 1)", "Lieutenant Governor", "U.S. Senator",
+        "U.S. Representative"]
+    assert col(spark, ["Congressional District 4"], lambda c: profile_district(c, PROFILE_2016)) == ["4"]
+    assert col(spark, ["Independent Republican", "DEM", "Green Party", "G.O.P."],
+               lambda c: profile_party(c, PROFILE_2018)) == [
+        "Independent Republican", "Democratic", "Green", "GOP."]
+    assert col(spark, ["Legislative District No. 11 Representative Position No. 2",
+                       "State Supreme Court, Justice Position No. 8"],
+               lambda c: profile_office(c, PROFILE_2018)) == [
+        "State Representative (Pos. 2)", "Supreme Court - Justice Position 8"]
+    assert col(spark, ["Legislative District No. 11 Representative Position No. 2",
+                       "Congressional District No. 9"],
+               lambda c: profile_district(c, PROFILE_2018)) == ["11", "9"]
+    assert col(spark, ["Legislative District 2 - State Senator", "Parks &amp; Trails"],
+               lambda c: profile_office(c, PROFILE_2019)) == ["State Senator", "Parks & Trails"]
+    assert col(spark, ["US President & Vice President", "Legislative District 34 State Senator"],
+               lambda c: profile_office(c, PROFILE_2016, metro=True)) == [
+        "U.S. President/Vice President", "State Senator"]
