@@ -1,0 +1,40 @@
+"""2012 precinct-name keys and precinct codes on made-up precinct texts."""
+
+from pyspark.sql import functions as F
+
+from canvass.functions.precincts2012 import (
+    boundary_match_name, derive_precinct_code, result_match_name)
+from canvass.plans.workbooks import with_precinct_codes_2012
+
+
+def test_result_names(spark):
+    rows = [("Klickitat", "N Mt Hts", "NORTH MTN HEIGHTS"), ("Pacific", "Raymond W2 R", "RAYMOND 2 RURAL"),
+            ("Pacific", "South Bend 3", "SOUTH BEND WARD 3 CITY"), ("Pierce", "26-001", "26001"),
+            ("Thurston", "BUTLER COVER 12.5", "BUTLER COVE"), ("Alder", "Alder 3", "Alder 3")]
+    df = spark.createDataFrame(rows, "c string, p string, want string")
+    got = df.select("want", result_match_name(F.col("c"), F.col("p")).alias("k")).collect()
+    assert [r.k for r in got] == [r.want for r in got]
+
+
+def test_boundary_names(spark):
+    rows = [("PA", "022", "Pioneer 22", "PIONEER 2"), ("PA", "011", "Oyster/Bay# - 4", "OYSTER-BAY"),
+            ("SN", "1", "Mill Creek", "MILL CREEK"), ("AL", "3", "Alder 3", "Alder 3")]
+    df = spark.createDataFrame(rows, "cc string, code string, n string, want string")
+    got = df.select("want", boundary_match_name(F.col("cc"), F.col("code"), F.col("n")).alias("k"))
+    assert [r.k for r in got.collect()] == [r[3] for r in rows]
+
+
+def test_codes_and_join(spark):
+    rows = [("Adams", "104 Othello", None, "104"), ("Kitsap", "Bremerton 207", None, "100207"),
+            ("Franklin", "Pct 12", None, "12"), ("Okanogan", "012 Omak", None, "12"),
+            ("Okanogan", "05 Riverside", None, "05 Riverside"), ("King", "SEA 1", "0001", "0001"),
+            ("Alder", "ALDER 3", None, "ALDER 3")]
+    df = spark.createDataFrame(rows, "c string, p string, b string, want string")
+    got = df.select("want", derive_precinct_code(F.col("c"), F.col("p"), F.col("b")).alias("k"))
+    assert [r.k for r in got.collect()] == [r[3] for r in rows]
+    results = spark.createDataFrame([("Klickitat", "N Fork", 5), ("Klickitat", "Unknown", 1)],
+                                    "county string, precinct string, votes long")
+    layer = spark.createDataFrame([("Klickitat", "KL", "0042", "NORTH FORK")],
+                                  "county string, county_code string, code string, name string")
+    out = {r.precinct: r.precinct_code for r in with_precinct_codes_2012(results, layer).collect()}
+    assert out == {"N Fork": "0042", "Unknown": None}
