@@ -45,9 +45,9 @@ def attach_party(rows: DataFrame, county_results: DataFrame) -> DataFrame:
     """Party backfill: left match on ``(election_date, candidate, office)`` against the
     distinct ``(election_date, candidate, office, party)`` of the county results. A name under
     k parties gives k rows; no match gives a null party."""
-    lookup = county_results.select(
+    lookup = checked_broadcast(county_results.select(
         F.col("election_date").alias("_ed"), F.col("candidate").alias("_cand"),
-        F.col("office").alias("_off"), "party").distinct()
+        F.col("office").alias("_off"), "party").distinct())
     cond = ((rows["election_date"] == lookup["_ed"]) & (rows["candidate"] == lookup["_cand"])
             & (rows["office"] == lookup["_off"]))
     return rows.join(lookup, cond, "left").drop("_ed", "_cand", "_off")

@@ -45,9 +45,9 @@ def registered_rows(state_returns: DataFrame, counties: DataFrame,
     """State precinct rows under the strict profile, before the party match: known counties
     only, registered precincts only, the registry's name as precinct (k names give k rows)."""
     rows = state_precinct_rows(state_returns, counties).filter(F.col("county").isNotNull())
-    names = registry_names(registry).select(
+    names = checked_broadcast(registry_names(registry).select(
         F.col("county_code").alias("_rc"), F.col("precinct_code").alias("_rp"),
-        F.col("precinct_name").alias("_rn"))
+        F.col("precinct_name").alias("_rn")))
     cond = (rows["county_code"] == names["_rc"]) & (rows["_precinct_code"] == names["_rp"])
     return rows.join(names, cond, "inner").withColumn("precinct", F.col("_rn")).drop(
         "_rc", "_rp", "_rn")
@@ -116,8 +116,9 @@ def metro_results_with_codes(spark: SparkSession, base_dir: str,
     if guard:
         assert_unique_metro_names(t.precinct_registry)
     results = metro_precinct_results_frame(t.metro_precinct_returns)
-    codes = metro_precinct_codes_frame(t.metro_precinct_returns, t.precinct_registry).select(
-        F.col("precinct").alias("_p"), F.col("precinct_code").alias("_code"))
+    codes = checked_broadcast(metro_precinct_codes_frame(
+        t.metro_precinct_returns, t.precinct_registry).select(
+        F.col("precinct").alias("_p"), F.col("precinct_code").alias("_code")))
     joined = results.join(codes, results["precinct"] == codes["_p"], "left")
     return joined.withColumn("precinct_code", F.col("_code").cast("string")).select(
         *PRECINCT_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.offices import is_major_office, split_race_compact
 from canvass.functions.parties import party_or_null
 from canvass.operators.latest import latest_counts
-from canvass.operators.lookups import name_counties
+from canvass.operators.lookups import checked_broadcast, name_counties
 from canvass.operators.dictionary import attach_cleaned
 from canvass.plans.exports import with_election_date
 from canvass.sources.tables import Tables
@@ -47,9 +47,9 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
     rows = with_compact_race(rows, source.select("race"))
     rows = rows.select("election_date", "county", F.col("precinct_name").alias("precinct"),
                        "office", "district", "candidate", "votes", "precinct_code")
-    pairs = major_office_results_frame(t.county_returns).select(
+    pairs = checked_broadcast(major_office_results_frame(t.county_returns).select(
         F.col("election_date").alias("_ed"), F.col("candidate").alias("_cand"), "party"
-    ).distinct()
+    ).distinct())
     cond = (rows["election_date"] == pairs["_ed"]) & (rows["candidate"] == pairs["_cand"])
     return rows.join(pairs, cond, "left").select(
         "election_date", "county", "precinct", "office", "district", "party", "candidate",
