@@ -1,0 +1,47 @@
+"""Per-county layer rules on made-up features."""
+
+from canvass.plans.boundaries import county_profile_keys
+from canvass.sources.tables import GEOMETRY
+
+SQUARE = [[[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]]]
+
+
+def test_county_rules(spark):
+    layers = [
+        ("AD", 1, {"VTDST10": "0112", "NAME10": "Othello"}),
+        ("AS", 1, {"Name": "C3"}),
+        ("BE", 1, {"DistrictNa": "101"}),
+        ("FR", 1, {"LABEL": "Precinct 7"}),
+        ("GY", 1, {"PREC_NUM": "801", "PREC_NAME": "OS 1"}),
+        ("JE", 1, {"PRECINCTS": "5"}),
+        ("KP", 1, {"DISTRICT": "402", "DESCR": "POULSBO"}),
+        ("KP", 2, {"DISTRICT": "7", "DESCR": "SILVERDALE"}),
+        ("LE", 1, {"PRECINCT": "Napavine 3"}),
+        ("PI", 368, {"PRECINCT": "1", "NAME": "bad"}),
+        ("PI", 369, {"PRECINCT": "2", "NAME": "good"}),
+        ("ST", 1, {"St_Code": "ST44", "PRECINCT": "Arden"}),
+        ("ZZ", 1, {"PREC_CODE": "9", "PREC_NAME": "Other"}),
+    ]
+    df = spark.createDataFrame(
+        [(f"{cc}_layer", cc, row, "+proj=longlat", attrs, SQUARE) for cc, row, attrs in layers],
+        f"layer string, county_code string, src_row int, crs string, "
+        f"attributes map<string,string>, geometry {GEOMETRY.simpleString()}")
+    prior = spark.createDataFrame(
+        [("AS", "12", "Clarkston 3", SQUARE), ("JE", "5", "Port Hadlock", SQUARE),
+         ("LE", "99", "Napavine 3", SQUARE), ("FE", "1", "Curlew", SQUARE)],
+        f"county_code string, code string, name string, geometry {GEOMETRY.simpleString()}")
+    got = {(r.county_code, r.src_row): (r.code, r.name)
+           for r in county_profile_keys(df, prior).collect()}
+    assert got[("AD", 1)] == ("12", "Othello")
+    assert got[("AS", 1)] == ("12", "Clarkston 3")
+    assert got[("BE", 1)] == ("101", "101")
+    assert got[("FR", 1)] == ("7", "Precinct 7")
+    assert got[("GY", 1)] == ("801", "Ocean Shores Ward 1")
+    assert got[("JE", 1)] == ("5", "Port Hadlock")
+    assert got[("KP", 1)] == ("100402", "POULSBO 2")
+    assert got[("KP", 2)] == ("100007", "SILVERDALE")
+    assert got[("LE", 1)] == ("503", "Napavine 3")
+    assert ("PI", 368) not in got and got[("PI", 369)] == ("2", "good")
+    assert got[("ST", 1)] == ("44", "Arden")
+    assert got[("ZZ", 1)] == ("9", "Other")
+    assert got[("FE", None)] == ("1", "Curlew")
