@@ -104,3 +104,19 @@ def test_drop_by_position_and_attributes(spark):
     kept = drop_by_position(df, [2, 4])
     assert [r.src_row for r in kept.collect()] == [1, 3, 5]
     assert boundary_attributes(df).columns == ["layer", "county_code", "src_row", "attributes"]
+
+
+def test_sample_matches_brute_force_smallest_keys(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("A", i) for i in range(1, 3001)] + [("B", i) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "g string, id long")
+    got = sample_per_group(df, ["g"], ["id"], 0.02, seed=9)
+    keys = {(r.g, r.id): r.u for r in df.select(
+        "g", "id", F.xxhash64(F.lit(9), "g", "id").alias("u")).collect()}
+    want = set()
+    for g, m in (("A", 3000), ("B", 39)):
+        k = max(1, -(-m * 2 // 100))
+        ordered = sorted(((u % 2 ** 64, i) for (gg, i), u in keys.items() if gg == g))
+        want |= {(g, i) for _, i in ordered[:k]}
+    assert {(r.g, r.id) for r in got.collect()} == want
