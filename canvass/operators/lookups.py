@@ -51,3 +51,32 @@ def attach_party(rows: DataFrame, county_results: DataFrame) -> DataFrame:
     cond = ((rows["election_date"] == lookup["_ed"]) & (rows["candidate"] == lookup["_cand"])
             & (rows["office"] == lookup["_off"]))
     return rows.join(lookup, cond, "left").drop("_ed", "_cand", "_off")
+
+
+def patch_dimension(dim: DataFrame, rows: list[tuple], schema: str | None = None) -> DataFrame:
+    """Append literal fix rows (for example a precinct missing from a registry) to a small
+    dimension, matching columns by name."""
+    spark = dim.sparkSession
+    patch = spark.createDataFrame(rows, schema or dim.schema)
+    return dim.unionByName(patch, allowMissingColumns=True)
+
+
+def merge_registries(*registries: DataFrame) -> DataFrame:
+    """Union without repeated rows of several precinct lists (state and metro registries)."""
+    merged = registries[0]
+    for other in registries[1:]:
+        merged = merged.unionByName(other, allowMissingColumns=True)
+    return merged.distinct()
+
+
+def duplicate_keys(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Keys that carry more than one distinct ``value`` (the guard before a lookup by key)."""
+    return df.groupBy(*keys).agg(F.count_distinct(value).alias("n_values")).filter(
+        F.col("n_values") > 1)
+
+
+def assert_unique_keys(df: DataFrame, keys: list[str], value: str) -> None:
+    """Stop the job when a lookup key would match several values."""
+    dups = duplicate_keys(df, keys, value)
+    if not dups.isEmpty():
+        raise ValueError(f"keys {keys} with several {value}: {dups.limit(5).collect()}")

@@ -120,3 +120,22 @@ def test_sample_matches_brute_force_smallest_keys(spark):
         ordered = sorted(((u % 2 ** 64, i) for (gg, i), u in keys.items() if gg == g))
         want |= {(g, i) for _, i in ordered[:k]}
     assert {(r.g, r.id) for r in got.collect()} == want
+
+
+def test_dimension_helpers(spark):
+    import pytest
+
+    from canvass.operators.lookups import (
+        assert_unique_keys, merge_registries, patch_dimension)
+
+    reg = spark.createDataFrame([("Pine", "PN", 1, "PINE 1"), ("Pine", "PN", 1, "PINE 1")],
+                                "county string, county_code string, precinct_code long, "
+                                "precinct_name string")
+    patched = patch_dimension(reg, [("Pine", "PN", 2, "PINE 2")])
+    other = spark.createDataFrame([("Pine", "PN", 2, "PINE 2")], reg.schema)
+    assert merge_registries(patched, other).count() == 2
+    assert_unique_keys(merge_registries(patched, other), ["county_code", "precinct_name"],
+                       "precinct_code")
+    clash = patch_dimension(reg, [("Pine", "PN", 3, "PINE 1")])
+    with pytest.raises(ValueError):
+        assert_unique_keys(clash, ["county_code", "precinct_name"], "precinct_code")
