@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.plans.exports import (
-    EXPORT_CTES, COUNTY_COLUMNS, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results_frame)
+    EXPORT_CTES, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results_frame)
 from canvass.sources.sinks import with_output_file, write_per_election
 from canvass.sources.tables import Tables
 from canvass.session import state_dir

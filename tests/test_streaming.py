@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from canvass.operators.latest import latest_counts
 from canvass.sources.tables import SCHEMAS
