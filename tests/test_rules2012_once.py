@@ -1,0 +1,51 @@
+"""The 2012 office and candidate rules, applied once per distinct (contest, county, candidate),
+give the same rows as applying the rule chains to every row."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from canvass.plans.workbooks import (
+    with_2012_rules, with_canonical_candidate_2012, with_office_2012,
+    workbook_rows_with_registered)
+from canvass.sources.tables import Tables
+
+from tests.conftest import data_dir
+
+
+def per_row(rows, canonicalize=True):
+    out = with_office_2012(rows)
+    return with_canonical_candidate_2012(out) if canonicalize else out
+
+
+def as_set(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("canonicalize", [True, False])
+def test_once_per_triple_matches_per_row(spark, scale, canonicalize):
+    rows = workbook_rows_with_registered(Tables(spark, data_dir(scale)).workbook_rows)
+    got = with_2012_rules(rows, canonicalize).select(*rows.columns)
+    want = per_row(rows, canonicalize).select(*rows.columns)
+    assert got.count() == rows.count()
+    assert as_set(got) == as_set(want)
+
+
+def test_null_and_repeated_keys(spark):
+    # Made-up rows: repeated triples, null titles, counties and names.
+    data = [
+        ("f", 1, "Alder", "P1", "Governor", "Ann Smith", "1", "2", 5),
+        ("f", 2, "Alder", "P2", "Governor", "Ann Smith", "1", "2", 7),
+        ("f", 3, None, "P3", "Governor", "Ann Smith", "1", "2", 1),
+        ("f", 4, "Alder", "P4", None, "Bo Lee", "1", "2", 2),
+        ("f", 5, "Alder", "P5", "State Representative Pos. 1", None, "1", "2", 3),
+        ("f", 6, None, None, None, None, None, None, None),
+        ("f", 6, None, None, None, None, None, None, None),
+    ]
+    rows = spark.createDataFrame(data, "file_name string, src_row int, county string, "
+                                       "precinct string, office string, candidate string, "
+                                       "cd string, ld string, votes bigint")
+    got = with_2012_rules(rows).select(*rows.columns)
+    assert got.count() == len(data)
+    assert as_set(got) == as_set(per_row(rows).select(*rows.columns))
+    assert got.filter(F.col("src_row") == 6).count() == 2
