@@ -69,7 +69,8 @@ def replace_election_outputs(spark: SparkSession, base_dir: str, out_path: str,
                              dates: list[_dt.date]) -> None:
     """Recompute the statewide precinct results of ``dates`` only and replace their output
     partitions (``year``, ``election_date``); other elections' files are left untouched.
-    Re-running, or running after a stop midway, gives the same output."""
+    Rows are rebalanced on the partition columns, so a large election is written by several
+    tasks. Re-running, or running after a stop midway, gives the same output."""
     if not dates:
         return
     t = Tables(spark, base_dir)
@@ -78,7 +79,7 @@ def replace_election_outputs(spark: SparkSession, base_dir: str, out_path: str,
         _of_elections(t.metro_precinct_returns, dates),
         _of_elections(t.county_returns, dates), t.dump_counties)
     (results.withColumn("year", F.year("election_date"))
-     .repartition("year", "election_date")
+     .hint("rebalance", "year", "election_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "election_date").parquet(out_path))
 

@@ -26,9 +26,11 @@ def write_results_csv(df: DataFrame, path: str, partition_by: list[str] | None =
                       null_text: str = "", line_sep: str = "\n", mode: str = "overwrite",
                       presorted: bool = False) -> None:
     """Write ``df`` as CSV with a header; with ``partition_by`` every partition value gets its
-    own folder, and rows are first clustered by it so each folder gets one file per task.
-    ``presorted`` input is already clustered and ordered, and is written as it is."""
-    writer_df = df.repartition(*partition_by) if partition_by and not presorted else df
+    own folder. Rows are first rebalanced on the partition columns: a folder's rows go to one
+    task (one file) unless they are too many for one, in which case adaptive execution splits
+    them over several tasks. ``presorted`` input is already clustered and ordered, and is
+    written as it is."""
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and not presorted else df
     writer = writer_df.write.mode(mode).options(**CSV_OPTIONS).option("nullValue", null_text)
     writer = writer.option("lineSep", line_sep)
     if partition_by:

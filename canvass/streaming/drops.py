@@ -90,7 +90,7 @@ def running_contest_leaders(spark: SparkSession, base_dir: str, run_id: str | No
             return
         latest = table.read().filter(F.col("source_file").isin(files))
         leaders = contest_leaders_from_latest(latest).checkpoint()
-        (leaders.repartition("source_file").write.mode("overwrite")
+        (leaders.hint("rebalance", "source_file").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(board))
 
