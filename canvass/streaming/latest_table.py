@@ -85,10 +85,10 @@ class LatestCountTable:
             merged = self._bucketed(latest_counts(
                 current.select(*LATEST_COLUMNS).unionByName(reduced.select(*LATEST_COLUMNS))))
         stage = f"{staging_root or self.path + '_staging'}/{uuid.uuid4().hex}"
-        (merged.select(*LATEST_COLUMNS, "bucket").repartition(*PARTITION_COLUMNS)
+        (merged.select(*LATEST_COLUMNS, "bucket").hint("rebalance", *PARTITION_COLUMNS)
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage))
         staged = self.spark.read.schema(LATEST_SCHEMA).parquet(stage)
-        (staged.repartition(*PARTITION_COLUMNS).write.mode("overwrite")
+        (staged.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION_COLUMNS).parquet(self.path))
         remove_own_folder(self.spark, stage)
