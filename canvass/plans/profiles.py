@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.profiles import (
-    PROFILE_2014, PROFILE_2020, YearProfile, profile_candidate, profile_district,
-    profile_metro_party, profile_office, profile_party)
+    PROFILE_2014, PROFILE_2016, PROFILE_2018, PROFILE_2019, PROFILE_2020, YearProfile,
+    profile_candidate, profile_district, profile_metro_party, profile_office, profile_party)
 from canvass.functions.text import parse_count
 from canvass.operators.dictionary import attach_cleaned
 from canvass.plans.exports import COUNTY_COLUMNS, METRO_COUNTY, PRECINCT_COLUMNS, with_election_date
@@ -48,10 +48,51 @@ def metro_results_profile_frame(metro_returns: DataFrame, profile: YearProfile,
                      parse_count(F.col("sum_of_count")).alias("votes")).select(*PRECINCT_COLUMNS)
 
 
+def profile_differences_frame(county_returns: DataFrame, first: YearProfile,
+                              second: YearProfile) -> DataFrame:
+    """County export rows whose office, district or party comes out differently under two
+    profiles, with both values side by side.
+
+    Both profiles are applied to the same distinct-text dictionaries, so the export is scanned
+    once and joined to two small broadcast lookups; no row-level join of two cleaned copies."""
+    df = with_election_date(county_returns)
+    df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
+        "first_office": profile_office(raw, first), "second_office": profile_office(raw, second),
+        "first_district": profile_district(raw, first),
+        "second_district": profile_district(raw, second)})
+    df = attach_cleaned(df, "party", county_returns.select("party"), lambda raw: {
+        "first_party": profile_party(raw, first), "second_party": profile_party(raw, second)})
+    same = (F.col("first_office").eqNullSafe(F.col("second_office"))
+            & F.col("first_district").eqNullSafe(F.col("second_district"))
+            & F.col("first_party").eqNullSafe(F.col("second_party")))
+    return df.filter(~same).select(
+        "election_date", "county", "race", "party", "candidate", "votes",
+        "first_office", "second_office", "first_district", "second_district",
+        "first_party", "second_party")
+
+
+def profile_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows cleaned differently by the oldest (2014) and the latest (2020) profile."""
+    return profile_differences_frame(Tables(spark, base_dir).county_returns,
+                                     PROFILE_2014, PROFILE_2020)
+
+
 def county_results_2014_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2014)
 
 
+def county_results_2016_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2016)
+
+
+def county_results_2018_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2018)
+
+
+def county_results_2019_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2019)
+
+
 def county_results_2020_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2020)
 

@@ -83,3 +83,37 @@ def test_2016_2018_2019(spark):
     assert col(spark, ["US President & Vice President", "Legislative District 34 State Senator"],
                lambda c: profile_office(c, PROFILE_2016, metro=True)) == [
         "U.S. President/Vice President", "State Senator"]
+
+
+def test_profile_differences_matches_row_by_row(spark):
+    from canvass.plans.profiles import profile_differences_frame
+    rows = [
+        ("20201103_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
+         "Joe Biden and Kamala Harris", 5),
+        ("20201103_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
+         "Joe Biden and Kamala Harris", 5),
+        ("20201103_AllCounties.csv", "Benton", "Advisory Vote No. 32", None, "Maintained", 7),
+        ("20201103_AllCounties.csv", None, None, None, None, None),
+        ("20201103_AllCounties.csv", "Clark", "Legislative District 3 - State Senator", "DEMOCRATIC",
+         "WRITE-IN ", 1),
+        ("20201103_AllCounties.csv", "Clark", "  ", "", "", 0),
+    ]
+    df = spark.createDataFrame(
+        rows, "source_file string, county string, race string, party string, candidate string, "
+              "votes long")
+    got = sorted((tuple(r) for r in profile_differences_frame(df, PROFILE_2014, PROFILE_2020)
+                  .select("county", "race", "party", "votes", "first_office", "second_office",
+                          "first_district", "second_district", "first_party", "second_party")
+                  .collect()), key=repr)
+    brute = df.select(
+        "county", "race", "party", "votes",
+        profile_office(F.col("race"), PROFILE_2014).alias("a"),
+        profile_office(F.col("race"), PROFILE_2020).alias("b"),
+        profile_district(F.col("race"), PROFILE_2014).alias("c"),
+        profile_district(F.col("race"), PROFILE_2020).alias("d"),
+        profile_party(F.col("party"), PROFILE_2014).alias("e"),
+        profile_party(F.col("party"), PROFILE_2020).alias("f")).collect()
+    expected = sorted((tuple(r) for r in brute
+                       if (r["a"], r["c"], r["e"]) != (r["b"], r["d"], r["f"])), key=repr)
+    assert got == expected
+    assert [r[:2] for r in got] == [("Benton", "Advisory Vote No. 32")]
