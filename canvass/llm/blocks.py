@@ -109,3 +109,47 @@ def group_sizes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     return first, np.diff(np.append(first, len(ordered)))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of each ``width`` neighbouring values."""
+    covered = 1
+    while covered * 2 <= width:
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    rest = width - covered
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def find_runs_of_minimum(sums: np.ndarray, offsets: np.ndarray, length: int,
+                         inner: int) -> tuple[np.ndarray, ...]:
+    """Starts of ``length``-byte strings within one text, in runs that share the smallest hash of
+    the ``inner``-byte strings inside them.
+
+    Returns ``(text, first start, number of starts, hash, repeats)``; ``repeats`` marks runs in
+    which that inner string occurs so that two equal strings may start in the run itself."""
+    n, width = len(sums) - 1, length - inner + 1
+    empty = np.zeros(0, np.int64)
+    fits = np.flatnonzero(np.diff(offsets) >= length)
+    if not len(fits):
+        return empty, empty, empty, empty.astype(np.uint64), empty.astype(bool)
+    hashes = (sums[inner:] - sums[:n - inner + 1]) * _power_tables(n + 1)[1][:n - inner + 1]
+    smallest = sliding_minimum(hashes, width)
+    fresh = np.ones(len(smallest), bool)
+    np.not_equal(smallest[1:], smallest[:-1], out=fresh[1:])
+    fresh[offsets[fits]] = True
+    valid = np.zeros(len(smallest) + 1, np.int8)
+    valid[offsets[fits]] += 1
+    np.add.at(valid, offsets[fits + 1] - length + 1, -1)
+    first = np.flatnonzero(fresh & (np.cumsum(valid[:-1], dtype=np.int8) > 0))
+    text = np.searchsorted(offsets, first, "right") - 1
+    past = np.minimum(np.append(first[1:], n), offsets[text + 1] - length + 1)
+    count, anchor = past - first, smallest[first]
+    repeats = count > width
+    inside = np.flatnonzero((count > 1) & ~repeats)
+    if len(inside):
+        a, b = first[inside], past[inside] - 1
+        bounds = np.column_stack([a, b, a + width, b + width]).ravel()
+        outer = np.minimum.reduceat(np.append(hashes, hashes[-1:]), bounds)
+        repeats[inside] = (outer[::4] == anchor[inside]) | (outer[2::4] == anchor[inside])
+    return text, first, count, anchor, repeats
