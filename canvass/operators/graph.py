@@ -1,10 +1,11 @@
-"""Connected components of a bipartite graph, computed with DataFrames.
+"""Connected components of a graph, computed with DataFrames in a logarithmic number of rounds.
 
-Hash-min label propagation: every left node starts with its own id as label; each round a right
-node takes the smallest label of its left neighbours and each left node the smallest label of
-its right neighbours. Rounds stop when no label changes; the number of rounds follows the graph
-diameter, not its size. Lineage is cut with reliable checkpoints in the shared checkpoint folder,
-so a lost executor never forces a replay of earlier rounds.
+Edges are rewired until every node points at the smallest node of its component. A round has two
+steps: each node hands its larger neighbours to its smallest neighbour, then its smaller ones.
+Long chains shrink by a constant factor each round, so there is no cap on rounds. Both steps are
+an aggregate and a join, so a node with very many neighbours is never collected into one task.
+Each round is cut with a reliable checkpoint in the shared checkpoint folder: a lost executor
+never forces a replay of earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,26 +16,32 @@ from pyspark.sql import functions as F
 from canvass.session import checkpoint_root
 
 
-def bipartite_components(nodes: DataFrame, edges: DataFrame, group: list[str], left: str,
-                         right: str, max_rounds: int = 1000) -> DataFrame:
-    """``(group..., left, label)``: label is the smallest ``left`` id in the node's component.
-
-    ``nodes`` lists every left node (``group`` columns and ``left``), including those without
-    edges; ``edges`` links ``left`` to ``right`` within ``group``. ``left`` must be orderable.
-    """
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.select(*group, left, right).distinct().checkpoint()
-    labels = nodes.select(*group, left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = edges.join(labels, [*group, left]).groupBy(*group, right).agg(
-            F.min("label").alias("_rl"))
-        pulled = edges.join(right_labels, [*group, right]).groupBy(*group, left).agg(
-            F.min("_rl").alias("_pl"))
-        updated = labels.join(pulled, [*group, left], "left").select(
-            *group, left, F.least("label", F.coalesce("_pl", "label")).alias("label"),
-            (F.coalesce(F.col("_pl"), F.col("label")) < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint()
-        labels = updated.drop("_changed")
-        if updated.filter("_changed").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def _hand_over_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select(
+        "a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node with an edge to another node; ``component`` is the
+    smallest node reachable, itself included. ``left`` and ``right`` are of one orderable type.
+
+    The direction of edges doesn't matter. Repeated edges, loops and edges with a null end change
+    nothing; a node without any other edge is not in the result."""
+    checkpoint_root(edges.sparkSession)
+    current = edges.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        current = _hand_over_smaller(_hand_over_larger(current)).checkpoint()
+        before, state = state, current.agg(
+            F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.elections import whole_days_between
-from canvass.operators.graph import bipartite_components
+from canvass.operators.graph import connected_components
 from canvass.operators.latest import (
     PRECINCT_KEY, latest_counts, pack_latest, reporting_rows, unpack_latest)
 from canvass.operators.lookups import checked_broadcast
@@ -74,11 +74,17 @@ def precinct_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of registry codes and names per county: codes that share a name,
     or names that share a code, refer to one place."""
     reg = Tables(spark, base_dir).precinct_registry
-    nodes = reg.select("county_code", "precinct_code")
-    edges = reg.filter(F.col("precinct_name").isNotNull()).select(
-        "county_code", "precinct_code", "precinct_name")
-    labels = bipartite_components(nodes, edges, ["county_code"], "precinct_code",
-                                  "precinct_name")
+    place = F.struct("county_code", "precinct_code")
+    smallest = reg.filter(F.col("precinct_name").isNotNull()).groupBy(
+        "county_code", "precinct_name").agg(F.min("precinct_code").alias("first_code"))
+    links = reg.join(smallest, ["county_code", "precinct_name"]).select(
+        place.alias("left"), F.struct("county_code", F.col("first_code").alias("precinct_code"))
+        .alias("right"))
+    clusters = connected_components(links, "left", "right").select(
+        "node.*", F.col("component.precinct_code").alias("label"))
+    labels = reg.select("county_code", "precinct_code").distinct().join(
+        clusters, ["county_code", "precinct_code"], "left").withColumn(
+        "label", F.coalesce("label", "precinct_code"))
     sizes = labels.groupBy("county_code", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, ["county_code", "label"]).select(
         "county_code", "precinct_code", F.col("label").alias("cluster_code"), "cluster_size")

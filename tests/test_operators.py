@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from canvass.operators.graph import bipartite_components
+from canvass.operators.graph import connected_components
 from canvass.operators.sampling import sample_per_group
 from canvass.plans.legacy import LEGACY_COLUMNS, write_legacy_files
 from canvass.sources.sinks import write_results_csv
@@ -27,29 +27,33 @@ def test_sample_sizes_and_seed(spark):
 
 def test_components_match_union_find(spark):
     rng = random.Random(11)
-    edges = [("X", rng.randint(1, 60), f"n{rng.randint(1, 45)}") for _ in range(70)]
-    nodes = [("X", c) for c in range(1, 70)]
-    got = {r.code: r.label for r in bipartite_components(
-        spark.createDataFrame(nodes, "g string, code long"),
-        spark.createDataFrame(edges, "g string, code long, name string"),
-        ["g"], "code", "name").collect()}
+    edges = [(rng.randint(1, 90), rng.randint(1, 90)) for _ in range(60)]
     parent = {}
 
     def find(x):
         parent.setdefault(x, x)
         while parent[x] != x:
-            parent[x] = parent[parent[x]]
             x = parent[x]
         return x
 
-    for _, c, n in edges:
-        parent[find(("c", c))] = find(("n", n))
-    members = {}
-    for c in range(1, 70):
-        members.setdefault(find(("c", c)), []).append(c)
-    for group in members.values():
-        for c in group:
-            assert got[c] == min(group)
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        parent[high] = low
+    want = {x: find(x) for x in parent if find(x) != x}
+    got = connected_components(spark.createDataFrame(edges, "x long, y long"), "x", "y")
+    assert {r.node: r.component for r in got.collect()} == want
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(3000).selectExpr("(id * 7919) % 3001 AS x", "((id + 1) * 7919) % 3001 AS y")
+    got = connected_components(chain, "x", "y")
+    assert got.count() == 3000
+    assert got.select("component").distinct().collect() == [(0,)]
+
+
+def test_components_without_edges(spark):
+    none = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "x long, y long")
+    assert connected_components(none, "x", "y").isEmpty()
 
 
 def test_csv_round_trip(spark, scratch_dir):
