@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.blocks import (
     BYTE_CODES, find_runs_of_minimum, running_hash, span_hash, text_blocks)
-from canvass.llm.tables import corpus_table
+from canvass.llm.tables import corpus_table, stored
 
 BLOCK_STARTS = 1 << 18
 
@@ -230,7 +230,7 @@ def find_repeated_passages(docs: DataFrame, text: str = "text", length: int = 20
     keyed = docs.withColumn("_key", F.xxhash64(text, docs.columns[0]))
     runs = _runs(keyed, text, length)
     shared = runs.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1").select("anchor")
-    candidates = runs.join(shared, "anchor")
+    candidates = stored(runs.join(shared, "anchor"), "repeated-runs")
     distinct = candidates.groupBy("run").agg(
         F.first("anchor").alias("anchor"), F.first("starts").alias("starts"),
         F.count("*").alias("copies"), F.min(F.struct("_key", "start")).alias("place"))
