@@ -31,7 +31,8 @@ from canvass.llm.tables import corpus_table
 SPACE_MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _BEGIN, _UNKNOWN = -1, -2
-_KNOWN_WORDS = 200_000
+_KNOWN_PAIRS = 400_000
+_TEXT_BYTES = 1 << 19
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,8 +65,8 @@ class Vocabulary:
         return cls(pieces, [model.get_score(i) for i in range(len(pieces))],
                    model.piece_to_id("<0x00>"))
 
-    def __getstate__(self):
-        return {k: self.__dict__[k] for k in ("pieces", "scores", "bytes_from")}
+    def __reduce__(self):
+        return _received, (self.pieces, self.scores, self.bytes_from)
 
     @cached_property
     def ids(self) -> dict[bytes, int]:
@@ -84,8 +85,9 @@ class Vocabulary:
         return {}
 
     @cached_property
-    def _words(self) -> dict[bytes, list[int]]:
-        return {}
+    def _recent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs met lately and whether they may follow each other, by a hash of the pair."""
+        return np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)
 
     @cached_property
     def _bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,15 +109,28 @@ class Vocabulary:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _may_follow(self, before: int, piece: int) -> bool:
-        if before < 0:
-            return True
+    def _may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each piece may stand behind the one before it; anything may behind none."""
         pair = before << 32 | piece
-        known = self._follows.get(pair)
-        if known is None:
-            a, b = self.pieces[before], self.pieces[piece]
-            known = self._follows[pair] = self._merge((a + b).decode()) == [a, b]
-        return known
+        keys, answers = self._recent
+        slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        missing = np.flatnonzero((keys[slot] != pair) & (before >= 0))
+        result = answers[slot] | (before < 0)
+        if len(missing):
+            if len(self._follows) > _KNOWN_PAIRS:
+                self._follows.clear()
+            known = self._follows
+            for i, (key, a, b) in enumerate(zip(
+                    pair[missing].tolist(), before[missing].tolist(), piece[missing].tolist(),
+                    strict=True)):
+                if key not in known:
+                    a, b = self.pieces[a], self.pieces[b]
+                    known[key] = self._merge((a + b).decode()) == [a, b]
+                result[missing[i]] = known[key]
+            keys[slot[missing]], answers[slot[missing]] = pair[missing], result[missing]
+            # where two pairs share a slot, the answer must be that of the pair which stayed
+            answers[slot[missing]] = [known[k] for k in keys[slot[missing]].tolist()]
+        return result
 
     def find_pieces(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(positions, pieces)`` of all occurrences in ``data``, sorted by position."""
@@ -124,68 +139,68 @@ class Vocabulary:
         padded = np.concatenate([data, np.zeros(width, np.uint8)])
         suffixes = np.ascontiguousarray(sliding_window_view(padded, width)[:len(data)]).view(
             low.dtype)[:, 0]
-        ranked = np.argsort(suffixes, kind="stable")
+        head = np.ascontiguousarray(sliding_window_view(padded, 8)[:len(data)]).view(">u8")[:, 0]
+        head = head.astype(np.uint64)
+        ranked = np.argsort(head)
+        _, sizes = group_sizes(head[ranked])
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        ranked[tied] = ranked[tied][np.lexsort((suffixes[ranked[tied]], group[tied]))]
         suffixes = suffixes[ranked]
         first = np.searchsorted(suffixes, low, "left")
         count = np.searchsorted(suffixes, high, "left") - first
-        at, piece = ranked[_spread(first, count)], np.repeat(order, count)
-        by_place = np.argsort(at, kind="stable")
-        return at[by_place], piece[by_place]
-
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Pieces of each word: white space followed by other characters."""
-        if len(self._words) > _KNOWN_WORDS:
-            self._words.clear()
-        if len(self._follows) > 4 * _KNOWN_WORDS:
-            self._follows.clear()
-        known = self._words
-        fresh = [w for w in words if w not in known]
-        found = {}
-        for at in range(0, len(fresh), 1 << 15):
-            part = fresh[at:at + (1 << 15)]
-            found.update(zip(part, self._relax(part), strict=True))
-        known.update(found)
-        return [known[w] for w in words]
-
-    def _relax(self, words: list[bytes]) -> list[list[int]]:
-        joined = b"\0".join(words) + b"\0"
-        at, piece = self.find_pieces(np.frombuffer(joined, np.uint8))
-        first = np.searchsorted(at, np.arange(len(joined) + 2)).tolist()
-        piece, lengths, result, start = piece.tolist(), self._bytes[2].tolist(), [], 0
-        pairs, may_follow = self._follows, self._may_follow
-        for word in words:
-            end = start + len(word)
-            taken, dead, s, before = [], set(), start, _BEGIN  # taken: edges of the path to s
-            k = first[s + 1] - 1
-            while s < end:
-                low = first[s]
-                while k >= low:  # the longest piece is the last one
-                    t = piece[k]
-                    e = s + lengths[t]
-                    if e not in dead:
-                        fits = before < 0 or pairs.get(before << 32 | t)
-                        if fits or (fits is None and may_follow(before, t)):
-                            break
-                    k -= 1
-                else:
-                    t, e = _UNKNOWN, s + 1
-                    while e < end and joined[e] & 0xC0 == 0x80:
-                        e += 1
-                    if joined[s:e] in self.ids or e in dead:  # no way on: take the last edge back
-                        dead.add(s)
-                        k, s, before = taken.pop()
-                        k -= 1
-                        continue
-                taken.append((k, s, before))
-                s, before = e, t
-                k = first[s + 1] - 1
-            pieces = []
-            for (k, s, _), (_, e, _) in zip(taken, [*taken[1:], (0, end, 0)]):
-                pieces += [piece[k]] if k >= first[s] else [
-                    self.bytes_from + byte for byte in joined[s:e]]
-            result.append(pieces)
-            start = end + 1
-        return result
+        # a position's pieces are prefixes of each other, so their order in the vocabulary is by length
+        edges = np.sort(ranked[_spread(first, count)] << 24 | np.repeat(np.arange(len(order)), count))
+        return edges >> 24, order[edges & 0xFFFFFF]
+
+    def encode_words(self, data: np.ndarray, starts: np.ndarray,
+                     ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, counts)``: the pieces of all words, one word after the other. A word is white space
+        followed by other characters, and ``data`` has a zero byte between words.
+
+        All words are walked at the same time. A word stands at a position, tries the pieces that start
+        there, the longest first, and goes back when none leads on."""
+        at, piece = self.find_pieces(data)
+        first = np.searchsorted(at, np.arange(len(data) + 2))
+        lengths = self._bytes[2]
+        width = np.searchsorted([0xC0, 0xE0, 0xF0], data, "right") + 1  # bytes of each character
+        single = np.zeros(len(data), bool)
+        single[at[lengths[piece] == width[at]]] = True
+        came, chosen, dead = (np.zeros(len(data) + 1, kind) for kind in (np.int64, np.int64, bool))
+        before_at = np.full(len(data) + 1, _BEGIN)
+        s, end, k = starts.copy(), ends, first[starts + 1] - 1
+        while len(s):
+            some = k >= first[s]
+            t = np.where(some, piece[np.maximum(k, 0)] if len(piece) else _UNKNOWN, _UNKNOWN)
+            e = s + np.where(some, lengths[t], width[s])
+            good = ~dead[np.minimum(e, len(data))] & (some | ~single[s])
+            check = np.flatnonzero(good & some)
+            good[check] = self._may_follow(before_at[s[check]], t[check])
+            back = np.flatnonzero(~good & ~some)
+            on = np.flatnonzero(good)
+            k = k - 1
+            came[e[on]], before_at[e[on]] = s[on], t[on]
+            chosen[s[on]] = np.where(some[on], k[on] + 1, _UNKNOWN)
+            s[on] = e[on]
+            k[on] = first[s[on] + 1] - 1
+            dead[s[back]] = True
+            s[back] = came[s[back]]
+            k[back] = np.where(chosen[s[back]] == _UNKNOWN, first[s[back]], chosen[s[back]]) - 1
+            left = s < end
+            s, end, k = s[left], end[left], k[left]
+        path, s, start = np.zeros(len(data) + 1, bool), ends, starts
+        while len(s):
+            s = came[s]
+            path[s] = True
+            left = s > start
+            s, start = s[left], start[left]
+        path = np.flatnonzero(path)
+        unknown = chosen[path] == _UNKNOWN
+        sizes = np.where(unknown, width[path], 1)
+        ids = self.bytes_from + data[_spread(path, sizes)].astype(np.int32)
+        place = np.concatenate([[0], np.cumsum(sizes)])
+        ids[place[:-1][~unknown]] = piece[chosen[path[~unknown]]]
+        return ids, np.diff(place[np.searchsorted(path, np.append(starts, len(data)))])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: the pieces of text ``i`` are ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -208,10 +223,11 @@ class Vocabulary:
         word = np.empty(len(starts), np.int64)
         word[order] = np.repeat(np.arange(len(first)), sizes)
         chosen = order[first]
-        pieces = self.encode_words([text[a:b] for a, b in zip(
-            starts[chosen].tolist(), ends[chosen].tolist(), strict=True)])
-        counts = np.array([len(p) for p in pieces])
-        flat = np.array([t for p in pieces for t in p], np.int32)
+        sizes = ends[chosen] - starts[chosen]
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        joined = np.zeros(int((sizes + 1).sum()), np.uint8)
+        joined[_spread(begins, sizes)] = np.frombuffer(text, np.uint8)[_spread(starts[chosen], sizes)]
+        flat, counts = self.encode_words(joined, begins, begins + sizes)
         ids = flat[_spread((np.cumsum(counts) - counts)[word], counts[word])]
         total = np.concatenate([[0], np.cumsum(counts[word])])
         return ids, total[np.searchsorted(starts, begin)]
@@ -226,23 +242,45 @@ class Vocabulary:
         return out[keep].tobytes(), ends - np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
 
 
+_last_received: list[Vocabulary] = []
+
+
+def _received(pieces: list[bytes], scores: list[float], bytes_from: int) -> Vocabulary:
+    """The vocabulary sent with a task; the same one as before keeps what it has worked out."""
+    if not _last_received or (_last_received[0].pieces, _last_received[0].scores) != (pieces, scores):
+        _last_received[:] = [Vocabulary(pieces, scores, bytes_from)]
+    return _last_received[0]
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
-                 out: str = "pieces") -> DataFrame:
-    """``docs`` plus the piece ids of ``text`` in ``out`` (replaced if it exists). A null or empty text
-    has no pieces. The model's own mark for a space counts as a space."""
-    names = [c for c in docs.columns if c != out]
+                 out: str = "pieces", restored: str = "restored") -> DataFrame:
+    """``docs`` plus the piece ids of ``text`` in ``out`` and, in ``restored``, whether decoding them gives
+    the text back; existing columns of these names are replaced. A null or empty text has no pieces.
+
+    The model writes a space as a mark of its own. Where a text has that very mark, it is encoded as a
+    space and so can't be restored."""
+    names = [c for c in docs.columns if c not in (out, restored)]
     source = docs.select(*names, F.col(text).alias("_encoded_text"))
-    schema = docs.select(*names).schema.add(out, ArrayType(IntegerType()))
+    schema = docs.select(*names).schema.add(out, ArrayType(IntegerType())).add(
+        restored, "boolean")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.replace_substring(batch.column(batch.num_columns - 1), SPACE_MARK, " ")
-            batch = batch.set_column(batch.num_columns - 1, "_encoded_text", texts)
-            for part, data, offsets in text_blocks(batch, "_encoded_text"):
+            plain = pc.replace_substring(batch.column(batch.num_columns - 1), SPACE_MARK, " ")
+            marked = pc.match_substring(batch.column(batch.num_columns - 1), SPACE_MARK)
+            batch = batch.set_column(batch.num_columns - 1, "_encoded_text", plain).append_column(
+                "_marked", pc.fill_null(marked, False))
+            for part, data, offsets in text_blocks(batch, "_encoded_text", _TEXT_BYTES):
                 ids, bounds = vocabulary.encode(data, offsets)
+                back, ends = vocabulary.decode(ids, bounds)
+                raw = data.tobytes()
+                same = [back[a:b] == raw[c:d] for a, b, c, d in zip(
+                    ends[:-1].tolist(), ends[1:].tolist(), offsets[:-1].tolist(),
+                    offsets[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.ListArray.from_arrays(bounds.astype(np.int32), ids)],
-                    names=[*names, out])
+                    [*part.columns[:-2], pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
+                     pc.and_not(pa.array(same, pa.bool_()), part.column(part.num_columns - 1))],
+                    names=[*names, out, restored])
 
     return source.mapInArrow(encode, schema)
 
@@ -273,6 +311,5 @@ def encoded_documents(spark: SparkSession, base_dir: str, model_file: str | None
     """Piece ids of every document, and whether decoding them gives the text back."""
     vocabulary = Vocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (
-        F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_texts(docs, vocabulary).select(
+        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")

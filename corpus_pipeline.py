@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from canvass.llm.decontamination import measure_contamination
 from canvass.llm.minhash_dedup import near_duplicates
-from canvass.llm.sentencepiece_codec import MODEL_FILE, Vocabulary, decode_pieces, encode_texts
+from canvass.llm.sentencepiece_codec import MODEL_FILE, Vocabulary, encode_texts
 from canvass.llm.suffix_dedup import remove_repeated_passages
 from canvass.llm.tables import corpus_table, stored
 from canvass.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -49,9 +49,7 @@ def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
-    return decode_pieces(encoded, vocabulary).select(
-        "doc_id", "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
 
 
 STAGES = [
