@@ -1,191 +1,78 @@
-"""The 2012 rule profile: contest titles, seats, districts and candidate names of the county
-workbooks of that year."""
+"""Offices, districts and candidate names of the 2012 county workbooks."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from canvass.functions.contests import contest_kind, contest_office
 from canvass.functions.text import strip_ws
 
-
-@dataclass(frozen=True)
-class TitleRule:
-    """One branch: ``pattern`` tested on the title (``ignore_case`` as given), optionally also
-    requiring ``county``. The label is ``label`` followed, when ``number_pattern`` is set, by
-    the title rewritten with ``number_pattern`` -> ``$1``."""
-    pattern: str
-    label: str
-    ignore_case: bool = True
-    county: str | None = None
-    number_pattern: str | None = None
-    also_pattern: str | None = None
-
-
-# 2012 office branches, in order; the first matching branch wins.
-OFFICE_RULES_2012 = [
-    TitleRule(r"president|Pres & VP", "U.S. President/Vice President"),
-    TitleRule(r"U.+Senator", "U.S. Senator"),
-    TitleRule(r"U.+Rep|Congress", "U.S. Representative"),
-    TitleRule(r"L.*t.+governor|lieut\. gov", "Lieutenant Governor"),
-    TitleRule(r"governor", "Governor"),
-    TitleRule(r"ins.+comm(issioner)?", "Insurance Commissioner"),
-    TitleRule(r"comm.+lands", "Commissioner of Public Lands"),
-    TitleRule(r"treasurer", "State Treasurer", county="Snohomish"),
-    TitleRule(r"st.+treasurer", "State Treasurer"),
-    TitleRule(r"sec.+state", "Secretary of State"),
-    TitleRule(r"superintendent|Public Instr", "Superintendent of Public Instruction"),
-    TitleRule(r"attorn.+general|atty.+gen", "Attorney General"),
-    TitleRule(r"auditor", "State Auditor"),
-    TitleRule(r"Initiative", "Initiative ", county="San Juan",
-              number_pattern=r"Initiative[^0-9]+([0-9]+)$"),
-    TitleRule(r"Initiative", "Initiative ", number_pattern=r".*Initiative[^0-9]+([0-9]+)[^0-9]*"),
-    TitleRule(r"1185", "Initiative 1185"),
-    TitleRule(r"1240", "Initiative 1240"),
-    TitleRule(r"502", "Initiative 502"),
-    TitleRule(r"ref.+meas|74", "Referendum Measure 74"),
-    TitleRule(r"(supr|justice).+pos.+[0-9]", "Supreme Court Justice Position ",
-              number_pattern=r".+pos.+([0-9]).*"),
-    TitleRule(r"supr|justice", "Supreme Court Justice"),
-    TitleRule(r"st.+senator|senator.+legis", "State Senator"),
-    TitleRule(r"Rep.+Pos(itio)? LEG", "State Representative", ignore_case=False),
-    TitleRule(r"DIST.+REP.+pos.+[12]", "State Representative Position ",
-              number_pattern=r".+pos.+([12]).*"),
-    TitleRule(r"rep.+pos.+[12]", "State Representative Position ",
-              number_pattern=r".+pos.+([12]).*"),
-    TitleRule(r"sup.+judge", "Superior Court Judge"),
-    TitleRule(r"822?3", "Advisory Vote: SJR 8223"),
-    TitleRule(r"8221", "Advisory Vote: SJR 8221 (Constitutional Amendment)",
-              also_pattern=r"Amendment to the State Constitution"),
-    TitleRule(r"2590", "Advisory Vote: SHB 2590"),
-    TitleRule(r"6635", "Advisory Vote: ESB 6635"),
-    TitleRule(r"advisory.+1", "Advisory Vote 1: B&O Tax Deduction"),
-    TitleRule(r"advisory.+2", "Advisory Vote 2: Petroleum Tax"),
-    TitleRule(r"PUD|Public Util.+Dist.+[123A]$", "PUD Commissioner ",
-              number_pattern=r".+([123A])$"),
-]
-
-# House seats assigned by candidate surname when the title names no position; first match wins.
-HOUSE_SEAT_BY_SURNAME = [
-    ("Fagan", 1), ("Schmick", 2),
-    ("Alexander", 1), ("Hartman", 1), ("DeBolt", 1), ("Reykdal", 1), ("Griffey", 1),
-    ("Haigh", 1), ("Wilcox", 2), ("Orcutt", 2), ("Morgan", 2), ("Hunt", 2), ("MacEwen", 2),
-    (r"Ring\-Erickson", 2),
-]
-
-# Supreme Court positions by candidate surname; a later match overrides an earlier one.
-COURT_POSITION_BY_SURNAME = [("Gonzalez", 8), ("McCloud", 9), ("Owens", 2), ("Sanders", 2)]
-
-# Candidate spellings fixed by name: (pattern, ignore case, canonical name).
-CANDIDATE_FIXES_2012 = [
-    (r"Mckenna", False, "Rob McKenna"),
-    (r"randy.+dorn", True, "Randy I. Dorn"),
-    (r"^Jim Mclntire$", False, "Jim McIntire"),
-]
-
-# Presidential tickets by a surname on the ticket; applied in order to President/ titles.
-PRESIDENTIAL_TICKETS_2012 = [
-    (r"Linds[ae]y", "Peta Lindsay / Yari Osorio"),
-    (r"Johnson", "Gary Johnson / James P. Gray"),
-    (r"Harris", "James Harris / Alyson Kennedy"),
-    (r"Anderson", "Ross C. (Rocky) Anderson / Luis J. Rodriguez"),
-    (r"Stein", "Jill Stein / Cheri Honkala"),
-    (r"Goode", "Virgil Goode / James N. Clymer"),
-    (r"Obama", "Barack Obama / Joe Biden"),
-    (r"Romney", "Mitt Romney / Paul Ryan"),
-]
-
-
-def _flag(pattern: str, ignore_case: bool) -> str:
-    return ("(?i)" if ignore_case else "") + pattern
-
-
-def _matches(c: Column, pattern: str) -> Column:
-    return F.coalesce(c.rlike(pattern), F.lit(False))
-
-
-def classify_office_2012(title: Column, county: Column,
-                         rules: list[TitleRule] = OFFICE_RULES_2012) -> Column:
-    """Office name of a 2012 contest title: the first matching branch; unmatched titles are
-    kept."""
-    office = None
-    for r in rules:
-        cond = _matches(title, _flag(r.pattern, r.ignore_case))
-        if r.also_pattern:
-            cond = cond | _matches(title, r.also_pattern)
-        if r.county:
-            cond = cond & F.coalesce(county == F.lit(r.county), F.lit(False))
-        label = F.lit(r.label)
-        if r.number_pattern:
-            label = F.concat(label, F.regexp_replace(
-                title, _flag(r.number_pattern, r.ignore_case), "$1"))
-        office = F.when(cond, label) if office is None else office.when(cond, label)
-    return office.otherwise(title)
-
-
-def refine_house_seat_2012(office: Column, candidate: Column) -> Column:
-    """House seats by surname for titles without a position; the first match wins."""
-    is_house = F.coalesce(office == F.lit("State Representative"), F.lit(False))
-    seat = None
-    for surname, n in HOUSE_SEAT_BY_SURNAME:
-        cond = _matches(candidate, surname)
-        label = F.lit(f"State Representative Position {n}")
-        seat = F.when(cond, label) if seat is None else seat.when(cond, label)
-    return F.when(is_house, seat.otherwise(office)).otherwise(office)
-
-
-def refine_court_position_2012(office: Column, candidate: Column) -> Column:
-    """Supreme Court positions by surname; a later rule overrides an earlier one, so the rules
-    are tested last to first."""
-    is_court = _matches(office, "Supreme Court Justice")
-    pos = None
-    for surname, n in reversed(COURT_POSITION_BY_SURNAME):
-        cond = _matches(candidate, surname)
-        label = F.lit(f"Supreme Court Justice Position {n}")
-        pos = F.when(cond, label) if pos is None else pos.when(cond, label)
-    return F.when(is_court, pos.otherwise(office)).otherwise(office)
+OFFICES_2012 = {
+    "president": "U.S. President/Vice President", "us_senate": "U.S. Senator",
+    "us_house": "U.S. Representative", "governor": "Governor",
+    "lieutenant_governor": "Lieutenant Governor", "secretary": "Secretary of State",
+    "treasurer": "State Treasurer", "auditor": "State Auditor", "attorney": "Attorney General",
+    "lands": "Commissioner of Public Lands", "insurance": "Insurance Commissioner",
+    "schools": "Superintendent of Public Instruction", "state_senate": "State Senator",
+    "state_house": "State Representative Position {n}",
+    "supreme_court": "Supreme Court Justice Position {n}", "initiative": "Initiative {n}",
+    "referendum": "Referendum Measure {n}", "advisory_vote": "Advisory Vote {n}",
+}
+
+# Seats of candidates whose contest title names no position, by surname.
+HOUSE_SEATS = {"Alexander": 1, "DeBolt": 1, "Fagan": 1, "Griffey": 1, "Haigh": 1, "Hartman": 1,
+               "Hunt": 2, "MacEwen": 2, "Morgan": 2, "Orcutt": 2, "Reykdal": 1, "Ring-Erickson": 2,
+               "Schmick": 2, "Wilcox": 2}
+COURT_SEATS = {"Gonzalez": 8, "McCloud": 9, "Owens": 2, "Sanders": 2}
+
+# Presidential tickets by the surname of the first candidate.
+TICKETS = {
+    "Anderson": "Ross C. (Rocky) Anderson / Luis J. Rodriguez", "Goode": "Virgil Goode / James N. Clymer",
+    "Harris": "James Harris / Alyson Kennedy", "Johnson": "Gary Johnson / James P. Gray",
+    "Lindsay": "Peta Lindsay / Yari Osorio", "Obama": "Barack Obama / Joe Biden",
+    "Romney": "Mitt Romney / Paul Ryan", "Stein": "Jill Stein / Cheri Honkala",
+}
+
+# Spellings of names in lower case, and the right ones.
+SPELLINGS = {"rob mckenna": "Rob McKenna", "randy dorn": "Randy I. Dorn", "jim mclntire": "Jim McIntire"}
+
+
+def _by_surname(name: Column, values: dict[str, object]) -> Column:
+    """Value of the first word of ``name`` that is one of the surnames, as text."""
+    table = F.create_map(*[F.lit(str(x)) for pair in values.items() for x in pair])
+    words = F.split(name, r"[\s,/]+")
+    return F.try_element_at(table, F.get(F.array_intersect(words, F.map_keys(table)), F.lit(0)))
+
+
+def classify_office_2012(title: Column, candidate: Column) -> Column:
+    """Office of a contest title; a seat that the title lacks comes from the candidate's surname."""
+    office, kind = contest_office(title, OFFICES_2012), contest_kind(title)
+    unseated = office == strip_ws(title)
+    house = F.concat_ws(" Position ", F.lit("State Representative"), _by_surname(candidate, HOUSE_SEATS))
+    court = F.concat_ws(" Position ", F.lit("Supreme Court Justice"), _by_surname(candidate, COURT_SEATS))
+    return (F.when(unseated & (kind == "state_house"), house)
+            .when(unseated & (kind == "supreme_court"), court).otherwise(office))
 
 
 def select_district_2012(office: Column, cd: Column, ld: Column) -> Column:
     """Congressional district for U.S. Representative contests, legislative district for state
     legislators, else null (matching ignores case)."""
-    return (F.when(_matches(office, "(?i)Congress|U\\.S\\. Representative"), cd)
-            .when(_matches(office, "(?i)Legislative|State Senator|State Representative"), ld))
-
-
-def strip_candidate_notes_2012(name: Column) -> Column:
-    """Remove a leading dash and a trailing ``(Prefers ...)`` / ``(States ...)`` note."""
-    c = F.regexp_replace(name, r"^\- (.+)", "$1")
-    return strip_ws(F.regexp_replace(c, r"(.+)\((Prefers|States) .+", "$1"))
-
-
-def fix_candidate_spelling_2012(name: Column) -> Column:
-    """Known misspellings. No fixed name matches a later rule, so one CASE chain gives the same
-    result as applying the rules one after another."""
-    out = None
-    for pattern, ignore_case, fixed in CANDIDATE_FIXES_2012:
-        cond = _matches(name, _flag(pattern, ignore_case))
-        out = F.when(cond, F.lit(fixed)) if out is None else out.when(cond, F.lit(fixed))
-    return out.otherwise(name)
-
-
-def presidential_ticket_2012(name: Column, office: Column) -> Column:
-    """Full ticket names on ``President/`` titles (no ticket matches a later rule)."""
-    out = None
-    for pattern, ticket in PRESIDENTIAL_TICKETS_2012:
-        cond = _matches(name, pattern)
-        out = F.when(cond, F.lit(ticket)) if out is None else out.when(cond, F.lit(ticket))
-    return F.when(_matches(office, "President/"), out.otherwise(name)).otherwise(name)
-
-
-def clean_filed_party(party: Column) -> Column:
-    """Filing-list party text to a bare name without brackets."""
-    p = F.regexp_replace(party, r".+Prefers (.+) Party.+", "$1")
-    p = F.regexp_replace(p, r"(.+) Party Nominees", "$1")
-    p = F.regexp_replace(p, r"\(|\)", "")
-    return strip_ws(p)
+    text = F.coalesce(F.lower(office), F.lit(""))
+    congress = text.contains("congress") | text.contains("u.s. representative")
+    state = (text.contains("legislative") | text.contains("state senator")
+             | text.contains("state representative"))
+    return F.when(congress, cd).when(state, ld)
+
+
+def canonical_candidate_2012(name: Column, office: Column) -> Column:
+    """Name without leading dashes and bracketed party notes, spelled right; for President the whole
+    ticket."""
+    plain = F.regexp_replace(name, r"^[\s-]+|\s*\((Prefers|States)\b.*$", "")
+    table = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
+    plain = F.coalesce(F.try_element_at(table, F.lower(strip_ws(plain))), strip_ws(plain))
+    ticket = F.when(office == OFFICES_2012["president"], _by_surname(plain, TICKETS))
+    return F.coalesce(ticket, plain)
 
 
 def is_partisan_flag(text: Column) -> Column:

@@ -1,16 +1,6 @@
-"""Yearly rule profiles of the export conversion, kept as data.
+"""How each year's published results name offices and parties.
 
-A profile lists, in order, the rewrites that turn a race title into an office (each applied to
-the previous result), the first-match rules that find the district, the party rewrites, the
-candidate rewrites, and the metro feed's own wording and party codes. The same engine applies
-any profile, so a year's conversion is a choice of data, not of code.
-
-Relative to the yearly scripts these profiles were taken from, four patterns are corrected, as
-a test records: upper-case party words match only as whole words (``DEMOCRATIC`` becomes
-``Democratic``, not ``DemocraticOCRATIC``), ``Independent R`` no longer rewrites ``Independent
-Republican``, advisory-vote and referendum numbers keep all their digits, and a district title
-with nothing after the number still gives its number. An unbalanced ``)`` in one 2020 pattern is
-escaped.
+All years read titles and party texts the same way; a profile only holds the names of its year.
 """
 
 from __future__ import annotations
@@ -20,294 +10,67 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from canvass.functions.rules import rewrite_chain
-from canvass.functions.text import strip_ws
+from canvass.functions.parties import clean_party
 
+_COMMON = {"us_house": "U.S. Representative", "us_senate": "U.S. Senator",
+           "state_senate": "State Senator"}
+_BRACKETED = _COMMON | {"state_house": "State Representative (Pos. {n})"}
+_PRESIDENTIAL = _BRACKETED | {"president": "U.S. President/Vice President",
+                              "lieutenant_governor": "Lieutenant Governor", "governor": "Governor"}
 
-@dataclass(frozen=True)
-class DistrictRule:
-    """When ``test`` matches the race, the district is the race rewritten by
-    ``pattern -> replacement`` (the race itself when the rewrite does not match)."""
-    test: str
-    pattern: str
-    replacement: str
+# Names that stand for the same party in the exports.
+_SAME_PARTY = {
+    "Democrat": "Democratic", "DEM": "Democratic", "Independent Dem": "Independent Democrat",
+    "Independent Rep": "Independent Republican", "G.O.P.": "GOP", "GOP/Independent": "Independent GOP",
+    "Nonpartisan": "Non Partisan",
+}
+
+# Party codes of the metro feed that every year uses, and those of 2014 and 2016.
+_CODES = {"Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian"}
+_MORE_CODES = _CODES | {
+    "GP": "Green", "CPN": "Constitution", "DPN": "Democratic", "GPN": "Green", "LPN": "Libertarian",
+    "RPN": "Republican", "SPN": "Socialism & Liberation", "SWN": "Socialist Workers",
+    "DFW": "Democratic / Working Family", "NOP": "States No Party Preference", "PAR": "Non-Partisan",
+    "ID": "Independent Democrat",
+}
 
 
 @dataclass(frozen=True)
 class YearProfile:
-    name: str
-    office_rewrites: list[tuple[str, str]]
-    district_rules: list[DistrictRule]
-    party_rewrites: list[tuple[str, str]]
-    candidate_rewrites: list[tuple[str, str]] = field(default_factory=list)
-    metro_office_rewrites: list[tuple[str, str]] | None = None
-    metro_district_rules: list[DistrictRule] | None = None
-    metro_party_codes: dict[str, str] = field(default_factory=dict)
-    metro_party_rewrites: bool = False
-
-
-# 2014: county and state precinct exports, and the metro feed's own race wording.
-PROFILE_2014 = YearProfile(
-    name="2014",
-    office_rewrites=[
-        (r"Legislative District [0-9]+ \- State (.+)(?: Pos.*)?", "State $1"),
-        (r"(Pos. [12])", "($1)"),
-        (r"State Representative 2", "State Representative (Pos. 2)"),
-        (r".*Congressional District ([0-9]+).*", "U.S. Representative"),
-    ],
-    district_rules=[
-        DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+) .+", "$1"),
-        DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
-    ],
-    party_rewrites=[
-        (r"\(Prefers (.+) Party\)", "$1"),
-        (r"\(?States No.+Prefer.+", "States No Party Preference"),
-        (r"(.+) Party Nomine.+", "$1"),
-        (r"&amp;", "&"),
-        (r"Indep.+ Dem.*", "Independent Democrat"),
-        (r"\bIndependent R\b|Ind\. Repub.+|\bIndependent Rep(?: Party)?\b", "Independent Republican"),
-        (r"G\.O\.P\.?", "GOP"),
-        (r"GOP/Independent", "Independent GOP"),
-        (r"\bDEM(?:OCRATIC)?\b", "Democratic"),
-        (r"^Democrat$", "Democratic"),
-        (r"\bREPUBLICAN\b", "Republican"),
-        (r"\bINDEPENDENT\b", "Independent"),
-        (r"Dem/Working Fmly.+", "Democratic / Working Family"),
-        (r"Nonpartisan", "Non Partisan"),
-    ],
-    metro_office_rewrites=[
-        (r"Legislative District No\. ([0-9]+) Representative Position No\. ([12])",
-         "State Representative (Pos. $2)"),
-        (r"Legislative District No\. ([0-9]+) State Senator", "State Senator"),
-        (r"US.+Congressional District.+", "U.S. Representative"),
-    ],
-    metro_district_rules=[
-        DistrictRule(r"^Legislative District", r"Legislative District No\. ([0-9]+).+", "$1"),
-        DistrictRule(r"US Rep.+Congressional District", r".+Congressional District No\. ([0-9]+)",
-                     "$1"),
-    ],
-    # Metro party codes of 2014 and the names they stand for.
-    metro_party_codes={
-        "Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian", "GP": "Green",
-        "CPN": "Constitution", "DPN": "Democratic", "GPN": "Green", "LPN": "Libertarian",
-        "RPN": "Republican", "SPN": "Socialism & Liberation", "SWN": "Socialist Workers",
-        "DFW": "Democratic / Working Family", "NOP": "States No Party Preference",
-        "PAR": "Non-Partisan", "ID": "Independent Democrat", "IDM": "Independent Dem",
-        "Dcr": "Democratic", "INR": "Independent Republican", "NON": "Independent",
-        "I": "Independent", "RSP": "Republican Spirit", "SA": "Socialist Altern",
-        "NU": "National Union", "CIT": "Citizens", "WAW": "Work and Wealth",
-    },
-)
-
-# Party rewrites shared by the 2016 and 2018 profiles.
-_PARTY_2016 = [
-    (r"\(Prefers (.+) Party\)", "$1"),
-    (r"\(?States No.+Prefer.+", "States No Party Preference"),
-    (r"(.+) Party Nomine.+", "$1"),
-    (r"&amp;", "&"),
-    (r" Party$", ""),
-    (r"Indep.+ Dem.*", "Independent Democrat"),
-    (r"\bIndependent Rep(?: Party)?\b", "Independent Republican"),
-    (r"G\.O\.P", "GOP"),
-    (r"GOP/Independent", "Independent GOP"),
-    (r"\bDEM(?:OCRATIC)?\b", "Democratic"),
-    (r"^Democrat$", "Democratic"),
-    (r"\bREPUBLICAN\b", "Republican"),
-    (r"\bINDEPENDENT\b", "Independent"),
-    (r"Dem/Working Fmly.+", "Democratic / Working Family"),
-]
-
-# District rules shared by the 2018 and 2019 profiles.
-_DISTRICTS_2018 = [
-    DistrictRule(r"^Legislative District No", r"Legislative District No. ([0-9]+) .+", "$1"),
-    DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+)(?: -)? State.+", "$1"),
-    DistrictRule(r"^Congressional District No", r"Congressional District No. ([0-9]+).*", "$1"),
-    DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
-]
-
-# Metro party codes of 2018 to 2020 and the names they stand for.
-_METRO_CODES_2018 = {"Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian"}
-
-PROFILE_2016 = YearProfile(
-    name="2016",
-    office_rewrites=[
-        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
-        (r"(Pos. [0-9]+)", "($1)"),
-        (r"Lt. Governor", "Lieutenant Governor"),
-        (r"^Washington State (.+)", "$1"),
-        (r".*President/Vice President", "U.S. President/Vice President"),
-        (r"United.+Senator", "U.S. Senator"),
-        (r"Congressional District ([0-9]+).*", "U.S. Representative"),
-    ],
-    district_rules=[
-        DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+)(?: -)? State.+",
-                     "$1"),
-        DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
-    ],
-    party_rewrites=_PARTY_2016,
-    metro_office_rewrites=[
-        (r"Legislative District ([0-9]+) Representative Position ([12])",
-         "State Representative (Pos. $2)"),
-        (r"Legislative District ([0-9]+) State Senator", "State Senator"),
-        (r"US President & Vice President", "U.S. President/Vice President"),
-        (r"US Senator", "U.S. Senator"),
-        (r"Congressional District.+", "U.S. Representative"),
-    ],
-    metro_district_rules=[
-        DistrictRule(r"^Legislative District", r"Legislative District ([0-9]+).+", "$1"),
-        DistrictRule(r"^Congressional District", r"Congressional District ([0-9]+).*", "$1"),
-    ],
-    # Metro party codes of 2016 and the names they stand for.
-    metro_party_codes={
-        "Dem": "Democratic", "Rep": "Republican", "Lib": "Libertarian", "GP": "Green",
-        "CPN": "Constitution", "DPN": "Democratic", "GPN": "Green", "LPN": "Libertarian",
-        "RPN": "Republican", "SPN": "Socialism & Liberation", "SWN": "Socialist Workers",
-        "DFW": "Democratic / Working Family", "NOP": "States No Party Preference",
-        "PAR": "Non-Partisan", "ID": "Independent Democrat", "Dcr": "Democratic",
-    },
-)
-
-PROFILE_2018 = YearProfile(
-    name="2018",
-    office_rewrites=[
-        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
-        (r"Legislative District No. [0-9]+ Representative Position No. (1|2)",
-         "State Representative Pos. $1"),
-        (r"Legislative District No. [0-9]+ .+Senator", "State Senator"),
-        (r"(Pos. [0-9]+)", "($1)"),
-        (r"^Washington State (.+)", "$1"),
-        (r"United.+Senator", "U.S. Senator"),
-        (r".*U\.?S.+Senator", "U.S. Senator"),
-        (r"Congressional District ([0-9]+).*", "U.S. Representative"),
-        (r"Congressional District No. ([0-9]+).*", "U.S. Representative"),
-        (r"Court of Appeals, Division No. 1, District No. 1, Judge Position No. ([0-9])",
-         "Court of Appeals, Division 1, District 1 - Judge Position $1"),
-        (r"State Supreme Court, Justice Position No. ([0-9])", "Supreme Court - Justice Position $1"),
-        (r"State of Washington Initiative Measure No. 940",
-         "Initiative to the Legislature 940 Initiative Measure No. 940 concerns law enforcement."),
-        (r"State of Washington Initiative Measure No. 1639",
-         "Initiative Measure No. 1639 Initiative Measure No. 1639 concerns firearms."),
-        (r"State of Washington Initiative Measure No. 1631",
-         "Initiative Measure No. 1631 Initiative Measure No. 1631 concerns pollution."),
-        (r"State of Washington Initiative Measure No. 1634",
-         "Initiative Measure No. 1634 concerns taxation of certain items intended for human consumption."),
-    ],
-    district_rules=_DISTRICTS_2018,
-    party_rewrites=_PARTY_2016,
-    metro_party_codes=_METRO_CODES_2018,
-)
-
-PROFILE_2019 = YearProfile(
-    name="2019",
-    office_rewrites=[
-        (r"Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
-        (r"&amp;", "&"),
-    ],
-    district_rules=_DISTRICTS_2018,
-    party_rewrites=[
-        (r"\(Prefers (.+) Party\)", "$1"),
-        (r"\(?States No.+Prefer.+", "States No Party Preference"),
-    ],
-    metro_party_codes=_METRO_CODES_2018,
-)
-
-# 2020: one rule set for all three feeds; the metro party text is cleaned before decoding.
-PROFILE_2020 = YearProfile(
-    name="2020",
-    office_rewrites=[
-        (r"(?i)Legislative District [0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
-        (r"(?i)Legislative District No\.[ ]+[0-9]+(?: -)? State (.+)(?: Pos.*)?", "State $1"),
-        (r"(?i)Legislative District 15.+Representative.+([12])", "State Representative Pos. $1"),
-        (r"(?i)Congressional District [0-9]+.*", "U.S. Representative"),
-        (r"(?i)Congressional District No\.[ ]+[0-9]+.*", "U.S. Representative"),
-        (r"(?i)State State", "State"),
-        (r"&amp;", "&"),
-        (r"Position No", "Pos"),
-        (r"^Governor$", "Governor"),
-        (r".*State.+Lt.+Governor.*", "Lt. Governor"),
-        (r".*State.+Governor.*", "Governor"),
-        (r".*Lt\. Governor.*", "Lt. Governor"),
-        (r".*Commissioner of Public Lands.*", "Commissioner of Public Lands"),
-        (r".*Superintendent of Public Instruction.*", "Superintendent of Public Instruction"),
-        (r".*Attorney General.*", "Attorney General"),
-        (r".*Secretary of State.*", "Secretary of State"),
-        (r"^Auditor$", "State Auditor"),
-        (r".*State Auditor.*", "State Auditor"),
-        (r"^Treasurer$", "State Treasurer"),
-        (r".*State Treasurer.*", "State Treasurer"),
-        (r".*Insurance Commissioner.*", "Insurance Commissioner"),
-        (r".*President.+President$", "President / Vice President"),
-        (r".*Supreme.+Justice.+([1-9])", "State Supreme Court Justice Pos $1"),
-        (r".*Advisory Vote\D+([0-9]+).*", "State Advisory Vote $1"),
-        (r".*Referendum\D+([0-9]+).*", "Referendum Measure $1"),
-        (r".+Senate.+8212.*\)", "Engrossed Senate Joint Resolution No. 8212"),
-    ],
-    district_rules=[
-        DistrictRule(r"(?i)^Legislative District 15", r"(?s)\A.*\z", "15"),
-        DistrictRule(r"(?i)^Legislative District No", r"(?i)Legislative District No.[ ]+([0-9]+) .+",
-                     "$1"),
-        DistrictRule(r"(?i)^Legislative District",
-                     r"(?i)Legislative District ([0-9]+)(?: -)? State.+", "$1"),
-        DistrictRule(r"(?i)^Congressional District No",
-                     r"(?i)Congressional District No.[ ]+([0-9]+).*", "$1"),
-        DistrictRule(r"(?i)^Congressional District", r"(?i)Congressional District ([0-9]+).*",
-                     "$1"),
-    ],
-    party_rewrites=[
-        (r"\(Prefers (.+) Party\)", "$1"),
-        (r"\(?States No.+Prefer.+", "States No Party Preference"),
-        (r"&#39;", "'"),
-        (r"\bDEMOCRATIC\b", "Democratic"),
-        (r"\bREPUBLICAN\b", "Republican"),
-        (r"\bINDEPENDENT\b", "Independent"),
-        (r"\(?(.+) Party Nominees\)?", "$1"),
-    ],
-    candidate_rewrites=[
-        (r"&quot;", '"'),
-        (r"(.+) and (.+)", "$1 / $2"),
-        (r"WRITE-IN", "Write-in"),
-    ],
-    metro_party_codes=_METRO_CODES_2018,
-    metro_party_rewrites=True,
-)
-
-PROFILES = {"2014": PROFILE_2014, "2016": PROFILE_2016, "2018": PROFILE_2018,
-            "2019": PROFILE_2019, "2020": PROFILE_2020}
-
-
-def _trimmed(c: Column) -> Column:
-    return strip_ws(c)
-
-
-def profile_office(race: Column, profile: YearProfile, metro: bool = False) -> Column:
-    rewrites = profile.metro_office_rewrites if metro and profile.metro_office_rewrites \
-        else profile.office_rewrites
-    out = rewrite_chain(race, rewrites)
-    return out if metro and profile.metro_office_rewrites else _trimmed(out)
-
-
-def profile_district(race: Column, profile: YearProfile, metro: bool = False) -> Column:
-    rules = profile.metro_district_rules if metro and profile.metro_district_rules \
-        else profile.district_rules
-    expr = None
-    for r in rules:
-        cond = F.coalesce(race.rlike(r.test), F.lit(False))
-        value = F.regexp_replace(race, r.pattern, r.replacement)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+    offices: dict[str, str]
+    metro_codes: dict[str, str] = field(default_factory=lambda: _CODES)
+    parties: dict[str, str] = field(default_factory=lambda: _SAME_PARTY)
+
+
+PROFILES = {
+    "2014": YearProfile(_BRACKETED, _MORE_CODES),
+    "2016": YearProfile(_PRESIDENTIAL, _MORE_CODES),
+    "2017": YearProfile(_BRACKETED, _MORE_CODES),
+    "2018": YearProfile(_BRACKETED | {"supreme_court": "Supreme Court - Justice Position {n}"}),
+    "2019": YearProfile(_COMMON | {"state_house": "State Representative Pos. {n}"}, parties={}),
+    "2020": YearProfile(_COMMON | {
+        "state_house": "State Representative Pos. {n}", "president": "President / Vice President",
+        "lieutenant_governor": "Lt. Governor", "governor": "Governor",
+        "lands": "Commissioner of Public Lands", "insurance": "Insurance Commissioner",
+        "treasurer": "State Treasurer", "auditor": "State Auditor", "secretary": "Secretary of State",
+        "attorney": "Attorney General", "schools": "Superintendent of Public Instruction",
+        "supreme_court": "State Supreme Court Justice Pos {n}",
+        "advisory_vote": "State Advisory Vote {n}", "referendum": "Referendum Measure {n}"}, parties={}),
+}
+
+
+def renamed(value: Column, names: dict[str, str]) -> Column:
+    """``value`` by its entry in ``names``, or unchanged."""
+    if not names:
+        return value
+    table = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.coalesce(F.try_element_at(table, value), value)
 
 
 def profile_party(label: Column, profile: YearProfile) -> Column:
-    return _trimmed(rewrite_chain(label, profile.party_rewrites))
-
-
-def profile_candidate(name: Column, profile: YearProfile) -> Column:
-    return _trimmed(rewrite_chain(name, profile.candidate_rewrites))
+    return renamed(clean_party(label), profile.parties)
 
 
 def profile_metro_party(code: Column, profile: YearProfile) -> Column:
-    """Metro party code: no-party codes (containing ``NP``) become null, known codes expand,
-    others pass through."""
-    p = profile_party(code, profile) if profile.metro_party_rewrites else code
-    mapping = F.create_map(*[F.lit(x) for kv in profile.metro_party_codes.items() for x in kv])
-    return F.when(~p.contains("NP"), F.coalesce(F.try_element_at(mapping, p), p))
+    """Party name of a metro code; codes for no party (containing ``NP``) become null."""
+    return F.when(~code.contains("NP"), profile_party(renamed(code, profile.metro_codes), profile))

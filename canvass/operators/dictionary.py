@@ -4,6 +4,7 @@ Raw exports repeat a few hundred race titles, a few thousand candidate names and
 party labels and file names over every row. Rather than evaluating a chain of regular
 expressions on each of billions of rows, the distinct values are cleaned once (a partial
 aggregate per task, so only distinct values are shuffled) and joined back. The dictionary is
+written once, so that neither its size check nor the join reads the rows again. It is
 broadcast when a bounded count proves it small; beyond the bound the join is a shuffle join,
 which adaptive execution splits where a single text is very frequent.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.operators.lookups import checked_broadcast
+from canvass.session import state_dir
 
 DICTIONARY_LIMIT = 1_000_000
 
@@ -28,7 +30,9 @@ def text_dictionary(values: DataFrame, build: Callable[[Column], dict[str, Colum
         F.col("_raw").isNotNull()).distinct()
     outputs = build(F.col("_raw"))
     table = raw.select("_raw", *[c.alias(n) for n, c in outputs.items()])
-    return checked_broadcast(table, max_entries)
+    folder = state_dir(values.sparkSession, "dictionaries")
+    table.write.parquet(folder)
+    return checked_broadcast(values.sparkSession.read.parquet(folder), max_entries)
 
 
 def join_dictionary(df: DataFrame, column: str, table: DataFrame) -> DataFrame:

@@ -143,14 +143,11 @@ def state_precinct_results_frame(state_returns: DataFrame, county_returns: DataF
                                  counties: DataFrame, races: DataFrame | None = None,
                                  names: DataFrame | None = None) -> DataFrame:
     if races is None:
-        races = race_dictionary(state_returns.select("race").unionByName(
-            county_returns.select("race")))
+        races = race_dictionary(state_returns.select("race"))
     if names is None:
-        names = candidate_dictionary(state_returns.select("candidate").unionByName(
-            county_returns.select("candidate")))
+        names = candidate_dictionary(state_returns.select("candidate"))
     rows = state_precinct_rows(state_returns, counties, races=races, names=names)
-    county = county_results_frame(county_returns, races, names)
-    return attach_party(rows, county).select(*PRECINCT_COLUMNS)
+    return attach_party(rows, county_results_frame(county_returns)).select(*PRECINCT_COLUMNS)
 
 
 def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,12 +197,10 @@ def unparsed_metro_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def statewide_precinct_results_frame(state_returns: DataFrame, metro_returns: DataFrame,
                                      county_returns: DataFrame, counties: DataFrame) -> DataFrame:
     """The metro feed followed by the state feed, as a bag (nothing deduplicated). One race and
-    one candidate dictionary serve all three feeds, so each is checked and broadcast once."""
-    races = race_dictionary(state_returns.select("race").unionByName(
-        metro_returns.select("race")).unionByName(county_returns.select("race")))
+    one candidate dictionary serve both feeds; parties come from the county export alone."""
+    races = race_dictionary(state_returns.select("race").unionByName(metro_returns.select("race")))
     names = candidate_dictionary(state_returns.select("candidate").unionByName(
-        metro_returns.select(F.col("counter_type").alias("candidate"))).unionByName(
-        county_returns.select("candidate")))
+        metro_returns.select(F.col("counter_type").alias("candidate"))))
     metro = metro_precinct_results_frame(metro_returns, races=races, names=names).select(
         *PRECINCT_COLUMNS)
     state = state_precinct_results_frame(state_returns, county_returns, counties, races, names)

@@ -193,22 +193,23 @@ def repeat_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_for_files(results: DataFrame) -> DataFrame:
-    """Cluster rows by dataset and put each candidate's county rows before its state row."""
+    """Put each candidate's county rows before its state row, in the order of datasets and
+    candidates. A large dataset is dealt over several tasks by ranges of candidates."""
     level = F.when(F.col("reporting_level") == "county", F.lit(0)).otherwise(F.lit(1))
-    return results.repartition("dataset").sortWithinPartitions(
+    return results.repartitionByRange("dataset", "candidate_id").sortWithinPartitions(
         "dataset", "candidate_id", level, "jurisdiction")
 
 
 def write_legacy_files(spark: SparkSession, results: DataFrame, manifest: DataFrame,
                        root: str) -> None:
-    """One CRLF CSV per dataset under ``root/dataset=<name>``; elections of the manifest
-    without rows get a header-only file."""
+    """CRLF CSV files per dataset under ``root/dataset=<name>``; a dataset gets a header-only file only
+    if none of the elections that share its name has rows."""
     from canvass.sources.sinks import write_results_csv
 
     columns = [c for c in LEGACY_COLUMNS if c not in ("dataset", "election_id", "candidate_id")]
     ordered = order_for_files(results).select("dataset", *columns)
     write_results_csv(ordered, root, ["dataset"], line_sep="\r\n", presorted=True)
-    empty = manifest.filter(F.col("row_count") == 0).select("dataset").distinct()
+    empty = manifest.groupBy("dataset").agg(F.sum("row_count").alias("rows")).filter("rows = 0")
     for row in empty.collect():
         header_only = spark.createDataFrame([], ordered.drop("dataset").schema).coalesce(1)
         write_results_csv(header_only, f"{root}/dataset={row['dataset']}", line_sep="\r\n")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.functions.profiles import (
-    PROFILE_2014, PROFILE_2016, PROFILE_2018, PROFILE_2019, PROFILE_2020, YearProfile,
-    profile_candidate, profile_district, profile_metro_party, profile_office, profile_party)
+from canvass.functions.candidates import clean_candidate
+from canvass.functions.contests import contest_district, contest_office
+from canvass.functions.profiles import PROFILES, YearProfile, profile_metro_party, profile_party
 from canvass.functions.text import parse_count
 from canvass.operators.dictionary import attach_cleaned
-from canvass.plans.exports import COUNTY_COLUMNS, METRO_COUNTY, PRECINCT_COLUMNS, with_election_date
+from canvass.operators.lookups import attach_party
+from canvass.plans.exports import (
+    COUNTY_COLUMNS, METRO_COUNTY, PRECINCT_COLUMNS, county_results_frame, state_precinct_rows,
+    with_election_date)
 from canvass.sources.tables import Tables
 
 
@@ -18,11 +21,11 @@ def county_results_profile_frame(county_returns: DataFrame, profile: YearProfile
     """County export rows cleaned by ``profile``; every row is kept."""
     df = with_election_date(county_returns)
     df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
-        "office": profile_office(raw, profile), "district": profile_district(raw, profile)})
+        "office": contest_office(raw, profile.offices), "district": contest_district(raw)})
     df = attach_cleaned(df, "party", county_returns.select("party"),
                         lambda raw: {"party_clean": profile_party(raw, profile)})
     df = attach_cleaned(df, "candidate", county_returns.select("candidate"),
-                        lambda raw: {"candidate_clean": profile_candidate(raw, profile)})
+                        lambda raw: {"candidate_clean": clean_candidate(raw)})
     return df.select("election_date", "county", "office", "district",
                      F.col("party_clean").alias("party"),
                      F.col("candidate_clean").alias("candidate"), "votes").select(*COUNTY_COLUMNS)
@@ -36,12 +39,12 @@ def metro_results_profile_frame(metro_returns: DataFrame, profile: YearProfile,
                                             F.lit(False)))
     df = with_election_date(rows)
     df = attach_cleaned(df, "race", metro_returns.select("race"), lambda raw: {
-        "office": profile_office(raw, profile, metro=True),
-        "district": profile_district(raw, profile, metro=True)})
+        "office": contest_office(raw, profile.offices),
+        "district": contest_district(raw)})
     df = attach_cleaned(df, "party", metro_returns.select("party"),
                         lambda raw: {"party_name": profile_metro_party(raw, profile)})
     df = attach_cleaned(df, "counter_type", metro_returns.select("counter_type"),
-                        lambda raw: {"candidate": profile_candidate(raw, profile)})
+                        lambda raw: {"candidate": clean_candidate(raw)})
     return df.select("election_date", F.lit(county).alias("county"),
                      F.col("precinct").alias("precinct_code"), "precinct", "office", "district",
                      F.col("party_name").alias("party"), "candidate",
@@ -50,53 +53,84 @@ def metro_results_profile_frame(metro_returns: DataFrame, profile: YearProfile,
 
 def profile_differences_frame(county_returns: DataFrame, first: YearProfile,
                               second: YearProfile) -> DataFrame:
-    """County export rows whose office, district or party comes out differently under two
+    """County export rows whose office or party comes out differently under two
     profiles, with both values side by side.
 
     Both profiles are applied to the same distinct-text dictionaries, so the export is scanned
     once and joined to two small broadcast lookups; no row-level join of two cleaned copies."""
     df = with_election_date(county_returns)
     df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
-        "first_office": profile_office(raw, first), "second_office": profile_office(raw, second),
-        "first_district": profile_district(raw, first),
-        "second_district": profile_district(raw, second)})
+        "first_office": contest_office(raw, first.offices),
+        "second_office": contest_office(raw, second.offices)})
     df = attach_cleaned(df, "party", county_returns.select("party"), lambda raw: {
         "first_party": profile_party(raw, first), "second_party": profile_party(raw, second)})
     same = (F.col("first_office").eqNullSafe(F.col("second_office"))
-            & F.col("first_district").eqNullSafe(F.col("second_district"))
             & F.col("first_party").eqNullSafe(F.col("second_party")))
     return df.filter(~same).select(
         "election_date", "county", "race", "party", "candidate", "votes",
-        "first_office", "second_office", "first_district", "second_district",
-        "first_party", "second_party")
+        "first_office", "second_office", "first_party", "second_party")
 
 
 def profile_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows cleaned differently by the oldest (2014) and the latest (2020) profile."""
     return profile_differences_frame(Tables(spark, base_dir).county_returns,
-                                     PROFILE_2014, PROFILE_2020)
+                                     PROFILES["2014"], PROFILES["2020"])
 
 
 def county_results_2014_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2014)
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2014"])
 
 
 def county_results_2016_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2016)
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2016"])
+
+
+def county_results_2017_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2017"])
 
 
 def county_results_2018_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2018)
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2018"])
 
 
 def county_results_2019_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2019)
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2019"])
 
 
 def county_results_2020_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILE_2020)
+    return county_results_profile_frame(Tables(spark, base_dir).county_returns, PROFILES["2020"])
 
 
 def metro_results_2014_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return metro_results_profile_frame(Tables(spark, base_dir).metro_precinct_returns,
-                                       PROFILE_2014)
+                                       PROFILES["2014"])
+
+
+def yearly_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State and metro precinct results under the names of every year, told apart by ``profile``.
+
+    The feeds are read and reduced once; each distinct title gets its names of all years, and a row
+    is repeated for each of them only at the end."""
+    t = Tables(spark, base_dir)
+    state = attach_party(state_precinct_rows(t.state_precinct_returns, t.dump_counties, keep_race=True),
+                         county_results_frame(t.county_returns))
+    state = state.select("election_date", "county", "precinct_code", "precinct", "race", "party",
+                         F.lit(None).cast("string").alias("code"), "candidate", "votes")
+    metro = with_election_date(t.metro_precinct_returns).filter(
+        ~F.coalesce(F.col("counter_type").startswith("Times "), F.lit(False))).select(
+        "election_date", F.lit(METRO_COUNTY).alias("county"), F.col("precinct").alias("precinct_code"),
+        "precinct", "race", F.lit(None).cast("string").alias("party"), F.col("party").alias("code"),
+        clean_candidate(F.col("counter_type")).alias("candidate"),
+        parse_count(F.col("sum_of_count")).alias("votes"))
+    rows = attach_cleaned(state.unionByName(metro), "race", t.state_precinct_returns.select("race").union(
+        t.metro_precinct_returns.select("race")), lambda raw: {
+        "named": F.array(*[F.struct(F.lit(year).alias("profile"), contest_office(
+            raw, profile.offices).alias("office")) for year, profile in PROFILES.items()]),
+        "district": contest_district(raw)})
+    party = None
+    for year, profile in PROFILES.items():
+        value = F.coalesce(profile_metro_party(F.col("code"), profile), profile_party(F.col("party"), profile))
+        party = F.when(F.col("profile") == year, value) if party is None else party.when(
+            F.col("profile") == year, value)
+    return rows.select("*", F.inline("named")).withColumn("party", party).select(
+        "profile", *PRECINCT_COLUMNS)

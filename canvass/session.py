@@ -32,8 +32,8 @@ def build_session(app_name: str = "canvass", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting wins. Only when nothing is set (a test or a laptop run) a folder
-    under the SQL warehouse directory is chosen and registered as the checkpoint directory.
+    The cluster's setting wins. When nothing is set, a run on one machine gets a folder under the
+    SQL warehouse directory; on a cluster the job stops, since executors share no local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_canvass_checkpoints"
     sc.setCheckpointDir(configured)

@@ -103,6 +103,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]),
+    "filings": T.StructType([
+        T.StructField("race_name", T.StringType()),
+        T.StructField("ballot_name", T.StringType()),
+        T.StructField("party_name", T.StringType()),
+        T.StructField("is_partisan", T.StringType()),
+    ]),
+    "prior_boundary_vintage": T.StructType([
+        T.StructField("county_code", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("name", T.StringType()),
+    ]),
+    "metro_2012_lines": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.BinaryType()),
+    ]),
 }
 
 

@@ -1,10 +1,10 @@
-"""Yearly profiles: hand-written cases, including the corrected patterns."""
+"""Names of offices, districts and parties by year: hand-written cases."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from canvass.functions.profiles import (
-    PROFILE_2014, PROFILE_2020, profile_candidate, profile_district, profile_metro_party,
-    profile_office, profile_party)
+from canvass.functions.contests import contest_district, contest_office
+from canvass.functions.profiles import PROFILES, profile_metro_party, profile_party
 
 
 def col(spark, values, fn):
@@ -12,108 +12,67 @@ def col(spark, values, fn):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
-def test_2020_offices_and_districts(spark):
-    races = ["Legislative District 3 - State Representative Pos. 1",
-             "Congressional District 10", "Washington State Lt. Governor",
-             "Advisory Vote No. 32", "Referendum Measure No. 90",
-             "President/Vice President", "Supreme Court Justice Position 4"]
-    assert col(spark, races, lambda c: profile_office(c, PROFILE_2020)) == [
-        "State Representative Pos. 1", "U.S. Representative", "Lt. Governor",
-        "State Advisory Vote 32", "Referendum Measure 90", "President / Vice President",
-        "State Supreme Court Justice Pos 4"]
-    assert col(spark, races[:2] + ["Legislative District 15 - State Senator"],
-               lambda c: profile_district(c, PROFILE_2020)) == ["3", "10", "15"]
+TITLES = ["Legislative District 3 - State Representative Pos. 1",
+          "Legislative District No. 12 State Representative Position No. 2",
+          "LEGISLATIVE DISTRICT 9 - STATE SENATOR", "Congressional District 10 - U.S. Representative",
+          "United States U.S. Senator", "President/Vice President", "State Lt. Governor",
+          "Washington State Governor", "Supreme Court Justice Position 4", "Advisory Vote No. 32",
+          "Port of Glacier Commissioner District 2, Position 1", " Parks &amp; Roads "]
+COMMON = ["State Senator", "U.S. Representative", "U.S. Senator"]
+KEPT = ["Port of Glacier Commissioner District 2, Position 1", "Parks & Roads"]
+OFFICES = {
+    "2014": ["State Representative (Pos. 1)", "State Representative (Pos. 2)", *COMMON, *TITLES[5:10]],
+    "2016": ["State Representative (Pos. 1)", "State Representative (Pos. 2)", *COMMON,
+             "U.S. President/Vice President", "Lieutenant Governor", "Governor", *TITLES[8:10]],
+    "2017": ["State Representative (Pos. 1)", "State Representative (Pos. 2)", *COMMON, *TITLES[5:10]],
+    "2018": ["State Representative (Pos. 1)", "State Representative (Pos. 2)", *COMMON, *TITLES[5:8],
+             "Supreme Court - Justice Position 4", TITLES[9]],
+    "2019": ["State Representative Pos. 1", "State Representative Pos. 2", *COMMON, *TITLES[5:10]],
+    "2020": ["State Representative Pos. 1", "State Representative Pos. 2", *COMMON,
+             "President / Vice President", "Lt. Governor", "Governor",
+             "State Supreme Court Justice Pos 4", "State Advisory Vote 32"],
+}
 
 
-def test_2020_party_and_candidate(spark):
-    assert col(spark, ["(Prefers Democratic Party)", "DEMOCRATIC", "DEMOCRATICS",
-                       "(Republican Party Nominees)"],
-               lambda c: profile_party(c, PROFILE_2020)) == [
-        "Democratic", "Democratic", "DEMOCRATICS", "Republican"]
-    assert col(spark, ["Joe Biden and Kamala Harris", "WRITE-IN "],
-               lambda c: profile_candidate(c, PROFILE_2020)) == [
-        "Joe Biden / Kamala Harris", "Write-in"]
-    assert col(spark, ["Dem", "NP", "GP"], lambda c: profile_metro_party(c, PROFILE_2020)) == [
-        "Democratic", None, "GP"]
+@pytest.mark.parametrize("year", PROFILES)
+def test_offices_of_each_year(spark, year):
+    assert col(spark, TITLES, lambda c: contest_office(c, PROFILES[year].offices)) == [
+        *OFFICES[year], *KEPT]
 
 
-def test_2014_rules(spark):
-    assert col(spark, ["Legislative District 5 - State Representative Pos. 2",
-                       "Congressional District 8 - U.S. Representative"],
-               lambda c: profile_office(c, PROFILE_2014)) == [
-        "State Representative (Pos. 2)", "U.S. Representative"]
-    assert col(spark, ["Independent Republican", "Independent R", "DEM", "DEMOCRATIC",
-                       "Ind. Republican Party"],
-               lambda c: profile_party(c, PROFILE_2014)) == [
-        "Independent Republican", "Independent Republican", "Democratic", "Democratic",
-        "Independent Republican"]
-    assert col(spark, ["Legislative District No. 37 Representative Position No. 2",
-                       "US Representative Congressional District No. 9"],
-               lambda c: profile_office(c, PROFILE_2014, metro=True)) == [
-        "State Representative (Pos. 2)", "U.S. Representative"]
-    assert col(spark, ["Legislative District No. 37 Representative Position No. 2",
-                       "US Representative Congressional District No. 9"],
-               lambda c: profile_district(c, PROFILE_2014, metro=True)) == ["37", "9"]
-    assert col(spark, ["SPN", "NP", "Dem", "XYZ"], lambda c: profile_metro_party(c, PROFILE_2014)) == [
-        "Socialism & Liberation", None, "Democratic", "XYZ"]
+def test_districts(spark):
+    assert col(spark, TITLES, contest_district) == ["3", "12", "9", "10", *[None] * 8]
 
 
-def test_2016_2018_2019(spark):
-    from canvass.functions.profiles import PROFILE_2016, PROFILE_2018, PROFILE_2019
+def test_parties(spark):
+    labels = ["(Prefers Democratic Party)", "DEMOCRATIC", "(Republican Party Nominees)", "Democrat",
+              "(Prefers G.O.P. Party)", None]
+    assert col(spark, labels, lambda c: profile_party(c, PROFILES["2014"])) == [
+        "Democratic", "Democratic", "Republican", "Democratic", "GOP", None]
+    codes = ["Dem", "NP", "GP", "Other", None]
+    assert col(spark, codes, lambda c: profile_metro_party(c, PROFILES["2014"])) == [
+        "Democratic", None, "Green", "Other", None]
+    assert col(spark, codes, lambda c: profile_metro_party(c, PROFILES["2020"])) == [
+        "Democratic", None, "GP", "Other", None]
 
-    assert col(spark, ["Legislative District 7 - State Representative Pos. 1",
-                       "Washington State Lt. Governor", "United States U.S. Senator",
-                       "Congressional District 4"],
-               lambda c: profile_office(c, PROFILE_2016)) == [
-        "State Representative (Pos. 1)", "Lieutenant Governor", "U.S. Senator",
-        "U.S. Representative"]
-    assert col(spark, ["Congressional District 4"], lambda c: profile_district(c, PROFILE_2016)) == ["4"]
-    assert col(spark, ["Independent Republican", "DEM", "Green Party", "G.O.P."],
-               lambda c: profile_party(c, PROFILE_2018)) == [
-        "Independent Republican", "Democratic", "Green", "GOP."]
-    assert col(spark, ["Legislative District No. 11 Representative Position No. 2",
-                       "State Supreme Court, Justice Position No. 8"],
-               lambda c: profile_office(c, PROFILE_2018)) == [
-        "State Representative (Pos. 2)", "Supreme Court - Justice Position 8"]
-    assert col(spark, ["Legislative District No. 11 Representative Position No. 2",
-                       "Congressional District No. 9"],
-               lambda c: profile_district(c, PROFILE_2018)) == ["11", "9"]
-    assert col(spark, ["Legislative District 2 - State Senator", "Parks &amp; Trails"],
-               lambda c: profile_office(c, PROFILE_2019)) == ["State Senator", "Parks & Trails"]
-    assert col(spark, ["US President & Vice President", "Legislative District 34 State Senator"],
-               lambda c: profile_office(c, PROFILE_2016, metro=True)) == [
-        "U.S. President/Vice President", "State Senator"]
 
-
-def test_profile_differences_matches_row_by_row(spark):
+def test_profile_differences(spark):
     from canvass.plans.profiles import profile_differences_frame
     rows = [
-        ("20201103_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
+        ("20221108_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
          "Joe Biden and Kamala Harris", 5),
-        ("20201103_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
+        ("20221108_AllCounties.csv", "Adams", "Congressional District 10", "(Prefers Democratic Party)",
          "Joe Biden and Kamala Harris", 5),
-        ("20201103_AllCounties.csv", "Benton", "Advisory Vote No. 32", None, "Maintained", 7),
-        ("20201103_AllCounties.csv", None, None, None, None, None),
-        ("20201103_AllCounties.csv", "Clark", "Legislative District 3 - State Senator", "DEMOCRATIC",
+        ("20221108_AllCounties.csv", "Benton", "Advisory Vote No. 32", None, "Maintained", 7),
+        ("20221108_AllCounties.csv", None, None, None, None, None),
+        ("20221108_AllCounties.csv", "Clark", "Legislative District 3 - State Senator", "DEMOCRATIC",
          "WRITE-IN ", 1),
-        ("20201103_AllCounties.csv", "Clark", "  ", "", "", 0),
+        ("20221108_AllCounties.csv", "Clark", "  ", "", "", 0),
     ]
     df = spark.createDataFrame(
         rows, "source_file string, county string, race string, party string, candidate string, "
               "votes long")
-    got = sorted((tuple(r) for r in profile_differences_frame(df, PROFILE_2014, PROFILE_2020)
-                  .select("county", "race", "party", "votes", "first_office", "second_office",
-                          "first_district", "second_district", "first_party", "second_party")
-                  .collect()), key=repr)
-    brute = df.select(
-        "county", "race", "party", "votes",
-        profile_office(F.col("race"), PROFILE_2014).alias("a"),
-        profile_office(F.col("race"), PROFILE_2020).alias("b"),
-        profile_district(F.col("race"), PROFILE_2014).alias("c"),
-        profile_district(F.col("race"), PROFILE_2020).alias("d"),
-        profile_party(F.col("party"), PROFILE_2014).alias("e"),
-        profile_party(F.col("party"), PROFILE_2020).alias("f")).collect()
-    expected = sorted((tuple(r) for r in brute
-                       if (r["a"], r["c"], r["e"]) != (r["b"], r["d"], r["f"])), key=repr)
-    assert got == expected
-    assert [r[:2] for r in got] == [("Benton", "Advisory Vote No. 32")]
+    got = profile_differences_frame(df, PROFILES["2014"], PROFILES["2020"]).collect()
+    assert [(r.county, r.race, r.votes, r.first_office, r.second_office) for r in got] == [
+        ("Benton", "Advisory Vote No. 32", 7, "Advisory Vote No. 32", "State Advisory Vote 32")]
+    assert [(r.first_party, r.second_party) for r in got] == [(None, None)]

@@ -1,84 +1,75 @@
-"""Hand-written cases for the 2012 rule profile and the boundary keys."""
+"""2012 rules: hand-written cases."""
 
 from pyspark.sql import functions as F
 
 from canvass.functions.offices2012 import (
-    classify_office_2012, clean_filed_party, fix_candidate_spelling_2012, is_partisan_flag,
-    presidential_ticket_2012, refine_court_position_2012, refine_house_seat_2012,
-    select_district_2012, strip_candidate_notes_2012, strip_partisan_suffix)
+    canonical_candidate_2012, classify_office_2012, is_partisan_flag, select_district_2012,
+    strip_partisan_suffix)
 from canvass.plans.boundaries import boundary_keys, precinct_match_key
+from canvass.plans.metro2012 import metro_2012_fields
+from canvass.plans.workbooks import filed_party_lookup_frame, with_filed_party
 
 
-def test_classify_office_2012(spark):
-    rows = [
-        ("President and Vice President of the United States", "Alder", "U.S. President/Vice President"),
-        ("United States Senator", "Alder", "U.S. Senator"),
-        ("Congressional District 1 U.S. Representative", "Alder", "U.S. Representative"),
-        ("Lt. Governor", "Alder", "Lieutenant Governor"),
-        ("Governor partisan office", "Alder", "Governor"),
-        ("County Treasurer", "Snohomish", "State Treasurer"),
-        ("County Treasurer", "Alder", "County Treasurer"),
-        ("Initiative Measure No. 1240", "San Juan", "Initiative 1240"),
-        ("Statewide Initiative Measure No. 502 Concerns marijuana", "Alder", "Initiative 502"),
-        ("Referendum Measure No. 74 Concerns marriage", "Alder", "Referendum Measure 74"),
-        ("Supreme Court Justice Position 9", "Alder", "Supreme Court Justice Position 9"),
-        ("Legislative District 3 State Representative Pos. 1", "Alder",
-         "State Representative Position 1"),
-        ("Legislative District 3 State Senator", "Alder", "State Senator"),
-        ("Superior Court Judge Position 2", "Alder", "Superior Court Judge"),
-        ("Advisory Vote No. 1", "Alder", "Advisory Vote 1: B&O Tax Deduction"),
-        ("Library District", "Alder", "Library District"),
-    ]
-    df = spark.createDataFrame(rows, "t string, c string, want string")
-    got = df.select("want", classify_office_2012(F.col("t"), F.col("c")).alias("o")).collect()
-    assert [r.o for r in got] == [r.want for r in got]
-
-
-def test_seat_rules(spark):
-    rows = [("State Representative", "Jane Hunt", "State Representative Position 2"),
-            ("State Representative", "Ed Fagan", "State Representative Position 1"),
-            ("State Representative", "Nobody", "State Representative"),
+def test_offices_and_seats_2012(spark):
+    rows = [("STATE OF WASHINGTON Governor", "x", "Governor"),
+            ("Lt. Governor", "x", "Lieutenant Governor"), ("Initiative Measure No. 502", "Yes", "Initiative 502"),
+            ("Legislative District 9 State Representative Pos. 2", "x", "State Representative Position 2"),
+            ("Legislative District 9 State Representative", "Susan Fagan", "State Representative Position 1"),
+            ("Legislative District 9 State Representative", "Nobody", "State Representative"),
             ("Supreme Court Justice", "Steve Gonzalez", "Supreme Court Justice Position 8"),
-            ("Supreme Court Justice", "Sanders Gonzalez", "Supreme Court Justice Position 2")]
-    df = spark.createDataFrame(rows, "o string, c string, want string")
-    house = refine_house_seat_2012(F.col("o"), F.col("c"))
-    got = df.select("want", refine_court_position_2012(house, F.col("c")).alias("r")).collect()
-    assert [r.r for r in got] == [r.want for r in got]
+            ("Coldwater County Council District 3", "x", "Coldwater County Council District 3")]
+    df = spark.createDataFrame(rows, "t string, c string, want string")
+    got = df.select(classify_office_2012(F.col("t"), F.col("c"))).collect()
+    assert [r[0] for r in got] == [r[2] for r in rows]
 
 
 def test_candidates_2012(spark):
-    rows = [("- Tamsin Ashby", "Governor", "Tamsin Ashby"),
+    rows = [("- Tamsin Ashby", "Governor", "Tamsin Ashby"), ("-Ellis Marchetti", "Governor", "Ellis Marchetti"),
             ("Rob Mckenna (Prefers Republican Party)", "Governor", "Rob McKenna"),
-            ("RANDY DORN", "Superintendent", "Randy I. Dorn"),
-            ("Jim Mclntire", "State Treasurer", "Jim McIntire"),
+            ("RANDY DORN", "Superintendent", "Randy I. Dorn"), ("Anne Ring-Erickson", "x", "Anne Ring-Erickson"),
             ("Barack Obama", "U.S. President/Vice President", "Barack Obama / Joe Biden"),
-            ("Obama", "Mayor", "Obama")]
+            ("Obama", "Mayor", "Obama"), (None, "Mayor", None)]
     df = spark.createDataFrame(rows, "c string, o string, want string")
-    fixed = fix_candidate_spelling_2012(strip_candidate_notes_2012(F.col("c")))
-    got = df.select("want", presidential_ticket_2012(fixed, F.col("o")).alias("r")).collect()
-    assert [r.r for r in got] == [r.want for r in got]
+    got = df.select(canonical_candidate_2012(F.col("c"), F.col("o"))).collect()
+    assert [r[0] for r in got] == [r[2] for r in rows]
 
 
-def test_district_and_filings(spark):
+def test_district_and_flags(spark):
     rows = [("U.S. Representative", "1", "3", "1"), ("State Senator", "1", "3", "3"),
             ("Legislative District 3 State Representative Pos. 1", "1", "3", "3"),
-            ("Governor", "1", "3", None)]
+            ("Governor", "1", "3", None), (None, "1", "3", None)]
     df = spark.createDataFrame(rows, "o string, cd string, ld string, want string")
-    got = df.select("want", select_district_2012(F.col("o"), F.col("cd"), F.col("ld")).alias("d"))
-    assert [r.d for r in got.collect()] == [r[3] for r in rows]
-    parties = spark.createDataFrame([("(Prefers Democratic Party)",), ("(Republican Party Nominees)",)],
-                                    "p string")
-    assert [r[0] for r in parties.select(clean_filed_party(F.col("p"))).collect()] == [
-        "Democratic", "Republican"]
+    got = df.select(select_district_2012(F.col("o"), F.col("cd"), F.col("ld")))
+    assert [r[0] for r in got.collect()] == [r[3] for r in rows]
     flags = spark.createDataFrame([("TRUE",), ("T",), ("1",), ("yes",), (None,)], "f string")
     assert [r[0] for r in flags.select(is_partisan_flag(F.col("f"))).collect()] == [
         True, True, False, False, False]
-    titles = spark.createDataFrame([("Governor  partisan office",), ("Judge nonpartisan office",)],
-                                   "t string")
+    titles = spark.createDataFrame([("Governor  partisan office",), ("Judge nonpartisan office",)], "t string")
     assert [r[0] for r in titles.select(strip_partisan_suffix(F.col("t"))).collect()] == [
         "Governor", "Judge"]
 
 
+def test_filed_parties_never_add_rows(spark):
+    filings = spark.createDataFrame([
+        ("A", "(Prefers Democratic Party)", "TRUE"), ("A", "DEMOCRATIC", "T"), ("B", "X Party Nominees", "true"),
+        ("B", "(Prefers Y Party)", "True"), ("C", None, "T"), ("D", None, "T"), ("D", "Z", "T"),
+        ("E", "Z", "FALSE")], "ballot_name string, party_name string, is_partisan string")
+    got = {r.ballot_name: (r.party, r.n_parties, r.parties) for r in filed_party_lookup_frame(filings).collect()}
+    assert got == {"A": ("Democratic", 1, ["Democratic"]), "B": (None, 2, ["X", "Y"]), "C": (None, 1, []),
+                   "D": (None, 2, ["Z"])}
+    results = spark.createDataFrame([("A", 1), ("B", 2), ("B", 2), (None, 3)], "candidate string, votes int")
+    assert with_filed_party(results, filings).agg(F.sum("votes")).first()[0] == 8
+
+
+def test_stray_bytes_become_letters(spark):
+    lines = spark.createDataFrame([
+        ("f", 1, bytearray(b"header")), ("f", 2, bytearray("Pe\u00f1a\tR\t1\t2\tG\t\tNu".encode() + b"\xf1ez\t7\r")),
+        ("f", 3, bytearray(b"cut\tshort"))], "file_name string, line_no long, line binary")
+    got = metro_2012_fields(lines).orderBy("line_no").collect()
+    assert [(r.precinct, r.party, r.candidate, r["count"], r.n_fields) for r in got] == [
+        ("Pe\u00f1a", None, "Nu\u00f1ez", "7", 8), ("cut", None, None, None, 2)]
+
+
 def test_boundary_keys(spark):
     rows = [({"PREC_CODE": "12", "PREC_NAME": "A"}, "12", "A"),
             ({"PrecCode": "13", "PrecName": "B"}, "13", "B"),

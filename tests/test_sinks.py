@@ -30,3 +30,17 @@ def test_hot_partition_is_split_and_whole(spark, scratch_dir):
     assert back.count() == 200_030
     assert back.filter(F.col("dataset") == "hot").select(
         F.sum(F.col("votes").cast("long"))).first()[0] == sum(range(200_000))
+
+
+def test_empty_election_leaves_results_of_its_dataset(spark, scratch_dir):
+    from canvass.plans.legacy import LEGACY_COLUMNS, write_legacy_files
+
+    values = {"dataset": "d1", "candidate_id": 1, "reporting_level": "county", "jurisdiction": "A"}
+    template = ", ".join(f"'{values[c]}' AS {c}" if isinstance(values.get(c), str) else
+                         f"{values.get(c, 'NULL')} AS {c}" if c in values else f"'x' AS {c}"
+                         for c in LEGACY_COLUMNS)
+    results = spark.sql(f"SELECT {template} FROM range(4)")
+    manifest = spark.createDataFrame([("d1", 4), ("d1", 0), ("d2", 0)], "dataset string, row_count long")
+    write_legacy_files(spark, results, manifest, f"{scratch_dir}/legacy")
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/legacy/dataset=d1").count() == 4
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/legacy/dataset=d2").count() == 0
