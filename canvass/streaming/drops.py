@@ -10,7 +10,6 @@ order into the same kind of table.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ def stream_precinct_drops(spark: SparkSession, base_dir: str, run_id: str | None
     root = state_dir(spark, "precinct_drops", run_id)
     table = LatestCountTable(spark, f"{root}/latest")
     run_drop_stream(spark, precinct_drop_stream(spark, base_dir), f"{root}/checkpoint",
-                    lambda batch, _id: table.merge(batch, f"{root}/staging"))
+                    lambda batch, _id: table.merge(batch))
     return table.read()
 
 
@@ -85,7 +84,7 @@ def running_contest_leaders(spark: SparkSession, base_dir: str, run_id: str | No
     board = f"{root}/leaders"
 
     def on_batch(batch: DataFrame, _id: int) -> None:
-        files = table.merge(batch, f"{root}/staging")
+        files = table.merge(batch)
         if not files:
             return
         latest = table.read().filter(F.col("source_file").isin(files))
@@ -102,34 +101,12 @@ def running_contest_leaders(spark: SparkSession, base_dir: str, run_id: str | No
         return contest_leaders_from_latest(table.read()).select(*LEADER_COLUMNS)
 
 
-def drop_days(returns: DataFrame) -> list[_dt.date]:
-    """The UTC calendar days that hold drops, in order (one entry per day, not per row)."""
-    days = returns.select(utc_date(F.col("received_at")).alias("day")).distinct()
-    return sorted(r["day"] for r in days.collect())
-
-
-def upsert_daily_drops(spark: SparkSession, returns: DataFrame, table: LatestCountTable,
-                       days: list[_dt.date], days_per_merge: int | None = None,
-                       staging_root: str | None = None) -> None:
-    """Merge the drops of ``days`` in date order. ``days_per_merge=1`` merges one day at a time;
-    ``None`` merges the whole pending backlog at once, which gives the same table because the
-    merge is associative and idempotent."""
-    day = utc_date(F.col("received_at"))
-    step = days_per_merge or max(len(days), 1)
-    for i in range(0, len(days), step):
-        chunk = days[i:i + step]
-        table.merge(returns.filter(day.isin([F.lit(d) for d in chunk])), staging_root)
-
-
 def upsert_latest_precinct_counts(spark: SparkSession, base_dir: str,
-                                  days_per_merge: int | None = None,
                                   run_id: str | None = None) -> DataFrame:
-    """Keyed latest-count table after merging every day's drop in date order."""
-    root = state_dir(spark, "daily_upsert", run_id)
-    table = LatestCountTable(spark, f"{root}/latest")
-    returns = Tables(spark, base_dir).state_precinct_returns.select(*LATEST_COLUMNS)
-    upsert_daily_drops(spark, returns, table, drop_days(returns), days_per_merge,
-                       f"{root}/staging")
+    """Keyed latest-count table after merging the drops of each UTC day in date order."""
+    table = LatestCountTable(spark, f"{state_dir(spark, 'daily_upsert', run_id)}/latest")
+    returns = Tables(spark, base_dir).state_precinct_returns
+    table.merge_in_order(returns, utc_date(F.col("received_at")))
     return table.read()
 
 

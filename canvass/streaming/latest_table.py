@@ -1,21 +1,20 @@
-"""A keyed latest-count table stored as Parquet, with an idempotent merge.
+"""A keyed latest-count table stored as Parquet, with cheap and safe merges.
 
-The table is partitioned by ``source_file`` and a hash bucket of the key, so a merge rewrites
-only the partitions its batch touches. A merge reduces the batch by key, unions it with the
-touched partitions of the table, reduces again (the reduction is a max, so the result does not
-depend on order, batching or repeats) and replaces those partitions with a dynamic partition
-overwrite. Re-running a merge after a failure gives the same table.
+A merge reduces its batch by key, appends it as a folder of its own and then writes a new version: a
+small file that lists the folders in force, put in place by one rename. Readers see the newest version
+only, so a job that stops in between leaves the table as it was, and repeating a merge changes nothing:
+the reduction to the latest count is a maximum, whatever the order, batching or repeats. When the
+table has gathered many folders, they are reduced to one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from canvass.operators.latest import PRECINCT_KEY, latest_counts
+from canvass.operators.latest import latest_counts
 
 LATEST_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -26,70 +25,89 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("candidate", T.StringType()),
     T.StructField("votes", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
-LATEST_COLUMNS = [f.name for f in LATEST_SCHEMA.fields if f.name != "bucket"]
-PARTITION_COLUMNS = ["source_file", "bucket"]
+LATEST_COLUMNS = LATEST_SCHEMA.names
 
 
 def hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this process created."""
-    p, fs = hadoop_path(spark, path)
-    fs.delete(p, True)
+    """A path and its file system, whatever store it is in."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class LatestCountTable:
     """Latest count per ``(source_file, county_code, precinct_code, precinct_name, race,
-    candidate)`` at ``path``."""
+    candidate)`` at ``path``. One job at a time may write to it."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, max_folders: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in PRECINCT_KEY]), F.lit(self.buckets))
-        return df.withColumn("bucket", bucket.cast("int"))
-
-    def exists(self) -> bool:
-        p, fs = hadoop_path(self.spark, self.path)
-        return bool(fs.exists(p))
+        self.max_folders = max_folders
+
+    def _file(self, name: str):
+        return hadoop_path(self.spark, f"{self.path}/{name}")
+
+    def _newest(self) -> tuple[int, list[str]]:
+        """Number of the newest version and its folders; 0 and none before the first merge."""
+        folder, files = self._file("versions")
+        if not files.exists(folder):
+            return 0, []
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        number = max((int(n) for n in names if n.isdigit()), default=0)
+        if not number:
+            return 0, []
+        path, files = self._file(f"versions/{number:012d}")
+        stream = files.open(path)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return number, text.split()
+
+    def _put_in_force(self, folders: list[str]) -> None:
+        number = self._newest()[0] + 1
+        draft, files = self._file(f"versions/{uuid.uuid4().hex}.draft")
+        stream = files.create(draft)
+        stream.write(bytearray("\n".join(folders), "utf-8"))
+        stream.close()
+        if not files.rename(draft, self._file(f"versions/{number:012d}")[0]):
+            raise RuntimeError(f"another job has written version {number} of {self.path}")
 
     def read(self) -> DataFrame:
-        """The table's rows (without the bucket column); empty before the first merge."""
-        if not self.exists():
-            return self.spark.createDataFrame([], LATEST_SCHEMA).select(*LATEST_COLUMNS)
-        return self.spark.read.schema(LATEST_SCHEMA).parquet(self.path).select(*LATEST_COLUMNS)
-
-    def merge(self, batch: DataFrame, staging_root: str | None = None) -> list[str]:
-        """Upsert ``batch``: a batch row replaces the stored row when it is later, or equally
-        late with more votes; new keys are inserted; nothing is deleted. Returns the source
-        files the batch touched."""
-        reduced = self._bucketed(latest_counts(batch.select(*LATEST_COLUMNS)))
-        reduced = reduced.checkpoint()
-        touched = reduced.select(*PARTITION_COLUMNS).distinct().collect()
-        if not touched:
-            return []
-        files = sorted({r["source_file"] for r in touched})
-        buckets = sorted({r["bucket"] for r in touched})
-        merged = reduced
-        if self.exists():
-            current = self.spark.read.schema(LATEST_SCHEMA).parquet(self.path).filter(
-                F.col("source_file").isin(files) & F.col("bucket").isin(buckets))
-            merged = self._bucketed(latest_counts(
-                current.select(*LATEST_COLUMNS).unionByName(reduced.select(*LATEST_COLUMNS))))
-        stage = f"{staging_root or self.path + '_staging'}/{uuid.uuid4().hex}"
-        (merged.select(*LATEST_COLUMNS, "bucket").hint("rebalance", *PARTITION_COLUMNS)
-         .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage))
-        staged = self.spark.read.schema(LATEST_SCHEMA).parquet(stage)
-        (staged.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLUMNS).parquet(self.path))
-        remove_own_folder(self.spark, stage)
+        """The table's rows; none before the first merge."""
+        folders = self._newest()[1]
+        if not folders:
+            return self.spark.createDataFrame([], LATEST_SCHEMA)
+        rows = self.spark.read.schema(LATEST_SCHEMA).parquet(*[f"{self.path}/{f}" for f in folders])
+        return latest_counts(rows).select(*LATEST_COLUMNS)
+
+    def merge(self, batch: DataFrame) -> list[str]:
+        """Upsert ``batch``: a batch row replaces the stored row when it is later, or equally late with
+        more votes; new keys are inserted; nothing is deleted. Returns the source files in the batch."""
+        folder = f"batches/{uuid.uuid4().hex}"
+        latest_counts(batch.select(*LATEST_COLUMNS)).select(*LATEST_COLUMNS).write.parquet(
+            f"{self.path}/{folder}")
+        added = self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.path}/{folder}")
+        files = sorted(r[0] for r in added.select("source_file").distinct().collect())
+        if files:
+            self._put_in_force([*self._newest()[1], folder])
+            self.compact()
         return files
+
+    def merge_in_order(self, rows: DataFrame, batch: Column) -> int:
+        """Merge the batches of ``rows`` one after another, in the order of ``batch``; returns how many.
+        The rows are read once; each batch then is a merge of its own, with its own version."""
+        folder = f"batches/{uuid.uuid4().hex}"
+        split = rows.select(*LATEST_COLUMNS, batch.cast("string").alias("batch"))
+        split.repartition("batch").write.partitionBy("batch").parquet(f"{self.path}/{folder}")
+        path, files = self._file(folder)
+        batches = sorted(f.getPath().getName() for f in files.listStatus(path) if f.isDirectory())
+        for name in batches:
+            self._put_in_force([*self._newest()[1], f"{folder}/{name}"])
+        self.compact()
+        return len(batches)
+
+    def compact(self) -> None:
+        """Reduce the table to one folder once it has more than ``max_folders``."""
+        if len(self._newest()[1]) > self.max_folders:
+            folder = f"batches/{uuid.uuid4().hex}"
+            self.read().write.parquet(f"{self.path}/{folder}")
+            self._put_in_force([folder])

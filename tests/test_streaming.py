@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 
 from canvass.operators.latest import latest_counts
 from canvass.sources.tables import SCHEMAS
@@ -34,7 +35,7 @@ def same(a, b):
 def test_merge_is_order_free_and_idempotent(spark, scratch_dir):
     df = made_up_drops(spark)
     want = latest_counts(df).select(*LATEST_COLUMNS)
-    one = LatestCountTable(spark, f"{scratch_dir}/one", buckets=4)
+    one = LatestCountTable(spark, f"{scratch_dir}/one", max_folders=2)
     for part in reversed(df.randomSplit([1.0, 1.0, 1.0], seed=3)):
         one.merge(part)
     assert same(one.read(), want)
@@ -42,18 +43,32 @@ def test_merge_is_order_free_and_idempotent(spark, scratch_dir):
     assert same(one.read(), want)
 
 
-def test_daily_batches_equal_backlog_merge(spark, scratch_dir):
+def test_one_merge_for_each_day(spark, scratch_dir):
     df = made_up_drops(spark)
-    daily = LatestCountTable(spark, f"{scratch_dir}/daily", buckets=2)
-    days = drops.drop_days(df)
-    assert len(days) == 3
-    drops.upsert_daily_drops(spark, df, daily, days, days_per_merge=1)
-    backlog = LatestCountTable(spark, f"{scratch_dir}/backlog", buckets=2)
-    drops.upsert_daily_drops(spark, df, backlog, days)
-    assert same(daily.read(), backlog.read())
+    daily = LatestCountTable(spark, f"{scratch_dir}/daily")
+    assert daily.merge_in_order(df, df.received_at.cast("date")) == 3
+    assert daily._newest()[0] == 3
     assert same(daily.read(), latest_counts(df).select(*LATEST_COLUMNS))
 
 
+def test_stop_between_the_steps_of_a_merge(spark, scratch_dir, monkeypatch):
+    df = made_up_drops(spark)
+    table = LatestCountTable(spark, f"{scratch_dir}/table")
+    table.merge(df.limit(2))
+    before, files = table.read().collect(), {*os.listdir(f"{scratch_dir}/table/batches")}
+
+    def stop(folders):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "_put_in_force", stop)
+        table.merge(df)
+    assert table.read().collect() == before
+    table.merge(df)
+    assert same(table.read(), latest_counts(df).select(*LATEST_COLUMNS))
+    assert files < {*os.listdir(f"{scratch_dir}/table/batches")}
+
+
 def test_stream_over_many_files_and_restart(spark, scratch_dir):
     df = made_up_drops(spark)
     base = f"{scratch_dir}/feed"
