@@ -62,8 +62,9 @@ class LatestCountTable:
         stream.close()
         return number, text.split()
 
-    def _put_in_force(self, folders: list[str]) -> None:
-        number = self._newest()[0] + 1
+    def _put_in_force(self, folders: list[str], number: int | None = None) -> None:
+        """Write version ``number``, by default the next one."""
+        number = number or self._newest()[0] + 1
         draft, files = self._file(f"versions/{uuid.uuid4().hex}.draft")
         stream = files.create(draft)
         stream.write(bytearray("\n".join(folders), "utf-8"))
@@ -100,8 +101,10 @@ class LatestCountTable:
         split.repartition("batch").write.partitionBy("batch").parquet(f"{self.path}/{folder}")
         path, files = self._file(folder)
         batches = sorted(f.getPath().getName() for f in files.listStatus(path) if f.isDirectory())
+        number, live = self._newest()
         for name in batches:
-            self._put_in_force([*self._newest()[1], f"{folder}/{name}"])
+            number, live = number + 1, [*live, f"{folder}/{name}"]
+            self._put_in_force(live, number)
         self.compact()
         return len(batches)
 
