@@ -10,6 +10,9 @@ together:
 2. Runs whose hash occurs once can't repeat and are left. Of equal runs one stands for all.
 3. Tasks receive the texts of the remaining runs of a hash together, sort their suffixes in two
    stages and compare neighbours. The answer goes back to every place of the run.
+4. Very many runs can share a hash, as around a short footer that stands in much of the corpus.
+   Their starts are dealt out again by two hashes of the whole ``length``-byte string, so that no
+   task has to hold such a group.
 
 Nothing is sampled or capped: the hashes only decide which strings meet.
 """
@@ -23,14 +26,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.blocks import (
-    BYTE_CODES, find_runs_of_minimum, running_hash, span_hash, text_blocks)
+    BYTE_CODES, find_runs_of_minimum, mix, running_hash, span_hash, text_blocks)
 from canvass.llm.tables import corpus_table, stored
 
+#: Starts that a task compares at once; a hash with more of them is crowded.
 BLOCK_STARTS = 1 << 18
+BATCH_STRINGS = 1 << 15
+_OTHER_CODES = mix(BYTE_CODES)
 
 
 def smaller_than_successor(data: np.ndarray) -> np.ndarray:
@@ -147,7 +153,8 @@ def _struct_lists(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
 def _texts_of_runs(docs: DataFrame, runs: DataFrame, text: str, length: int) -> DataFrame:
     """The bytes of each distinct run, cut from the text that stands for it."""
     wanted = runs.groupBy("place._key").agg(F.collect_list(F.struct(
-        F.col("place.start").alias("start"), "starts", "anchor", "run", "copies")).alias("_runs"))
+        F.col("place.start").alias("start"), "starts", "anchor", "run", "copies",
+        "crowded")).alias("_runs"))
     found = docs.join(wanted, "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +166,12 @@ def _texts_of_runs(docs: DataFrame, runs: DataFrame, text: str, length: int) ->
                 raw = data.tobytes()
                 pieces = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(runs_of[c]) for c in ("anchor", "run", "starts", "copies")),
+                    [*(pa.array(runs_of[c]) for c in ("anchor", "run", "starts", "copies", "crowded")),
                      pa.array(pieces, pa.binary())],
-                    names=["anchor", "run", "starts", "copies", "piece"])
+                    names=["anchor", "run", "starts", "copies", "crowded", "piece"])
 
-    return found.mapInArrow(cut, "anchor long, run long, starts int, copies long, piece binary")
+    return found.mapInArrow(
+        cut, "anchor long, run long, starts int, copies long, crowded boolean, piece binary")
 
 
 def _repeated_in_group(pieces: list[bytes], starts: np.ndarray, length: int) -> list[np.ndarray]:
@@ -179,8 +187,7 @@ def _repeated_in_group(pieces: list[bytes], starts: np.ndarray, length: int) ->
 
 def _match_runs(pieces: DataFrame, length: int) -> DataFrame:
     """``(run, first, past)``: ranges of starts in a run that are repeated. Runs of one anchor are
-    compared together; an anchor with more starts than a block is compared part by part, every part
-    with every other, so that memory stays bounded."""
+    compared together, so an anchor must not have more starts than a block."""
 
     def solve(rows: list[tuple[int, int, int, int, bytes]]) -> pa.RecordBatch:
         starts = np.array([r[2] for r in rows])
@@ -190,14 +197,10 @@ def _match_runs(pieces: DataFrame, length: int) -> DataFrame:
         single[1:] &= anchors[1:] != anchors[:-1]
         single[:-1] &= anchors[1:] != anchors[:-1]
         open_rows = np.flatnonzero(~single | np.array([r[3] == 1 for r in rows]))
-        parts = np.split(open_rows, np.flatnonzero(np.diff(
-            np.cumsum(starts[open_rows]) // BLOCK_STARTS)) + 1) if len(open_rows) else []
-        for i, part in enumerate(parts):
-            for other in parts[i + 1:] or [part[:0]]:
-                chosen = np.concatenate([part, other])
-                for row, mask in zip(chosen, _repeated_in_group(
-                        [rows[k][4] for k in chosen], starts[chosen], length), strict=True):
-                    masks[row] = masks[row] | mask
+        if len(open_rows):
+            for row, mask in zip(open_rows, _repeated_in_group(
+                    [rows[k][4] for k in open_rows], starts[open_rows], length), strict=True):
+                masks[row] = masks[row] | mask
         flags = np.concatenate([np.append(m, False) for m in masks])
         edges = np.flatnonzero(np.diff(np.concatenate([[False], flags]).astype(np.int8)))
         first, past = edges[::2], edges[1::2]
@@ -220,21 +223,56 @@ def _match_runs(pieces: DataFrame, length: int) -> DataFrame:
         if rows:
             yield solve(rows)
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    columns = pieces.select("anchor", "run", "starts", "copies", "piece")
+    return columns.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         match, "run long, first int, past int")
 
 
+def _match_crowded_runs(pieces: DataFrame, length: int) -> DataFrame:
+    """The same ranges as :func:`_match_runs`, for anchors with any number of runs: strings are
+    counted one by one, by 128 bits of hash."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in text_blocks(batch, "piece"):
+                sums = [running_hash(codes[data]) for codes in (BYTE_CODES, _OTHER_CODES)]
+                bounds = np.cumsum([0, *(np.diff(offsets) - length + 1)])
+                for begin in range(0, bounds[-1], BATCH_STRINGS):
+                    string = np.arange(begin, min(begin + BATCH_STRINGS, bounds[-1]))
+                    owner = np.searchsorted(bounds, string, "right") - 1
+                    at = string - bounds[owner]
+                    start = offsets[owner] + at
+                    low, high = (span_hash(x, start, start + length).view(np.int64) for x in sums)
+                    run, copies = (part.column(i).take(pa.array(owner)) for i in (0, 1))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(low), pa.array(high), run, copies, pa.array(at.astype(np.int32))],
+                        names=["low", "high", "run", "copies", "at"])
+
+    strings = pieces.select("run", "copies", "piece").mapInArrow(
+        spell, "low long, high long, run long, copies long, at int")
+    repeated = stored(strings.groupBy("low", "high").agg(F.sum("copies").alias("n")).where(
+        "n > 1").select("low", "high"), "repeated-strings")
+    places = strings.join(repeated, ["low", "high"]).select("run", "at")
+    stretch = F.col("at") - F.row_number().over(Window.partitionBy("run").orderBy("at"))
+    return places.withColumn("stretch", stretch).groupBy("run", "stretch").agg(
+        F.min("at").alias("first"), (F.max("at") + 1).alias("past")).select("run", "first", "past")
+
+
 def find_repeated_passages(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
     """``docs`` with ``_key`` (a hash of the row's text and its first column) and ``_spans``: the
     byte ranges covered by repeated strings of ``length`` bytes, unordered and overlapping."""
     keyed = docs.withColumn("_key", F.xxhash64(text, docs.columns[0]))
     runs = _runs(keyed, text, length)
-    shared = runs.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1").select("anchor")
+    shared = runs.groupBy("anchor").agg(
+        F.sum("weight").alias("n"), (F.sum("starts") > BLOCK_STARTS).alias("crowded")).where(
+        "n > 1").select("anchor", "crowded")
     candidates = stored(runs.join(shared, "anchor"), "repeated-runs")
     distinct = candidates.groupBy("run").agg(
         F.first("anchor").alias("anchor"), F.first("starts").alias("starts"),
-        F.count("*").alias("copies"), F.min(F.struct("_key", "start")).alias("place"))
-    repeated = _match_runs(_texts_of_runs(keyed, distinct, text, length), length)
+        F.first("crowded").alias("crowded"), F.count("*").alias("copies"), F.min(F.struct("_key", "start")).alias("place"))
+    pieces = stored(_texts_of_runs(keyed, distinct, text, length), "run-texts")
+    repeated = _match_runs(pieces.where("not crowded"), length).union(
+        _match_crowded_runs(pieces.where("crowded"), length))
     spans = candidates.select("_key", "start", "run").join(repeated, "run").groupBy("_key").agg(
         F.collect_list(F.struct((F.col("start") + F.col("first")).alias("begin"), (
             F.col("start") + F.col("past") - 1 + length).alias("end"))).alias("_spans"))

@@ -2,7 +2,9 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from canvass.llm import suffix_dedup
 from canvass.llm.suffix_dedup import (
     common_prefixes, remove_repeated_passages, repeated_starts, sort_suffixes)
 from tests.llm.texts import documents, prose
@@ -33,6 +35,24 @@ def test_removal_matches_brute_force(spark):
     assert [r.kept for r in got[:2]] == ["s0", "s1"]
 
 
+def test_no_task_compares_all_texts_around_a_common_footer(spark, monkeypatch):
+    compared, match = [], suffix_dedup._match_runs
+
+    def watched(pieces, length):
+        compared.append(pieces.groupBy("anchor").agg(F.sum("starts").alias("n")).agg(F.max("n")).first()[0])
+        return match(pieces, length)
+
+    monkeypatch.setattr(suffix_dedup, "BLOCK_STARTS", 500)
+    monkeypatch.setattr(suffix_dedup, "_match_runs", watched)
+    short, long = prose(20, 60)[:180], prose(21, 90)[:260]
+    texts = [f"{prose(100 + i, 30)}{short if i % 2 else long}{prose(200 + i, 30)}" for i in range(60)]
+    texts += [texts[0], texts[1], "ab" * 900, short * 3]
+    got = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got] == list(
+        brute_force(texts, 200))
+    assert max(n or 0 for n in compared) <= 500
+
+
 def test_repeated_rows_and_no_rows(spark):
     text = prose(8, 60)
     docs = spark.createDataFrame([(1, text), (1, text), (None, prose(9, 60))], "doc_id long, text string")
