@@ -4,7 +4,10 @@ A notice and a stretch of text that holds it share most of their five-word shing
 notice, texts are covered by overlapping windows, one of which holds the whole notice and is at most
 about three times as long. Their similarity is then at least 0.28, and since every one of 32 bands has a
 single coordinate, a notice is missed with a probability below one in 30,000. A notice found this way
-counts only if the text really has the wanted share of its shingles.
+counts only if the text really has the wanted share of its shingles. Short notices differ from those of
+other licenses or versions by a word or two, so they have to be there whole.
+
+Short wordings such as "under the MIT License" are looked up word by word.
 
 Texts are scanned whole, in blocks of bounded size, without a shuffle.
 """
@@ -20,10 +23,13 @@ from pyspark.sql import functions as F
 
 from canvass.llm.blocks import (
     LOWER, find_words, mix, running_hash, span_hash, text_blocks, word_hashes)
+from canvass.llm.license_names import license_phrases, license_texts
 from canvass.llm.tables import corpus_table
 
 SHINGLE_WORDS = 5
 BANDS = 32
+#: Below so many shingles, a notice has to be whole.
+LOOSE_SHINGLES = 4 * SHINGLE_WORDS
 
 #: Notices by the identifier of their license.
 NOTICES = {
@@ -90,11 +96,59 @@ def window_minima(values: np.ndarray, largest: int) -> Iterator[tuple[int, int,
         size, step = size * 2, wider
 
 
+class PhraseTable:
+    """Finds exact sequences of words, whatever stands between the words."""
+
+    def __init__(self, phrases: Mapping[str, str]) -> None:
+        by_size: dict[int, dict[int, str]] = {}
+        first = set()
+        for phrase, name in phrases.items():
+            data = LOWER[np.frombuffer(phrase.encode(), np.uint8)]
+            starts, ends, _ = find_words(data, np.array([0, len(data)]), _NO_WORD)
+            words = word_hashes(data, starts, ends)
+            whole = span_hash(running_hash(words), np.array([0]), np.array([len(words)]))
+            by_size.setdefault(len(words), {})[int(whole[0])] = name
+            first.add(int(words[0]))
+        self.first = np.array(sorted(first), np.uint64)
+        self.by_size = sorted(by_size.items(), reverse=True)
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str, int, int]]:
+        """``(text, name, begin, end)`` of the longest phrase at each place."""
+        lowered = LOWER[data]
+        starts, ends, bounds = find_words(lowered, offsets, _NO_WORD)
+        words = word_hashes(lowered, starts, ends)
+        at, sums = np.flatnonzero(np.isin(words, self.first)), running_hash(words)
+        text = np.searchsorted(bounds, at, "right") - 1
+        for size, names in self.by_size:
+            fits = np.flatnonzero(at + size <= bounds[text + 1])
+            hashes = span_hash(sums, at[fits], at[fits] + size)
+            hit = np.isin(hashes, np.array(list(names), np.uint64))
+            for k, value in zip(fits[hit].tolist(), hashes[hit].tolist(), strict=True):
+                i = int(text[k])
+                yield (i, names[value], int(starts[at[k]] - offsets[i]),
+                       int(ends[at[k] + size - 1] - offsets[i]))
+            left = np.ones(len(at), bool)
+            left[fits[hit]] = False
+            at, text = at[left], text[left]
+
+
+def best_texts(rows: list[tuple]) -> list[tuple]:
+    """``rows`` without whole license texts (``.../text``) that overlap a better match of another:
+    the texts of related licenses have most of their words in common."""
+    texts = [r for r in rows if r[1].endswith("/text")]
+    return [r for r in rows if not r[1].endswith("/text") or not any(
+        o[0] == r[0] and o[4] > r[4] and o[2] < r[3] and r[2] < o[3] for o in texts)]
+
+
 def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id",
-                 text: str = "text", share: float = 0.8) -> DataFrame:
+                 text: str = "text", share: float = 0.8,
+                 phrases: Mapping[str, str] | None = None) -> DataFrame:
     """``(key, notice, share, begin, end)`` for every notice in every text: the share of the notice's
     shingles, at least ``share``, and the bytes from the first to the last of them.
 
+    ``phrases`` are short wordings of any length with the notice they stand for; of wordings that start
+    at one place the longest counts.
+
     A notice that is repeated within its own length counts once. Notices of fewer than five words
     can't be looked for. A null text has no notice; a null key is kept as it is."""
     wanted = {}
@@ -107,6 +161,9 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
     sizes: dict[int, list[str]] = {}
     for name, shingles in wanted.items():
         sizes.setdefault(window_size(len(shingles)), []).append(name)
+    lows = [{size: np.array([((wanted[n] * factor) >> np.uint64(32)).min() for n in names], np.uint32)
+             for size, names in sizes.items()} for factor in _FACTORS]
+    table = PhraseTable(phrases or {})
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = docs.select(key).schema.add("notice", "string").add("share", "double").add(
         "begin", "long").add("end", "long")
@@ -114,13 +171,10 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
     def near(shingles: np.ndarray) -> set[tuple[str, int, int]]:
         """Windows ``(notice, start, size)`` that agree with a notice in some band."""
         found = set()
-        for factor in _FACTORS:
+        for factor, low_of in zip(_FACTORS, lows, strict=True):
             for size, step, minima in window_minima(
                     ((shingles * factor) >> np.uint64(32)).astype(np.uint32), max(sizes)):
-                names = sizes.get(size, [])
-                lows = np.array([((wanted[n] * factor) >> np.uint64(32)).min() for n in names],
-                                np.uint32)
-                for name, low in zip(names, lows, strict=True):
+                for name, low in zip(sizes.get(size, ()), low_of.get(size, ()), strict=True):
                     found.update((name, int(k) * step, size) for k in np.flatnonzero(minima == low))
         return found
 
@@ -128,7 +182,7 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
         for batch in batches:
             for part, data, offsets in text_blocks(batch, "text"):
                 shingles, bounds, begins, ends = ordered_shingles(data, offsets)
-                rows = set()
+                rows = {(*found, 1.0) for found in table.find(data, offsets)}
                 for name, start, size in near(shingles) if len(shingles) else ():
                     notice = wanted[name]
                     first = np.searchsorted(bounds, start, "right") - 1
@@ -140,7 +194,7 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
                         if not len(hits):
                             continue
                         have = len(set(shingles[hits].tolist())) / len(notice)
-                        if have >= share:
+                        if have >= (share if len(notice) >= LOOSE_SHINGLES else 1):
                             rows.add((i, name, int(begins[hits[0]] - offsets[i]),
                                       int(ends[hits[-1]] - offsets[i]), have))
                 kept: list[tuple] = []
@@ -150,6 +204,7 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
                                max(row[4], kept[-1][4]))
                         kept.pop()
                     kept.append(row)
+                kept = best_texts(kept)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array([r[0] for r in kept], pa.int64())),
                      pa.array([r[1] for r in kept], pa.string()),
@@ -162,4 +217,5 @@ def scan_notices(docs: DataFrame, notices: Mapping[str, str], key: str = "doc_id
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices in every document."""
-    return scan_notices(corpus_table(spark, base_dir, "documents"), NOTICES)
+    return scan_notices(corpus_table(spark, base_dir, "documents"), NOTICES | license_texts(),
+                        phrases=license_phrases())

@@ -1,5 +1,6 @@
 import pytest
 
+from canvass.llm.license_names import license_phrases, license_texts
 from canvass.llm.license_scan import NOTICES, scan_notices
 from tests.llm.texts import documents, prose
 
@@ -22,3 +23,22 @@ def test_odd_texts(spark):
     assert scan_notices(documents(spark, texts).limit(0), NOTICES).count() == 0
     with pytest.raises(ValueError):
         scan_notices(documents(spark, texts), {"x": "too short"})
+
+
+def test_usual_wordings_and_whole_texts(spark):
+    wordings = {
+        "Licensed under the MIT License": {"MIT"}, "SPDX-License-Identifier: ISC": {"ISC"},
+        "You may use it under the terms of the GNU Lesser General Public License v2.1": {"LGPL-2.1"},
+        "distributed under the AGPLv3": {"AGPL-3.0"}, "available under CC0": {"CC0-1.0"},
+        "made available under the Eclipse Public License 2.0": {"EPL-2.0"},
+        "shared under a Creative Commons Attribution-ShareAlike 3.0 Unported License": {"CC-BY-SA-3.0/long"},
+        "This work is licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "They live under the bridge and have no license": set()}
+    bodies = license_texts()
+    texts = [f"{prose(i, 40)} {w}. {prose(i + 50, 40)}" for i, w in enumerate(wordings)]
+    texts += [f"{prose(i, 40)}\n{body}" for i, body in enumerate(bodies.values())]
+    got = scan_notices(documents(spark, texts), NOTICES | bodies, phrases=license_phrases()).collect()
+    found = [{r.notice for r in got if r.doc_id == i} for i in range(len(texts))]
+    assert found[:len(wordings)] == list(wordings.values())
+    assert [{n for n in names if n.endswith("/text")} for names in found[len(wordings):]] == [
+        {name} for name in bodies]
