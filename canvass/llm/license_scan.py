@@ -91,7 +91,7 @@ def window_minima(values: np.ndarray, largest: int) -> Iterator[tuple[int, int,
             return
         wider = max(1, size // 2)
         later = np.full(len(minima), np.iinfo(values.dtype).max, values.dtype)
-        later[:len(minima) - size // step] = minima[size // step:]
+        later[:max(0, len(minima) - size // step)] = minima[size // step:]
         minima = np.minimum(minima, later)[::wider // step]
         size, step = size * 2, wider
 

@@ -42,3 +42,9 @@ def test_usual_wordings_and_whole_texts(spark):
     assert found[:len(wordings)] == list(wordings.values())
     assert [{n for n in names if n.endswith("/text")} for names in found[len(wordings):]] == [
         {name} for name in bodies]
+
+
+def test_a_few_words_alone(spark):
+    texts = spark.createDataFrame([(n, " ".join(["word"] * n)) for n in range(1, 20)], "doc_id long, text string")
+    for n in (7, 9, 16):
+        assert scan_notices(texts.where(f"doc_id = {n}"), NOTICES).count() == 0
