@@ -1,7 +1,8 @@
 """Line-first quality rules for documents, as DataFrame expressions only.
 
 Each line of a text is judged on its own: blank lines, menus, boilerplate notices and lines made
-of symbols or shouting are removed. A document is then rejected when the removal takes too much
+of symbols or shouting are removed. Of a line that has a notice among other text, only the sentences
+with the notice go. A document is then rejected when the removal takes too much
 of it, when it is very short, or when it keeps repeating the same word sequences. All rules are
 built-in functions over one row, so there is no shuffle and a row needs memory for its own text
 only.
@@ -22,6 +23,9 @@ BOILERPLATE = (
     "cookie policy", "cookie settings", "privacy policy", "terms of use", "terms of service",
     "all rights reserved", "enable javascript", "subscribe to", "sign up for", "click here",
     "lorem ipsum", "licensed under", "released under")
+#: A longer sentence only mentions such a phrase.
+NOTICE_CHARS = 300
+SENTENCE_GAP = r"(?<=[.!?])\s+"
 #: Entries of a menu on one line, and a short line that opens with a menu word.
 SEPARATORS = ("|", "»", "›")
 MENU_ENTRIES = r"([|»›][^|»›.]{0,40}){3}"
@@ -39,17 +43,23 @@ def _any_in(body: Column, phrases: tuple[str, ...]) -> Column:
     return found
 
 
+def _without_notices(line: Column) -> Column:
+    """``line`` without the sentences that are notices; empty if they are most of it."""
+    others = F.array_join(F.filter(F.split(line, SENTENCE_GAP), lambda s: (
+        F.length(s) > NOTICE_CHARS) | ~_any_in(F.lower(s), BOILERPLATE)), " ")
+    rest = F.when(2 * F.length(others) >= F.length(line), others).otherwise("")
+    return F.when(_any_in(F.lower(line), BOILERPLATE), rest).otherwise(line)
+
+
 def _line_passes(line: Column, noise_per_char: float, max_bare_words: int) -> Column:
     """True for a line of running text. The columns ``has_*`` say whether the document has any
     candidate for a rule, so most lines are judged without its pattern."""
     last = F.substring(F.rtrim(line), -1, 1)
     many_words = rf"^\s*(\S+\s+){{{max_bare_words}}}\S"
     marks = F.regexp_count(line, F.lit(NOISE_MARK))
-    notice = _any_in(F.lower(line), BOILERPLATE)
     return ((last.isin(*SENTENCE_END) | line.rlike(many_words))
             & ~line.rlike(MENU_WORD)
             & ~(F.col("has_menu") & line.rlike(MENU_ENTRIES))
-            & ~(F.col("has_notice") & notice)
             & (~F.col("has_marks") | (marks <= F.length(line) * F.lit(noise_per_char))))
 
 
@@ -72,8 +82,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", max_lost: float = 0
     * ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines
       with a word that equal an earlier line), ``n_repeat_words`` (words inside a three-word
       window that the text has twice or more);
-    * ``cleaned_text``: the lines that pass, and ``lost``: the share of word-bearing characters
-      in removed lines;
+    * ``cleaned_text``: the lines that pass, without notices, and ``lost``: the share of word-bearing characters
+      that were removed;
     * ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_pct`` percent
       of them repeated; ``kept``: not ``base_failed`` and ``lost`` at most ``max_lost``.
 
@@ -98,7 +108,8 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", max_lost: float = 0
     windowed = hashed.select(
         "row", "n", "word_chars", "n_symbols", "lines",
         _three_word_windows(F.col("hashes"), F.col("n")).alias("windows"),
-        F.filter("lines", lambda x: _line_passes(x, noise_per_char, max_bare_words))
+        F.filter(F.when(F.col("has_notice"), F.transform("lines", _without_notices)).otherwise(
+            F.col("lines")), lambda x: _line_passes(x, noise_per_char, max_bare_words))
         .alias("good"))
     repeated = F.filter("windows", lambda x, j: (
         (x["h"] == F.get("windows", j - 1)["h"]) | (x["h"] == F.get("windows", j + 1)["h"])))

@@ -33,5 +33,15 @@ def test_measures_and_verdicts(spark):
     assert notices.split("\n")[0] not in got[2].cleaned_text and got[0].cleaned_text == good
 
 
+def test_a_notice_does_not_take_the_text_around_it(spark):
+    before, after = prose(7, 900) + ".", prose(8, 900) + "."
+    endless = f"{prose(9, 900)} click here {prose(10, 900)}".replace(".", "")
+    texts = [f"{before} Click here to read our privacy policy. {after}", endless,
+             f"{before}\n(c) Example Ltd. All rights reserved."]
+    got = apply_quality_rules(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.cleaned_text for r in got] == [f"{before} {after}", texts[1], before]
+    assert all(r.kept and r.lost < 0.01 for r in got)
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(documents(spark, ["x"]).limit(0)).count() == 0
