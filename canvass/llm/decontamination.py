@@ -23,6 +23,8 @@ WINDOW_WORDS = 10
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rows of at most four numbers, so a broadcast stays below 32 MB.
 BROADCAST_ROWS = 1_000_000
+#: Words by which a near passage may be longer or shorter between its rare words.
+SLACK_WORDS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -40,20 +42,22 @@ def _postings(docs: DataFrame, items: DataFrame, text: str) -> DataFrame:
         checked_broadcast(vocabulary, BROADCAST_ROWS), "term")
 
 
-def _rare_words(items: DataFrame, postings: DataFrame, window: int) -> DataFrame:
-    """``(item, term, place)`` of the two rarest words of each window of each item."""
+def _rare_words(items: DataFrame, postings: DataFrame, window: int, each: int = 2,
+                absent: bool = True) -> DataFrame:
+    """``(item, term, place)`` of the ``each`` rarest words of each window of each item. Words that no
+    document has are the rarest, or with ``absent=False`` are passed over."""
     counts = postings.groupBy("term").agg(F.count("*").alias("uses"))
     places = items.select("item", "n", F.posexplode("words").alias("place", "word")).select(
         "item", "n", "place", F.xxhash64("word").alias("term"))
-    rated = places.join(checked_broadcast(counts, BROADCAST_ROWS), "term", "left").groupBy(
+    rated = places.join(checked_broadcast(counts, BROADCAST_ROWS), "term", "left" if absent else "inner").groupBy(
         "item", "n").agg(F.sort_array(F.collect_list(F.struct(
             "place", F.coalesce("uses", F.lit(0)).alias("uses"), "term"))).alias("rated"))
     rarest = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.col("n") - window, F.lit(0))),
+        F.sequence(F.lit(0), F.greatest(F.size("rated") - window, F.lit(0))),
         lambda i: F.slice(F.sort_array(F.transform(
             F.slice("rated", i + 1, window),
             lambda x: F.struct(x["uses"].alias("uses"), x["place"].alias("place"),
-                               x["term"].alias("term")))), 1, 2)))
+                               x["term"].alias("term")))), 1, each)))
     return rated.select("item", F.explode(F.array_distinct(rarest)).alias("r")).select(
         "item", "r.term", "r.place")
 
@@ -105,18 +109,38 @@ def find_near_passages(docs: DataFrame, benchmark: DataFrame, slack: int, text:
                        item: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
                        least: int = 3) -> DataFrame:
     """``(row, item_id, begin)``: places where at least ``least`` of the rare words of an item stand
-    within ``slack`` words of their expected distance, whatever is between them."""
+    within ``slack`` words of their expected distance, whatever is between them. An item of fewer
+    words needs all of them."""
     items = stored(_benchmark_items(benchmark, item, item_text), "benchmark-items")
     postings = stored(_postings(docs, items, text), "postings")
-    rare = checked_broadcast(_rare_words(items, postings, window), BROADCAST_ROWS)
+    rare = checked_broadcast(_rare_words(items, postings, window, least, False), BROADCAST_ROWS)
     shift, width = F.col("at") - F.col("place"), 2 * max(slack, 1)
     zones = F.array(F.struct(F.lit(0).alias("grid"), F.floor(shift / width).alias("zone")),
                     F.struct(F.lit(1).alias("grid"), F.floor((shift + slack) / width).alias("zone")))
     met = postings.join(rare, "term").select(
         "row", "item", "place", shift.alias("shift"), F.explode(zones).alias("zone")).groupBy(
         "row", "item", "zone").agg(F.count_distinct("place").alias("met"),
-                                   F.min("shift").alias("begin")).where(F.col("met") >= least)
-    return met.join(items, "item").select("row", "item_id", "begin").distinct()
+                                   F.min("shift").alias("begin"))
+    return met.join(items, "item").where(F.col("met") >= F.least(F.lit(least), "n")).select(
+        "row", "item_id", "begin").distinct()
+
+
+def measure_near_passages(docs: DataFrame, benchmark: DataFrame, slack: int = SLACK_WORDS,
+                          text: str = "text", item: str = "item_id", item_text: str = "text",
+                          window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` plus ``n_near_items`` and ``near_items_sha256``: the items of which a text has a passage
+    at least nearly, with words changed, added or left out. Ids are digested as in
+    :func:`measure_contamination`; existing columns of these names are replaced."""
+    added = ["n_near_items", "near_items_sha256"]
+    docs = docs.select(*[c for c in docs.columns if c not in (*added, "row")],
+                       F.xxhash64(text).alias("row"))
+    near = stored(find_near_passages(docs, benchmark, slack, text, item, item_text, window).groupBy(
+        "row").agg(F.sort_array(F.collect_set("item_id")).alias("ids")).select(
+        "row", F.size("ids").cast("long").alias(added[0]),
+        F.sha2(F.array_join("ids", ","), 256).alias(added[1])), "near-passages")
+    return docs.join(checked_broadcast(near, BROADCAST_ROWS // 4), "row", "left").drop("row").withColumns({
+        added[0]: F.coalesce(added[0], F.lit(0)),
+        added[1]: F.coalesce(added[1], F.sha2(F.lit(""), 256))})
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -148,6 +172,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "te
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Benchmark words in every document."""
+    """Benchmark words in every document, and the items it has at least nearly."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    return measure_contamination(docs, corpus_table(spark, base_dir, "benchmark")).drop("text")
+    benchmark = corpus_table(spark, base_dir, "benchmark")
+    return measure_near_passages(measure_contamination(docs, benchmark), benchmark).drop("text")

@@ -1,7 +1,8 @@
 import hashlib
 import re
 
-from canvass.llm.decontamination import find_near_passages, measure_contamination
+from canvass.llm.decontamination import (
+    find_near_passages, measure_contamination, measure_near_passages)
 from pyspark.sql import functions as F
 from tests.llm.texts import documents, prose
 
@@ -54,3 +55,14 @@ def test_near_passages_allow_words_in_between(spark):
     benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
     assert {(r.row, r.item_id) for r in find_near_passages(docs, benchmark, slack=3).collect()} == {
         (0, "1")}
+
+
+def test_near_passages_of_short_items_and_with_changed_words(spark):
+    short, long = prose(15, 8), prose(16, 30).split()
+    changed = " ".join("nowhere" if i % 6 == 2 else w for i, w in enumerate(long))
+    docs = documents(spark, [f"{prose(17, 40)} {short} {prose(18, 20)}", changed.replace("nowhere", "other"),
+                             prose(19, 200)])
+    benchmark = spark.createDataFrame([(1, short), (2, changed)], "item_id long, text string")
+    got = measure_near_passages(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_near_items, r.near_items_sha256) for r in got] == [
+        (len(x), hashlib.sha256("".join(x).encode()).hexdigest()) for x in ("1", "2", "")]
