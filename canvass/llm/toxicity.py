@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.blocks import (
@@ -99,6 +99,14 @@ def fit_chain(presence: np.ndarray, targets: np.ndarray, folds: int = 5) -> list
     return chain
 
 
+def choose_examples(wanted: DataFrame, most: int) -> DataFrame:
+    """Of each ``label``, 0 and 1, the ``most`` rows with the smallest hashes of their ``key``. Every task
+    first reduces its own rows to that number."""
+    none, toxic = (wanted.where(F.col("label") == label).orderBy(F.xxhash64("key"), "key").limit(most)
+                   for label in (0, 1))
+    return none.union(toxic)
+
+
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                        label: str = "toxic", max_rows: int = 4000,
                        max_words: int = 256) -> ToxicityModel:
@@ -109,9 +117,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     rows of both kinds nothing can be learned and every text will get probability 0."""
     wanted = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(
         "key is not null and label in (0, 1)").distinct()
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = wanted.withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= max_rows // 2).select("key", "label")
+    chosen = choose_examples(wanted, max_rows // 2)
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(
         "text is not null").join(F.broadcast(chosen), "key").select("key", "label", "text")
 

@@ -1,4 +1,6 @@
-from canvass.llm.toxicity import fit_toxicity_model, score_toxicity
+from pyspark.sql import functions as F
+
+from canvass.llm.toxicity import choose_examples, fit_toxicity_model, score_toxicity
 from tests.llm.texts import documents, prose
 
 
@@ -26,3 +28,12 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(docs, labels)
     assert not any(r.toxic for r in score_toxicity(docs, model).collect())
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_examples_are_reduced_in_every_task(spark):
+    wanted = spark.range(9000).select(F.col("id").alias("key"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    chosen = choose_examples(wanted, 2000)
+    ranked = wanted.select("label", F.xxhash64("key").alias("hash"), "key").collect()
+    assert {(r.key, r.label) for r in chosen.collect()} == {
+        (r.key, r.label) for label in (0, 1) for r in sorted(r for r in ranked if r.label == label)[:2000]}
+    assert chosen._jdf.queryExecution().toString().count("TakeOrderedAndProject") >= 2
