@@ -111,6 +111,12 @@ def group_sizes(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(ordered)))
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``[start, start + size)``, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each ``width`` neighbouring values."""
     covered = 1

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from canvass.llm.blocks import BYTE_CODES, group_sizes, running_hash, span_hash, text_blocks
+from canvass.llm.blocks import BYTE_CODES, group_sizes, running_hash, span_hash, spread, text_blocks
 from canvass.llm.tables import corpus_table
 
 SPACE_MARK = "▁"
@@ -35,12 +35,6 @@ _KNOWN_PAIRS = 400_000
 _TEXT_BYTES = 1 << 19
 
 
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges ``[start, start + size)``, one range after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
-
-
 class Vocabulary:
     """Pieces of a model and the rules to join them. It travels to the tasks as plain data."""
 
@@ -150,7 +144,7 @@ class Vocabulary:
         first = np.searchsorted(suffixes, low, "left")
         count = np.searchsorted(suffixes, high, "left") - first
         # a position's pieces are prefixes of each other, so their order in the vocabulary is by length
-        edges = np.sort(ranked[_spread(first, count)] << 24 | np.repeat(np.arange(len(order)), count))
+        edges = np.sort(ranked[spread(first, count)] << 24 | np.repeat(np.arange(len(order)), count))
         return edges >> 24, order[edges & 0xFFFFFF]
 
     def encode_words(self, data: np.ndarray, starts: np.ndarray,
@@ -197,7 +191,7 @@ class Vocabulary:
         path = np.flatnonzero(path)
         unknown = chosen[path] == _UNKNOWN
         sizes = np.where(unknown, width[path], 1)
-        ids = self.bytes_from + data[_spread(path, sizes)].astype(np.int32)
+        ids = self.bytes_from + data[spread(path, sizes)].astype(np.int32)
         place = np.concatenate([[0], np.cumsum(sizes)])
         ids[place[:-1][~unknown]] = piece[chosen[path[~unknown]]]
         return ids, np.diff(place[np.searchsorted(path, np.append(starts, len(data)))])
@@ -226,16 +220,16 @@ class Vocabulary:
         sizes = ends[chosen] - starts[chosen]
         begins = np.cumsum(sizes + 1) - sizes - 1
         joined = np.zeros(int((sizes + 1).sum()), np.uint8)
-        joined[_spread(begins, sizes)] = np.frombuffer(text, np.uint8)[_spread(starts[chosen], sizes)]
+        joined[spread(begins, sizes)] = np.frombuffer(text, np.uint8)[spread(starts[chosen], sizes)]
         flat, counts = self.encode_words(joined, begins, begins + sizes)
-        ids = flat[_spread((np.cumsum(counts) - counts)[word], counts[word])]
+        ids = flat[spread((np.cumsum(counts) - counts)[word], counts[word])]
         total = np.concatenate([[0], np.cumsum(counts[word])])
         return ids, total[np.searchsorted(starts, begin)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[bytes, np.ndarray]:
         """``(data, offsets)`` of the texts whose pieces :meth:`encode` gave."""
         data, starts, sizes = self._bytes
-        out = data[_spread(starts[ids], sizes[ids])]
+        out = data[spread(starts[ids], sizes[ids])]
         ends = np.concatenate([[0], np.cumsum(sizes[ids])])[bounds]
         keep = np.ones(len(out), bool)
         keep[ends[:-1][np.diff(ends) > 0]] = False
