@@ -151,7 +151,7 @@ class ByteVocabulary:
         return data[spread(starts[ids], sizes[ids])], ends[bounds]
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
     def __missing__(self, word: str) -> int:
@@ -167,7 +167,7 @@ class _Words:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers, self.chars = _Numbers(), 0
+        self.numbers, self.chars = Numbers(), 0
         self.ids, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
