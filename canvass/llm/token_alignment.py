@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from canvass.llm.byte_bpe import Numbers
 from canvass.llm.tables import corpus_table, stored
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-_KNOWN_PARTS, _KNOWN_CHARS = 500_000, 16 << 20
+_KNOWN_PARTS, _KNOWN_CHARS = 300_000, 16 << 20
+_LEARNED_TOGETHER = 20_000
 _PART_START = re.compile(r"(?<=\S) ")
 _MEASURES = ("n_a", "n_b", "n_groups")
 
@@ -92,6 +93,25 @@ def _byte_table() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class TokenBytes:
+    """The bytes that each token stands for, in one array."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def spell(self, ids: np.ndarray, counts: np.ndarray, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each part give its text; ``counts`` and ``lengths`` belong to the parts."""
+        data = self.data[spread(self.starts[ids], self.sizes[ids])]
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.cumsum(counts)]
+        same = np.diff(ends, prepend=0) == lengths
+        sizes, text_ends = lengths[same], np.cumsum(lengths)
+        wrong = data[spread(ends[same] - sizes, sizes)] != text[spread(text_ends[same] - sizes, sizes)]
+        same[np.flatnonzero(same)[np.repeat(np.arange(len(sizes)), sizes)[wrong]]] = False
+        return same
+
+
 class Aligner:
     """Aligns texts through their distinct parts."""
 
@@ -104,19 +124,19 @@ class Aligner:
         self.second = SentencePieceProcessor(model_proto=pair.piece_model)
         table = _byte_table()
         named = self.first.get_vocab(with_added_tokens=False)
-        self.a_bytes = [b""] * (max(named.values()) + 1)
+        tokens = [b""] * (max(named.values()) + 1)
         for token, i in named.items():
-            self.a_bytes[i] = bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
-        self.b_bytes = [
-            bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i)
-            else self.second.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.second.get_piece_size())]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in s]) for s in (self.a_bytes, self.b_bytes))
+            tokens[i] = bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
+        self.a_tokens = TokenBytes(tokens)
+        pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        self.b_tokens = TokenBytes([
+            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(pieces)])
         self.forget()
 
     def forget(self) -> None:
         self.numbers, self.chars, self.groups = Numbers(), 0, []
-        self.measures = np.zeros((0, 4), np.int64)  # tokens of each kind, groups (0: not aligned), links
+        self.measures = np.zeros((0, 3), np.int64)  # tokens of each kind, groups (0: not aligned)
         self.links = np.zeros(0, np.int64)
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
@@ -128,35 +148,39 @@ class Aligner:
         known, number = len(self.numbers), self.numbers.__getitem__
         parts = [np.fromiter(map(number, _PART_START.split(t)), np.int64) if t else np.zeros(0, np.int64)
                  for t in texts]
-        self.learn(list(islice(self.numbers, known, None)))
+        fresh = list(islice(self.numbers, known, None))
+        for at in range(0, len(fresh), _LEARNED_TOGETHER):
+            self.learn(fresh[at:at + _LEARNED_TOGETHER])
         parts = [p if self.measures[p, 2].all() else p[:0] for p in parts]
         groups = [";".join(map(self.groups.__getitem__, p.tolist())) for p in parts]
         bounds = np.cumsum([0, *map(len, parts)])
         parts = np.concatenate([np.zeros(0, np.int64), *parts])
-        totals = np.zeros((len(parts) + 1, 4), np.int64)
+        totals = np.zeros((len(parts) + 1, 3), np.int64)
         np.cumsum(self.measures[parts], axis=0, out=totals[1:])
-        starts = np.cumsum(self.measures[:, 3]) - self.measures[:, 3]
-        links = self.links[spread(starts[parts], self.measures[parts, 3])]
-        return np.diff(totals[bounds, :3], axis=0), links, totals[bounds, 3], groups
+        sizes = self.measures[:, 2]  # one link for each group
+        links = self.links[spread((np.cumsum(sizes) - sizes)[parts], sizes[parts])]
+        return np.diff(totals[bounds], axis=0), links, totals[bounds, 2], groups
 
     def learn(self, parts: list[str]) -> None:
         """Align new parts, each with the space before it, as one run of tokens."""
-        a = [e.ids for e in self.first.encode_batch([" " + p for p in parts], add_special_tokens=False)]
+        marked = [" " + p for p in parts]
+        text = [m.encode() for m in marked]
+        a = [e.ids for e in self.first.encode_batch_fast(marked, add_special_tokens=False)]
         b = self.second.encode(parts, num_threads=1)
-        spelt = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y))
-                 == b" " + p.encode() for x, y, p in zip(a, b, parts, strict=True)]
-        a, b = ([x if ok else [] for x, ok in zip(s, spelt, strict=True)] for s in (a, b))
-        a_counts, b_counts = (np.array([len(x) for x in s], np.int64) for s in (a, b))
-        a, b = (np.array([i for x in s for i in x], np.int64) for s in (a, b))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_counts, b_counts, lengths = (np.fromiter(map(len, x), np.int64, len(parts)) for x in (a, b, text))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        text = np.frombuffer(b"".join(text), np.uint8)
+        spelt = self.a_tokens.spell(a, a_counts, text, lengths) & self.b_tokens.spell(b, b_counts, text, lengths)
+        a, b = a[np.repeat(spelt, a_counts)], b[np.repeat(spelt, b_counts)]
+        a_counts, b_counts = a_counts * spelt, b_counts * spelt
+        a_ends, b_ends = np.cumsum(self.a_tokens.sizes[a]), np.cumsum(self.b_tokens.sizes[b])
         last = follow_pointers(a_ends, b_ends) if len(a) else np.zeros(0, np.int64)
         a_last, b_last = last[:len(a)], last[len(a):]
         ends = np.flatnonzero(b_last == np.arange(len(a), len(last)))  # the last tokens of all groups
         partner = np.searchsorted(a_ends, b_ends[ends])
         part = np.repeat(np.arange(len(parts)), b_counts)[ends]
         n_groups = np.bincount(part, minlength=len(parts))
-        self.measures = np.concatenate([self.measures, np.column_stack(
-            [a_counts, b_counts, n_groups, n_groups])])
+        self.measures = np.concatenate([self.measures, np.column_stack([a_counts, b_counts, n_groups])])
         self.links = np.concatenate([self.links, a[partner] << 32 | b[ends]])
         self.groups += write_groups(a, a_last, b, b_last, part, len(parts))
         self.chars += sum(map(len, parts))
@@ -217,6 +241,8 @@ def link_scores(aligned: DataFrame, links: str = "links") -> DataFrame:
     The links are written to the shared folder and read twice. The table of pairs is broadcast if its
     files are below Spark's limit for that; otherwise links and pairs are joined by a shuffle."""
     kept = [c for c in aligned.columns if c not in (links, "n_links", "n_best", "count_sum")]
+    kept.append("n_links")
+    aligned = aligned.withColumn("n_links", F.size(links).cast("long"))
     rows = stored(aligned.select(*kept, links, F.monotonically_increasing_id().alias("_row")), "aligned")
     linked = rows.select("_row", F.explode(links).alias("pair"))
     counts = linked.groupBy("pair").agg(F.count("*").alias("n"))
@@ -228,8 +254,8 @@ def link_scores(aligned: DataFrame, links: str = "links") -> DataFrame:
     sums = linked.join(scored, "pair").groupBy("_row").agg(
         F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
     return rows.join(sums, "_row", "left").select(
-        *kept, F.size(links).cast("long").alias("n_links"),
-        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"))
+        *kept, F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"))
 
 
 def aligned_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
