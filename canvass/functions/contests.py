@@ -32,12 +32,15 @@ KINDS: dict[str, tuple[tuple[str, ...], ...]] = {
     "attorney": (("attorney general", ), ),
     "schools": (("public instruction", ), ),
     "supreme_court": (("supreme court", ), ),
+    "superior_court": (("superior court", ), ),
+    "utility_commissioner": (("public util", ), ("pud ", )),
+    "joint_resolution": (("joint resolution", ), ("sjr", )),
     "advisory_vote": (("advisory vote", ), ),
     "initiative": (("initiative", ), ),
     "referendum": (("referendum", ), ),
 }
 WITH_DISTRICT = ("us_house", "state_house", "state_senate")
-WITH_SEAT = ("state_house", "supreme_court")
+WITH_SEAT = ("state_house", "supreme_court", "utility_commissioner")
 
 
 def contest_kind(title: Column) -> Column:
@@ -59,20 +62,21 @@ def _number_after(title: Column, word: str) -> Column:
     return F.when(found != "", found)
 
 
-def contest_office(title: Column, labels: Mapping[str, str]) -> Column:
+def contest_office(title: Column, labels: Mapping[str, str], kind: Column | None = None) -> Column:
     """Office name of a title by the label of its kind; ``{n}`` in a label is the seat or the number of
-    the measure. Without a label, or without the number it needs, the trimmed title is kept."""
-    kind = contest_kind(title)
+    the measure. Without a label, or without the number it needs, the trimmed title is kept.
+
+    ``kind`` is a column that already holds :func:`contest_kind` of the title, so that titles are searched
+    once for any number of names."""
+    kind = contest_kind(title) if kind is None else kind
     number = F.when(kind.isin(*WITH_SEAT), _number_after(title, "pos")).otherwise(
         _number_after(title, ""))
-    name = None
-    for key, label in labels.items():
-        before, _, after = label.partition("{n}")
-        value = F.concat(F.lit(before), number, F.lit(after)) if "{n}" in label else F.lit(label)
-        name = F.when(kind == key, value) if name is None else name.when(kind == key, value)
+    label = F.try_element_at(F.create_map(*[F.lit(x) for pair in labels.items() for x in pair]), kind)
+    name = F.when(F.contains(label, F.lit("{n}")), F.replace(label, F.lit("{n}"), number)).otherwise(label)
     return F.coalesce(name, strip_ws(F.replace(title, F.lit("&amp;"), F.lit("&"))))
 
 
-def contest_district(title: Column) -> Column:
+def contest_district(title: Column, kind: Column | None = None) -> Column:
     """District number of a congressional or legislative contest, else null."""
-    return F.when(contest_kind(title).isin(*WITH_DISTRICT), _number_after(title, "district"))
+    kind = contest_kind(title) if kind is None else kind
+    return F.when(kind.isin(*WITH_DISTRICT), _number_after(title, "district"))

@@ -18,6 +18,8 @@ OFFICES_2012 = {
     "state_house": "State Representative Position {n}",
     "supreme_court": "Supreme Court Justice Position {n}", "initiative": "Initiative {n}",
     "referendum": "Referendum Measure {n}", "advisory_vote": "Advisory Vote {n}",
+    "superior_court": "Superior Court Judge", "utility_commissioner": "PUD Commissioner {n}",
+    "joint_resolution": "Advisory Vote: SJR {n}",
 }
 
 # Seats of candidates whose contest title names no position, by surname.
@@ -45,14 +47,17 @@ def _by_surname(name: Column, values: dict[str, object]) -> Column:
     return F.try_element_at(table, F.get(F.array_intersect(words, F.map_keys(table)), F.lit(0)))
 
 
-def classify_office_2012(title: Column, candidate: Column) -> Column:
-    """Office of a contest title; a seat that the title lacks comes from the candidate's surname."""
-    office, kind = contest_office(title, OFFICES_2012), contest_kind(title)
-    unseated = office == strip_ws(title)
-    house = F.concat_ws(" Position ", F.lit("State Representative"), _by_surname(candidate, HOUSE_SEATS))
-    court = F.concat_ws(" Position ", F.lit("Supreme Court Justice"), _by_surname(candidate, COURT_SEATS))
-    return (F.when(unseated & (kind == "state_house"), house)
-            .when(unseated & (kind == "supreme_court"), court).otherwise(office))
+def classify_office_2012(title: Column, candidate: Column, kind: Column | None = None) -> Column:
+    """Office of a contest title; a seat that the title lacks comes from the candidate's surname. ``kind`` is
+    a column with the kind of each title, if it is known already."""
+    kind = contest_kind(title) if kind is None else kind
+    seat = F.when(kind == "state_house", _by_surname(candidate, HOUSE_SEATS)).when(
+        kind == "supreme_court", _by_surname(candidate, COURT_SEATS))
+    seatless = F.when(kind == "state_house", "State Representative").when(
+        kind == "supreme_court", "Supreme Court Justice")
+    named = contest_office(title, OFFICES_2012, kind)
+    return F.when((named == strip_ws(title)) & seatless.isNotNull(),
+                  F.concat_ws(" Position ", seatless, seat)).otherwise(named)
 
 
 def select_district_2012(office: Column, cd: Column, ld: Column) -> Column:

@@ -22,17 +22,25 @@ from canvass.session import state_dir
 DICTIONARY_LIMIT = 1_000_000
 
 
+def written_lookup(table: DataFrame, max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+    """``table`` computed and written once; broadcast-hinted when it has at most ``max_entries`` rows."""
+    folder = state_dir(table.sparkSession, "dictionaries")
+    table.write.parquet(folder)
+    return checked_broadcast(table.sparkSession.read.parquet(folder), max_entries)
+
+
 def text_dictionary(values: DataFrame, build: Callable[[Column], dict[str, Column]],
-                    max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+                    max_entries: int = DICTIONARY_LIMIT,
+                    facts: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """``(_raw, outputs...)`` for the distinct non-null values of the single column of
-    ``values``; broadcast-hinted when it has at most ``max_entries`` rows."""
+    ``values``; broadcast-hinted when it has at most ``max_entries`` rows. ``facts`` are columns of each
+    text that are worked out first, for ``build`` to use as often as it likes."""
     raw = values.select(F.col(values.columns[0]).alias("_raw")).filter(
         F.col("_raw").isNotNull()).distinct()
+    for name, rule in (facts or {}).items():
+        raw = raw.withColumn(name, rule(F.col("_raw")))
     outputs = build(F.col("_raw"))
-    table = raw.select("_raw", *[c.alias(n) for n, c in outputs.items()])
-    folder = state_dir(values.sparkSession, "dictionaries")
-    table.write.parquet(folder)
-    return checked_broadcast(values.sparkSession.read.parquet(folder), max_entries)
+    return written_lookup(raw.select("_raw", *[c.alias(n) for n, c in outputs.items()]), max_entries)
 
 
 def join_dictionary(df: DataFrame, column: str, table: DataFrame) -> DataFrame:
@@ -42,7 +50,8 @@ def join_dictionary(df: DataFrame, column: str, table: DataFrame) -> DataFrame:
 
 def attach_cleaned(df: DataFrame, column: str, values: DataFrame,
                    build: Callable[[Column], dict[str, Column]],
-                   max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+                   max_entries: int = DICTIONARY_LIMIT,
+                   facts: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Add the columns of ``build(raw)`` for ``df[column]``, looked up in the dictionary of
     ``values``. ``build`` must map null to nulls; a null or unmatched text gets nulls."""
-    return join_dictionary(df, column, text_dictionary(values, build, max_entries))
+    return join_dictionary(df, column, text_dictionary(values, build, max_entries, facts))

@@ -17,6 +17,9 @@ def test_offices_and_seats_2012(spark):
             ("Legislative District 9 State Representative", "Susan Fagan", "State Representative Position 1"),
             ("Legislative District 9 State Representative", "Nobody", "State Representative"),
             ("Supreme Court Justice", "Steve Gonzalez", "Supreme Court Justice Position 8"),
+            ("Superior Court Judge Position 3", "x", "Superior Court Judge"),
+            ("Public Utility District Commissioner Pos. 2", "x", "PUD Commissioner 2"),
+            ("Engrossed Senate Joint Resolution No. 8221", "Approved", "Advisory Vote: SJR 8221"),
             ("Coldwater County Council District 3", "x", "Coldwater County Council District 3")]
     df = spark.createDataFrame(rows, "t string, c string, want string")
     got = df.select(classify_office_2012(F.col("t"), F.col("c"))).collect()
