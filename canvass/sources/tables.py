@@ -103,6 +103,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("header", T.ArrayType(T.StringType())),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]),
+    "coded_workbook_rows": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("src_row", T.LongType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("cells", T.ArrayType(T.StringType())),
+        T.StructField("code_rule", T.StringType()),
+    ]),
     "filings": T.StructType([
         T.StructField("race_name", T.StringType()),
         T.StructField("ballot_name", T.StringType()),

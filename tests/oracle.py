@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ["dump_counties", "dump_parties", "dump_elections", "office_dump_lines",
           "candidate_dump", "dump_votes", "county_returns", "state_precinct_returns",
-          "metro_precinct_returns", "precinct_registry", "precinct_shapes", "workbook_rows"]
+          "metro_precinct_returns", "precinct_registry", "precinct_shapes", "workbook_rows",
+          "coded_workbook_rows", "prior_boundary_vintage", "filings"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
