@@ -16,17 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.lookups import checked_broadcast
-from canvass.session import state_dir
-
-DICTIONARY_LIMIT = 1_000_000
-
-
-def written_lookup(table: DataFrame, max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
-    """``table`` computed and written once; broadcast-hinted when it has at most ``max_entries`` rows."""
-    folder = state_dir(table.sparkSession, "dictionaries")
-    table.write.parquet(folder)
-    return checked_broadcast(table.sparkSession.read.parquet(folder), max_entries)
+from canvass.operators.lookups import DICTIONARY_LIMIT, written_lookup
 
 
 def text_dictionary(values: DataFrame, build: Callable[[Column], dict[str, Column]],

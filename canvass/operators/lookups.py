@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.session import state_dir
+
 DIMENSION_ROW_LIMIT = 100_000
+DICTIONARY_LIMIT = 1_000_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
@@ -22,6 +25,13 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     return dim
 
 
+def written_lookup(table: DataFrame, max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+    """``table`` computed and written once; broadcast-hinted when it has at most ``max_entries`` rows."""
+    folder = state_dir(table.sparkSession, "lookups")
+    table.write.parquet(folder)
+    return checked_broadcast(table.sparkSession.read.parquet(folder), max_entries)
+
+
 def name_counties(df: DataFrame, counties: DataFrame, how: str = "left",
                   code_col: str = "county_code", name_col: str = "county") -> DataFrame:
     """Attach the county name for a two-letter code. ``how='left'`` keeps unknown codes with a
@@ -44,8 +54,9 @@ def registry_names(registry: DataFrame) -> DataFrame:
 def attach_party(rows: DataFrame, county_results: DataFrame) -> DataFrame:
     """Party backfill: left match on ``(election_date, candidate, office)`` against the
     distinct ``(election_date, candidate, office, party)`` of the county results. A name under
-    k parties gives k rows; no match gives a null party."""
-    lookup = checked_broadcast(county_results.select(
+    k parties gives k rows; no match gives a null party. The lookup is written, so the county results
+    are worked out once."""
+    lookup = written_lookup(county_results.select(
         F.col("election_date").alias("_ed"), F.col("candidate").alias("_cand"),
         F.col("office").alias("_off"), "party").distinct())
     cond = ((rows["election_date"] == lookup["_ed"]) & (rows["candidate"] == lookup["_cand"])
