@@ -37,16 +37,31 @@ _MORE_CODES = _CODES | {
 
 @dataclass(frozen=True)
 class YearProfile:
+    """Names of a year, and which precinct rows it publishes under which codes.
+
+    ``registered_only``: state precincts must be in the registry and in a known county, and are called as
+    there. ``zero_votes``: rows without votes are kept. ``name_as_code``: state precincts carry their name as
+    code. ``metro_registry_codes``: metro precincts get the registry's code of their name."""
+
     offices: dict[str, str]
     metro_codes: dict[str, str] = field(default_factory=lambda: _CODES)
     parties: dict[str, str] = field(default_factory=lambda: _SAME_PARTY)
+    registered_only: bool = False
+    zero_votes: bool = True
+    name_as_code: bool = False
+    metro_registry_codes: bool = False
+    # metro precincts that are their own code where the registry has none
+    metro_own_codes: tuple[str, ...] = ()
+
 
+_REGISTERED = {"registered_only": True, "metro_registry_codes": True}
 
 PROFILES = {
-    "2014": YearProfile(_BRACKETED, _MORE_CODES),
-    "2016": YearProfile(_PRESIDENTIAL, _MORE_CODES),
-    "2017": YearProfile(_BRACKETED, _MORE_CODES),
-    "2018": YearProfile(_BRACKETED | {"supreme_court": "Supreme Court - Justice Position {n}"}),
+    "2014": YearProfile(_BRACKETED, _MORE_CODES, zero_votes=False, **_REGISTERED),
+    "2016": YearProfile(_PRESIDENTIAL, _MORE_CODES, **_REGISTERED),
+    "2017": YearProfile(_BRACKETED, _MORE_CODES, **_REGISTERED),
+    "2018": YearProfile(_BRACKETED | {"supreme_court": "Supreme Court - Justice Position {n}"}, name_as_code=True,
+                        metro_registry_codes=True, metro_own_codes=("ELECTIONS OFFICE", )),
     "2019": YearProfile(_COMMON | {"state_house": "State Representative Pos. {n}"}, parties={}),
     "2020": YearProfile(_COMMON | {
         "state_house": "State Representative Pos. {n}", "president": "President / Vice President",

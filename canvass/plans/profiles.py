@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.candidates import clean_candidate
-from canvass.functions.contests import contest_district, contest_office
+from canvass.functions.contests import contest_district, contest_kind, contest_office
+from canvass.functions.parties import clean_party
 from canvass.functions.profiles import PROFILES, YearProfile, profile_metro_party, profile_party
 from canvass.functions.text import parse_count
 from canvass.operators.dictionary import attach_cleaned
-from canvass.operators.lookups import attach_party
+from canvass.operators.lookups import attach_party, checked_broadcast
 from canvass.plans.exports import (
-    COUNTY_COLUMNS, METRO_COUNTY, PRECINCT_COLUMNS, county_results_frame, state_precinct_rows,
+    COUNTY_COLUMNS, METRO_COUNTY, METRO_COUNTY_CODE, PRECINCT_COLUMNS, county_results_frame, state_precinct_rows,
     with_election_date)
 from canvass.sources.tables import Tables
 
@@ -21,7 +24,8 @@ def county_results_profile_frame(county_returns: DataFrame, profile: YearProfile
     """County export rows cleaned by ``profile``; every row is kept."""
     df = with_election_date(county_returns)
     df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
-        "office": contest_office(raw, profile.offices), "district": contest_district(raw)})
+        "office": contest_office(raw, profile.offices, F.col("kind")),
+        "district": contest_district(raw, F.col("kind"))}, facts={"kind": contest_kind})
     df = attach_cleaned(df, "party", county_returns.select("party"),
                         lambda raw: {"party_clean": profile_party(raw, profile)})
     df = attach_cleaned(df, "candidate", county_returns.select("candidate"),
@@ -39,8 +43,8 @@ def metro_results_profile_frame(metro_returns: DataFrame, profile: YearProfile,
                                             F.lit(False)))
     df = with_election_date(rows)
     df = attach_cleaned(df, "race", metro_returns.select("race"), lambda raw: {
-        "office": contest_office(raw, profile.offices),
-        "district": contest_district(raw)})
+        "office": contest_office(raw, profile.offices, F.col("kind")),
+        "district": contest_district(raw, F.col("kind"))}, facts={"kind": contest_kind})
     df = attach_cleaned(df, "party", metro_returns.select("party"),
                         lambda raw: {"party_name": profile_metro_party(raw, profile)})
     df = attach_cleaned(df, "counter_type", metro_returns.select("counter_type"),
@@ -60,8 +64,8 @@ def profile_differences_frame(county_returns: DataFrame, first: YearProfile,
     once and joined to two small broadcast lookups; no row-level join of two cleaned copies."""
     df = with_election_date(county_returns)
     df = attach_cleaned(df, "race", county_returns.select("race"), lambda raw: {
-        "first_office": contest_office(raw, first.offices),
-        "second_office": contest_office(raw, second.offices)})
+        "first_office": contest_office(raw, first.offices, F.col("kind")),
+        "second_office": contest_office(raw, second.offices, F.col("kind"))}, facts={"kind": contest_kind})
     df = attach_cleaned(df, "party", county_returns.select("party"), lambda raw: {
         "first_party": profile_party(raw, first), "second_party": profile_party(raw, second)})
     same = (F.col("first_office").eqNullSafe(F.col("second_office"))
@@ -106,31 +110,72 @@ def metro_results_2014_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                                        PROFILES["2014"])
 
 
+def _by_year(value: Callable[[YearProfile], Column]) -> Column:
+    """A map from each year to ``value`` of its profile."""
+    return F.create_map(*[c for year, profile in PROFILES.items() for c in (F.lit(year), value(profile))])
+
+
+def _variant(year: str, code: Column, name: Column) -> Column:
+    return F.struct(F.lit(year).alias("profile"), code.alias("precinct_code"), name.alias("precinct"))
+
+
+def state_variants(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """State precinct rows with ``variants``: year, code and name of the precinct in each year that has the row.
+    A precinct with several registered names gives a variant for each in years that go by the registry."""
+    known = checked_broadcast(registry.groupBy("county_code", F.col("precinct_code").alias("_precinct_code")).agg(
+        F.collect_set(F.struct("precinct_name")).alias("known")))
+    variants = []
+    for year, profile in PROFILES.items():
+        if profile.registered_only:
+            found = F.when(F.col("county").isNotNull(), F.transform("known", lambda k: _variant(
+                year, F.col("precinct_code"), k["precinct_name"])))
+        else:
+            code = F.col("precinct" if profile.name_as_code else "precinct_code")
+            found = F.array(_variant(year, code, F.col("precinct")))
+        variants.append(found if profile.zero_votes else F.when(F.col("votes") != 0, found))
+    return rows.join(known, ["county_code", "_precinct_code"], "left").withColumn(
+        "variants", F.flatten(F.array_compact(F.array(*variants))))
+
+
+def metro_variants(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Metro precinct rows with ``variants`` as in :func:`state_variants`; a name with several registered codes gives
+    a variant for each, a name without one has no code in years that go by the registry."""
+    codes = checked_broadcast(registry.where(F.col("county_code") == METRO_COUNTY_CODE).groupBy(
+        F.col("precinct_name").alias("precinct")).agg(F.collect_set("precinct_code").alias("codes")))
+    variants = []
+    for year, profile in PROFILES.items():
+        name = F.col("precinct")
+        own = F.when(name.isin(*profile.metro_own_codes), name)
+        registered = F.coalesce("codes", F.array(F.lit(None).cast("long")))
+        variants.append(F.transform(registered, lambda c: _variant(year, F.coalesce(own, c.cast("string")), name))
+                        if profile.metro_registry_codes else F.array(_variant(year, name, name)))
+    return rows.join(codes, "precinct", "left").withColumn("variants", F.flatten(F.array(*variants)))
+
+
 def yearly_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """State and metro precinct results under the names of every year, told apart by ``profile``.
+    """State and metro precinct results as every year would publish them, told apart by ``profile``: its names of
+    offices and parties, its precincts and their codes.
 
-    The feeds are read and reduced once; each distinct title gets its names of all years, and a row
-    is repeated for each of them only at the end."""
+    The feeds are read and reduced once. Each distinct title and party gets its names of all years, and a
+    row is repeated for the years that have it only at the end."""
     t = Tables(spark, base_dir)
+    kept = ["election_date", "county", "race", "parties", "candidate", "votes", "variants"]
     state = attach_party(state_precinct_rows(t.state_precinct_returns, t.dump_counties, keep_race=True),
                          county_results_frame(t.county_returns))
-    state = state.select("election_date", "county", "precinct_code", "precinct", "race", "party",
-                         F.lit(None).cast("string").alias("code"), "candidate", "votes")
+    state = attach_cleaned(state_variants(state, t.precinct_registry), "party", t.county_returns.select(
+        clean_party(F.col("party")).alias("party")), lambda raw: {"parties": _by_year(lambda p: profile_party(raw, p))})
     metro = with_election_date(t.metro_precinct_returns).filter(
         ~F.coalesce(F.col("counter_type").startswith("Times "), F.lit(False))).select(
-        "election_date", F.lit(METRO_COUNTY).alias("county"), F.col("precinct").alias("precinct_code"),
-        "precinct", "race", F.lit(None).cast("string").alias("party"), F.col("party").alias("code"),
+        "election_date", F.lit(METRO_COUNTY).alias("county"), "precinct", "race", "party",
         clean_candidate(F.col("counter_type")).alias("candidate"),
         parse_count(F.col("sum_of_count")).alias("votes"))
-    rows = attach_cleaned(state.unionByName(metro), "race", t.state_precinct_returns.select("race").union(
-        t.metro_precinct_returns.select("race")), lambda raw: {
-        "named": F.array(*[F.struct(F.lit(year).alias("profile"), contest_office(
-            raw, profile.offices).alias("office")) for year, profile in PROFILES.items()]),
-        "district": contest_district(raw)})
-    party = None
-    for year, profile in PROFILES.items():
-        value = F.coalesce(profile_metro_party(F.col("code"), profile), profile_party(F.col("party"), profile))
-        party = F.when(F.col("profile") == year, value) if party is None else party.when(
-            F.col("profile") == year, value)
-    return rows.select("*", F.inline("named")).withColumn("party", party).select(
-        "profile", *PRECINCT_COLUMNS)
+    metro = attach_cleaned(metro_variants(metro, t.precinct_registry), "party", t.metro_precinct_returns.select(
+        "party"), lambda raw: {"parties": _by_year(lambda p: profile_metro_party(raw, p))})
+    titles = t.state_precinct_returns.select("race").union(t.metro_precinct_returns.select("race"))
+    rows = attach_cleaned(
+        state.select(*kept).unionByName(metro.select(*kept)), "race", titles, lambda raw: {
+            "offices": _by_year(lambda p: contest_office(raw, p.offices, F.col("kind"))),
+            "district": contest_district(raw, F.col("kind"))}, facts={"kind": contest_kind})
+    return rows.select("*", F.inline("variants")).withColumns({
+        "office": F.try_element_at("offices", F.col("profile")),
+        "party": F.try_element_at("parties", F.col("profile"))}).select("profile", *PRECINCT_COLUMNS)
