@@ -176,6 +176,9 @@ def yearly_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataF
         state.select(*kept).unionByName(metro.select(*kept)), "race", titles, lambda raw: {
             "offices": _by_year(lambda p: contest_office(raw, p.offices, F.col("kind"))),
             "district": contest_district(raw, F.col("kind"))}, facts={"kind": contest_kind})
-    return rows.select("*", F.inline("variants")).withColumns({
-        "office": F.try_element_at("offices", F.col("profile")),
-        "party": F.try_element_at("parties", F.col("profile"))}).select("profile", *PRECINCT_COLUMNS)
+    named = F.transform("variants", lambda v: F.struct(
+        v["profile"].alias("profile"), v["precinct_code"].alias("precinct_code"), v["precinct"].alias("precinct"),
+        F.try_element_at("offices", v["profile"]).alias("office"),
+        F.try_element_at("parties", v["profile"]).alias("party")))
+    return rows.select("election_date", "county", "district", "candidate", "votes", F.inline(named)).select(
+        "profile", *PRECINCT_COLUMNS)
