@@ -109,11 +109,11 @@ def metro_precinct_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metro_results_with_codes(spark: SparkSession, base_dir: str,
-                             guard: bool = False) -> DataFrame:
-    """Metro results with the registry's numeric code found by precinct name. With ``guard``
-    the job stops when a name has several codes."""
+                             allow_duplicate_names: bool = False) -> DataFrame:
+    """Metro results with the registry's numeric code found by precinct name. The job stops when a
+    name has several codes, unless that is allowed; such a name then gives a row for each."""
     t = Tables(spark, base_dir)
-    if guard:
+    if not allow_duplicate_names:
         assert_unique_metro_names(t.precinct_registry)
     results = metro_precinct_results_frame(t.metro_precinct_returns)
     codes = checked_broadcast(metro_precinct_codes_frame(
@@ -124,6 +124,11 @@ def metro_results_with_codes(spark: SparkSession, base_dir: str,
         *PRECINCT_COLUMNS)
 
 
+def metro_results_with_every_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """:func:`metro_results_with_codes` with duplicate names allowed."""
+    return metro_results_with_codes(spark, base_dir, allow_duplicate_names=True)
+
+
 def unmatched_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precinct-level candidates for whom the county results offer no party at all."""
     t = Tables(spark, base_dir)

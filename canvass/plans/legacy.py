@@ -11,6 +11,7 @@ from canvass.functions.elections import (
 from canvass.functions.text import fold_spaces
 from canvass.operators.lookups import checked_broadcast
 from canvass.sources.office_dump import load_office_dump_frame
+from canvass.sources.sinks import write_results_csv
 from canvass.sources.tables import Tables
 
 DEFAULT_START_YEAR = 2000
@@ -35,8 +36,12 @@ def election_calendar_frame(elections: DataFrame) -> DataFrame:
                      ).alias("dataset"))
 
 
-def election_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    return election_calendar_frame(Tables(spark, base_dir).dump_elections)
+def election_calendar(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every election of the dump. With ``out_path``, the calendar is also written there as CSV, by date."""
+    calendar = election_calendar_frame(Tables(spark, base_dir).dump_elections)
+    if out_path:
+        write_results_csv(calendar.orderBy("election_date", "election_id"), out_path)
+    return calendar
 
 
 def elections_since_frame(calendar: DataFrame, start_year: int = DEFAULT_START_YEAR) -> DataFrame:
@@ -52,8 +57,13 @@ def elections_since(spark: SparkSession, base_dir: str,
         "election_id", "election_date", "dataset").orderBy("election_date", "election_id")
 
 
-def load_office_dump(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_office_dump_frame(Tables(spark, base_dir).office_dump_lines)
+def load_office_dump(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed office records. With ``out_path``, they are written there once and read back."""
+    offices = load_office_dump_frame(Tables(spark, base_dir).office_dump_lines)
+    if not out_path:
+        return offices
+    offices.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def legacy_results_frame(candidates: DataFrame, votes: DataFrame, counties: DataFrame,
@@ -204,7 +214,6 @@ def write_legacy_files(spark: SparkSession, results: DataFrame, manifest: DataFr
                        root: str) -> None:
     """CRLF CSV files per dataset under ``root/dataset=<name>``; a dataset gets a header-only file only
     if none of the elections that share its name has rows."""
-    from canvass.sources.sinks import write_results_csv
 
     columns = [c for c in LEGACY_COLUMNS if c not in ("dataset", "election_id", "candidate_id")]
     ordered = order_for_files(results).select("dataset", *columns)

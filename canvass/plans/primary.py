@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from canvass.functions.candidates import clean_candidate
 from canvass.functions.parties import is_presidential_primary_race, party_from_race
+from canvass.plans.conversion import COUNTY_FILE_COLUMNS, PRECINCT_FILE_COLUMNS
 from canvass.plans.exports import EXPORT_CTES, METRO_COUNTY, metro_rows, state_precinct_rows
+from canvass.sources.sinks import write_results_csv
 from canvass.sources.tables import Tables
 
 PRIMARY_STAMP = "20240312"
@@ -50,6 +52,17 @@ def presidential_primary_results(spark: SparkSession, base_dir: str,
     return county.unionByName(state).unionByName(metro).select(*COLUMNS)
 
 
+def publish_presidential_primary(spark: SparkSession, base_dir: str, out_dir: str,
+                                 stamp: str = PRIMARY_STAMP) -> list[str]:
+    """Write the county file and the precinct file of the primary as CSV; returns where they are."""
+    results = presidential_primary_results(spark, base_dir, stamp)
+    written = []
+    for level, columns in (("county", COUNTY_FILE_COLUMNS), ("precinct", PRECINCT_FILE_COLUMNS)):
+        written.append(f"{out_dir.rstrip('/')}/{stamp[:4]}/{stamp}__wa__primary__{level}.csv")
+        write_results_csv(results.where(F.col("level") == level).select(*columns), written[-1])
+    return written
+
+
 # Reference SQL (DuckDB dialect); EXPORT_CTES defines the cleaning maps and result tables.
 PRESIDENTIAL_PRIMARY_RESULTS_SQL = EXPORT_CTES + r""",
 pp AS (SELECT race, regexp_replace(regexp_replace(regexp_replace(race, '^\s+|\s+$', '', 'g'),

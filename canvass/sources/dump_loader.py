@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.sources.lines import numbered_lines
+from canvass.sources.office_dump import load_office_dump_frame
+
 # Dump file of each table and its columns in file order, with their types.
 DUMP_FILES = {
     "dump_counties": ("Results_County.txt",
@@ -37,9 +40,14 @@ DUMP_FILES = {
                            ("display_order", "int")]),
 }
 
+# Its records may be broken over several lines, so it is read line by line.
+OFFICE_FILE = ("offices", "Results_Office.txt")
+
 
 def read_dump_table(spark: SparkSession, dump_dir: str, table: str) -> DataFrame:
     """One dump file as a typed DataFrame, columns bound by position."""
+    if table == OFFICE_FILE[0]:
+        return load_office_dump_frame(numbered_lines(spark, f"{dump_dir.rstrip('/')}/{OFFICE_FILE[1]}"))
     file_name, columns = DUMP_FILES[table]
     raw = (spark.read.option("header", "true").option("sep", "\t").option("nullValue", "")
            .option("quote", "\u0000").csv(f"{dump_dir.rstrip('/')}/{file_name}"))
@@ -53,7 +61,7 @@ def load_dump(spark: SparkSession, dump_dir: str, out_dir: str,
     """Write every dump table (or ``tables``) found in ``dump_dir`` as Parquet under
     ``out_dir``; returns the tables written."""
     written = []
-    for table in tables or list(DUMP_FILES):
+    for table in tables or [*DUMP_FILES, OFFICE_FILE[0]]:
         read_dump_table(spark, dump_dir, table).write.mode(mode).parquet(
             f"{out_dir.rstrip('/')}/{table}.parquet")
         written.append(table)
