@@ -33,15 +33,24 @@ from canvass.session import state_dir
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20
+MOST_TASKS = 50_000
 SMALLEST_SHARED = 100
 RECORD = "<urn:page:{}>"
 
 
+def arrow_address(address: str) -> str:
+    """A folder as Spark names it, in the words of Arrow's file systems: a URI or a local path."""
+    scheme, _, rest = address.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme in ("file", "dbfs"):  # dbfs is mounted on every machine
+        return ("/dbfs/" if scheme == "dbfs" else "/") + rest.lstrip("/")
+    return address
+
+
 def _place(address: str) -> tuple[fs.FileSystem, str]:
-    if "://" in address or address.startswith("file:"):
-        return fs.FileSystem.from_uri(address if "://" in address else
-                                      "file://" + address.removeprefix("file:"))
-    return fs.LocalFileSystem(), address
+    address = arrow_address(address)
+    return fs.FileSystem.from_uri(address) if "://" in address else (fs.LocalFileSystem(), address)
 
 
 def encode_record(page: int, url: str | None, payload: bytes, size: int, digest: str,
@@ -184,7 +193,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                 if rows:
                     yield _batch(rows, kinds, names)
 
-    return ranges.repartition("archive", "start").mapInArrow(read, (
+    # a number of its own keeps adaptive execution from joining the ranges, which are tiny rows, in one task
+    n_tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartition(n_tasks).mapInArrow(read, (
         "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, payload binary"))
 

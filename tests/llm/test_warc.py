@@ -5,7 +5,7 @@ import io
 from pyarrow import BufferReader
 from pyspark.sql import functions as F
 
-from canvass.llm.warc import encode_record, read_archives, records_from, write_archives
+from canvass.llm.warc import arrow_address, encode_record, read_archives, records_from, write_archives
 from tests.llm.texts import prose
 
 
@@ -42,3 +42,17 @@ def test_magic_inside_a_record_is_no_record():
         found = [*records_from(BufferReader(raw), 0, cut), *records_from(BufferReader(raw), cut, len(raw))]
         assert len(found) == 3
     assert gzip.GzipFile(fileobj=io.BytesIO(raw)).read().count(b"WARC/1.1") == 3
+
+
+def test_ranges_are_read_by_several_tasks(spark, scratch_dir):
+    pages = [(i, "u", prose(i, 3000)) for i in range(40)] + [(7, "u", "again"), (7, "u", "again")]
+    archives = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch_dir)
+    read = read_archives(archives, 50_000).withColumn("task", F.spark_partition_id())
+    assert read.count() == len(pages)
+    assert read.select("task").distinct().count() >= 4
+
+
+def test_folders_of_common_stores():
+    assert [arrow_address(a) for a in (
+        "s3a://bucket/a", "s3://bucket/a", "hdfs://host/a", "dbfs:/a/b", "file:/a", "file:///a", "/a")] == [
+        "s3://bucket/a", "s3://bucket/a", "hdfs://host/a", "/dbfs/a/b", "/a", "/a", "/a"]
