@@ -71,15 +71,22 @@ def _benchmark_items(benchmark: DataFrame, item: str, text: str) -> DataFrame:
         F.size("words").alias("n"))
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                  item_text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+def build_index(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                item_text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """``(items, postings)``: the distinct texts of the benchmark and the places of their words in the documents,
+    both written once. ``docs`` needs a column ``row`` that identifies its rows."""
+    items = stored(_benchmark_items(benchmark, item, item_text), "benchmark-items")
+    return items, stored(_postings(docs, items, text), "postings")
+
+
+def find_passages(docs: DataFrame, index: tuple[DataFrame, DataFrame], text: str = "text",
+                  window: int = WINDOW_WORDS) -> DataFrame:
     """``(row, item_id, begin, end)``: word ranges of the documents that equal a window of an item.
 
-    ``docs`` needs a column ``row`` that identifies its rows. A window has ``window`` consecutive
+    ``docs`` are those of the index, with their column ``row``. A window has ``window`` consecutive
     words of an item; a shorter item is one window. Overlapping windows of one item at one place
     come as one row with all their starts in ``begins``."""
-    items = stored(_benchmark_items(benchmark, item, item_text), "benchmark-items")
-    postings = stored(_postings(docs, items, text), "postings")
+    items, postings = index
     rare = checked_broadcast(_rare_words(items, postings, window), BROADCAST_ROWS)
     shifted = postings.join(rare, "term").select(
         "row", "item", (F.col("at") - F.col("place")).alias("shift"), "place")
@@ -105,14 +112,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
         begins, lambda i: i + F.col("shift")).alias("begins")).where(F.size("begins") > 0)
 
 
-def find_near_passages(docs: DataFrame, benchmark: DataFrame, slack: int, text: str = "text",
-                       item: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
+def find_near_passages(index: tuple[DataFrame, DataFrame], slack: int, window: int = WINDOW_WORDS,
                        least: int = 3) -> DataFrame:
     """``(row, item_id, begin)``: places where at least ``least`` of the rare words of an item stand
     within ``slack`` words of their expected distance, whatever is between them. An item of fewer
     words needs all of them."""
-    items = stored(_benchmark_items(benchmark, item, item_text), "benchmark-items")
-    postings = stored(_postings(docs, items, text), "postings")
+    items, postings = index
     rare = checked_broadcast(_rare_words(items, postings, window, least, False), BROADCAST_ROWS)
     shift, width = F.col("at") - F.col("place"), 2 * max(slack, 1)
     zones = F.array(F.struct(F.lit(0).alias("grid"), F.floor(shift / width).alias("zone")),
@@ -125,47 +130,64 @@ def find_near_passages(docs: DataFrame, benchmark: DataFrame, slack: int, text:
         "row", "item_id", "begin").distinct()
 
 
+def _keyed(docs: DataFrame, added: list[str], text: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` without the columns that will be added but with a key of the text, and keys and texts alone."""
+    key = F.xxhash64(text)
+    return (docs.select(*[c for c in docs.columns if c not in added], key.alias("_text_key")),
+            docs.select(key.alias("row"), text))
+
+
 def measure_near_passages(docs: DataFrame, benchmark: DataFrame, slack: int = SLACK_WORDS,
                           text: str = "text", item: str = "item_id", item_text: str = "text",
-                          window: int = WINDOW_WORDS) -> DataFrame:
+                          window: int = WINDOW_WORDS,
+                          index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """``docs`` plus ``n_near_items`` and ``near_items_sha256``: the items of which a text has a passage
     at least nearly, with words changed, added or left out. Ids are digested as in
-    :func:`measure_contamination`; existing columns of these names are replaced."""
+    :func:`measure_contamination`; existing columns of these names are replaced. ``index`` is one that
+    :func:`index_of_texts` has built for the same tables."""
     added = ["n_near_items", "near_items_sha256"]
-    docs = docs.select(*[c for c in docs.columns if c not in (*added, "row")],
-                       F.xxhash64(text).alias("row"))
-    near = stored(find_near_passages(docs, benchmark, slack, text, item, item_text, window).groupBy(
+    keyed, _ = _keyed(docs, added, text)
+    index = index or index_of_texts(docs, benchmark, text, item, item_text)
+    near = stored(find_near_passages(index, slack, window).groupBy(
         "row").agg(F.sort_array(F.collect_set("item_id")).alias("ids")).select(
-        "row", F.size("ids").cast("long").alias(added[0]),
+        F.col("row").alias("_text_key"), F.size("ids").cast("long").alias(added[0]),
         F.sha2(F.array_join("ids", ","), 256).alias(added[1])), "near-passages")
-    return docs.join(checked_broadcast(near, BROADCAST_ROWS // 4), "row", "left").drop("row").withColumns({
-        added[0]: F.coalesce(added[0], F.lit(0)),
-        added[1]: F.coalesce(added[1], F.sha2(F.lit(""), 256))})
+    return keyed.join(checked_broadcast(near, BROADCAST_ROWS // 4), "_text_key", "left").drop(
+        "_text_key").withColumns({
+            added[0]: F.coalesce(added[0], F.lit(0)),
+            added[1]: F.coalesce(added[1], F.sha2(F.lit(""), 256))})
+
+
+def index_of_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
+                   item_text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The index of :func:`build_index` by which equal texts share their places."""
+    return build_index(_keyed(docs, [], text)[1], benchmark, text, item, item_text)
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-                          item: str = "item_id", item_text: str = "text",
-                          window: int = WINDOW_WORDS) -> DataFrame:
+                          item: str = "item_id", item_text: str = "text", window: int = WINDOW_WORDS,
+                          index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """``docs`` plus ``n_words``, ``n_hit`` (words inside benchmark windows), ``n_items`` and
     ``items_sha256`` (of the ids of items that occur, sorted as strings and joined by commas) and
     ``contaminated`` (``n_hit`` above 0); existing columns of these names are replaced.
 
     A null text has no words. Rows with the same text share one answer. An item without an id still
-    counts as a hit, but can't be listed."""
+    counts as a hit, but can't be listed. ``index`` is one that :func:`index_of_texts` has built for the same
+    tables."""
     added = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
-    docs = docs.select(*[c for c in docs.columns if c not in (*added, "row")],
-                       F.xxhash64(text).alias("row"))
-    found = stored(find_passages(docs, benchmark, text, item, item_text, window), "passages")
+    keyed, texts = _keyed(docs, added, text)
+    index = index or index_of_texts(docs, benchmark, text, item, item_text)
+    found = stored(find_passages(texts, index, text, window), "passages")
     places = found.select("row", F.explode("begins").alias("begin"), "size").distinct().select(
         "row", F.explode(F.sequence(F.col("begin"), F.col("begin") + F.col("size") - 1)).alias("at"))
     hits = places.distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
     items = found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
     results = checked_broadcast(hits.join(items, "row").select(
-        "row", "n_hit", F.size("ids").cast("long").alias("n_items"),
+        F.col("row").alias("_text_key"), "n_hit", F.size("ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("ids", ","), 256).alias("items_sha256")), BROADCAST_ROWS // 4)
     nothing = F.sha2(F.lit(""), 256)
-    return docs.withColumn("n_words", F.size(words_of(F.col(text))).cast("long")).join(
-        results, "row", "left").drop("row").withColumns({
+    return keyed.withColumn("n_words", F.size(words_of(F.col(text))).cast("long")).join(
+        results, "_text_key", "left").drop("_text_key").withColumns({
             "n_hit": F.coalesce("n_hit", F.lit(0)), "n_items": F.coalesce("n_items", F.lit(0)),
             "items_sha256": F.coalesce("items_sha256", nothing),
             "contaminated": F.coalesce(F.col("n_hit") > 0, F.lit(False))})
@@ -175,4 +197,6 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark words in every document, and the items it has at least nearly."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     benchmark = corpus_table(spark, base_dir, "benchmark")
-    return measure_near_passages(measure_contamination(docs, benchmark), benchmark).drop("text")
+    index = index_of_texts(docs, benchmark)
+    exact = measure_contamination(docs, benchmark, index=index)
+    return measure_near_passages(exact, benchmark, index=index).drop("text")

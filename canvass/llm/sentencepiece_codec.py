@@ -33,6 +33,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _BEGIN, _UNKNOWN = -1, -2
 _KNOWN_PAIRS = 400_000
 _TEXT_BYTES = 1 << 19
+_SHORT_WORD = 200
 
 
 class Vocabulary:
@@ -157,6 +158,7 @@ class Vocabulary:
         at, piece = self.find_pieces(data)
         first = np.searchsorted(at, np.arange(len(data) + 2))
         lengths = self._bytes[2]
+        words, (starts, ends) = starts, self._cut_words(data, starts, ends, at, at + lengths[piece])
         width = np.searchsorted([0xC0, 0xE0, 0xF0], data, "right") + 1  # bytes of each character
         single = np.zeros(len(data), bool)
         single[at[lengths[piece] == width[at]]] = True
@@ -194,7 +196,24 @@ class Vocabulary:
         ids = self.bytes_from + data[spread(path, sizes)].astype(np.int32)
         place = np.concatenate([[0], np.cumsum(sizes)])
         ids[place[:-1][~unknown]] = piece[chosen[path[~unknown]]]
-        return ids, np.diff(place[np.searchsorted(path, np.append(starts, len(data)))])
+        return ids, np.diff(place[np.searchsorted(path, np.append(words, len(data)))])
+
+    @staticmethod
+    def _cut_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece_starts: np.ndarray,
+                   piece_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words cut at the characters that no piece reaches across. Nothing is ever joined there, so the
+        parts can be walked at the same time; a text without spaces isn't one long walk. Where all words are
+        short, the walk is too, and they stay as they are."""
+        if not len(starts) or (ends - starts).max() <= _SHORT_WORD:
+            return starts, ends
+        change = np.zeros(len(data) + 1, np.int64)
+        np.add.at(change, piece_starts + 1, 1)
+        np.add.at(change, piece_ends, -1)
+        free = (np.cumsum(change)[:-1] == 0) & (data & 0xC0 != 0x80)
+        free[starts] = False
+        free[ends[ends < len(data)]] = False  # the zero bytes between words
+        cuts = np.flatnonzero(free)
+        return np.union1d(starts, cuts), np.union1d(ends, cuts)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: the pieces of text ``i`` are ``ids[bounds[i]:bounds[i + 1]]``."""

@@ -22,3 +22,20 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     assert all(r.restored for r in got)
     sizes = {r.doc_id: len(r.pieces) for r in got}
     assert sizes[63] == sizes[64] == 0 and sizes[65] < 1.3 * sizes[1] * 100 / 80
+
+
+def test_columns_named_like_results_pass_unchanged(spark, scratch_dir):
+    """Made-up columns that stages also measure; an empty table passes as well."""
+    names = ["row", "toxic", "kept", "n_bytes", "n_words", "contaminated", "component_id"]
+    rows = [(i, prose(i, 60), 60, *[f"{n}{i}" for n in names]) for i in range(12)]
+    schema = "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "0 as toxic").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs.selectExpr("doc_id as item_id", "'never seen words' as text").write.parquet(
+        f"{scratch_dir}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns, name
+        assert {r.doc_id: tuple(r)[3:] for r in kept.collect()} == {r[0]: r[3:] for r in rows}, name
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0

@@ -2,7 +2,7 @@ import hashlib
 import re
 
 from canvass.llm.decontamination import (
-    find_near_passages, measure_contamination, measure_near_passages)
+    build_index, find_near_passages, measure_contamination, measure_near_passages)
 from pyspark.sql import functions as F
 from tests.llm.texts import documents, prose
 
@@ -53,7 +53,7 @@ def test_near_passages_allow_words_in_between(spark):
     loose = " ".join([*passage[:12], "inserted", *passage[12:]])
     docs = documents(spark, [loose, prose(6, 200)]).withColumn("row", F.col("doc_id"))
     benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
-    assert {(r.row, r.item_id) for r in find_near_passages(docs, benchmark, slack=3).collect()} == {
+    assert {(r.row, r.item_id) for r in find_near_passages(build_index(docs, benchmark), slack=3).collect()} == {
         (0, "1")}
 
 
