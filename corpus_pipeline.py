@@ -9,6 +9,7 @@ documents with the same columns; the last returns token ids. :func:`run` applies
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,18 @@ from canvass.llm.tables import corpus_table, stored
 from canvass.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
+def measured(docs: DataFrame, measure: Callable[[DataFrame], DataFrame], keep: str = "true") -> DataFrame:
+    """``docs`` after ``measure``, rows for which ``keep`` holds, with the same columns. The measure sees only ids
+    and texts under their names, so its results replace no other column."""
+    hidden = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = measure(docs.withColumnsRenamed(hidden)).where(keep)
+    return found.select(*[F.col(hidden.get(c, c)).alias(c) for c in docs.columns])
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifiers do not reject."""
     model = fit_toxicity_model(docs, corpus_table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("not toxic").select(*docs.columns)
+    return measured(docs, lambda d: score_toxicity(d, model), "not toxic")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,14 +45,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 200 bytes or more that occur anywhere else."""
-    cut = remove_repeated_passages(docs)
+    cut = measured(docs, remove_repeated_passages)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    measured = measure_contamination(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return measured.where("not contaminated").select(*docs.columns)
+    benchmark = corpus_table(spark, sf_dir, "benchmark")
+    return measured(docs, lambda d: measure_contamination(d, benchmark), "not contaminated")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
