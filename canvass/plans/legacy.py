@@ -214,7 +214,6 @@ def write_legacy_files(spark: SparkSession, results: DataFrame, manifest: DataFr
                        root: str) -> None:
     """CRLF CSV files per dataset under ``root/dataset=<name>``; a dataset gets a header-only file only
     if none of the elections that share its name has rows."""
-
     columns = [c for c in LEGACY_COLUMNS if c not in ("dataset", "election_id", "candidate_id")]
     ordered = order_for_files(results).select("dataset", *columns)
     write_results_csv(ordered, root, ["dataset"], line_sep="\r\n", presorted=True)
