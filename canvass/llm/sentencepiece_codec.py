@@ -32,7 +32,7 @@ SPACE_MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 _BEGIN, _UNKNOWN = -1, -2
 _KNOWN_PAIRS = 400_000
-_TEXT_BYTES = 1 << 19
+_TEXT_BYTES = 1 << 18
 _SHORT_WORD = 200
 
 
