@@ -109,6 +109,17 @@ def legacy_results(spark: SparkSession, base_dir: str,
         start_year)
 
 
+def county_rows_of_all_elections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County rows of every election of the dump, with the columns of the standard county results."""
+    calendar = election_calendar(spark, base_dir).select("election_id", "election_date")
+    office = F.concat("officename", F.coalesce(F.concat(F.lit(" Pos. "), "officeposition"), F.lit("")))
+    return legacy_results(spark, base_dir, start_year=1800).where("reporting_level = 'county'").join(
+        checked_broadcast(calendar), "election_id").select(
+        "election_date", F.col("jurisdiction").alias("county"), office.alias("office"),
+        F.lit(None).cast("string").alias("district"), F.col("partyname").alias("party"),
+        F.col("ballotname").alias("candidate"), "votes")
+
+
 def legacy_election_files(spark: SparkSession, base_dir: str,
                           start_year: int = DEFAULT_START_YEAR) -> DataFrame:
     """One entry per election since ``start_year``: its file name and row count (0 if empty)."""

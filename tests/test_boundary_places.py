@@ -3,7 +3,7 @@
 import os
 import random
 
-from canvass.plans.boundaries import statewide_boundaries
+from canvass.plans.boundaries import backfill_prior_keys, statewide_boundaries, write_statewide_boundaries
 from canvass.plans.boundary_places import features_in_area, with_box, write_by_place
 from tests.conftest import data_dir
 
@@ -34,3 +34,24 @@ def test_features_without_points_have_no_box(spark, scratch_dir):
     write_by_place(empty, os.path.join(scratch_dir, "empty"), files=2)
     assert features_in_area(spark, os.path.join(scratch_dir, "empty"), -180, -90, 180, 90).isEmpty()
     assert with_box(empty).first().west is None
+
+
+def test_missing_keys_come_from_the_earlier_layer(spark):
+    features = spark.createDataFrame(
+        [("a", 1, "AD", None, "Elm"), ("a", 2, "AD", "2", None), ("a", 3, "AD", "3", "Ash"), ("a", 4, "AD", None, None),
+         ("a", 5, "BE", None, "Elm"), ("a", 6, "AD", None, "Twin")],
+        "layer string, src_row int, county_code string, code string, name string")
+    prior = spark.createDataFrame(
+        [("AD", "1", "Elm"), ("AD", "1", "Elm"), ("AD", "2", "Oak"), ("AD", "3", "Old Ash"), ("AD", None, "Elm"),
+         ("AD", "8", "Twin"), ("AD", "7", "Twin")], "county_code string, code string, name string")
+    got = {r.src_row: (r.code, r.name, r.filled_from) for r in backfill_prior_keys(features, prior).collect()}
+    assert got == {1: ("1", "Elm", "code_by_name"), 2: ("2", "Oak", "name_by_code"), 3: ("3", "Ash", None),
+                   4: (None, None, None), 5: (None, "Elm", None), 6: ("7", "Twin", "code_by_name")}
+
+
+def test_the_statewide_layer_is_written_by_county(spark, scratch_dir):
+    layer = statewide_boundaries(spark, data_dir("sf0.001"))
+    write_statewide_boundaries(layer, os.path.join(scratch_dir, "state"))
+    back = spark.read.parquet(os.path.join(scratch_dir, "state"))
+    assert back.count() == layer.count() > 0
+    assert back.select(*layer.columns).exceptAll(layer).isEmpty()
