@@ -7,7 +7,8 @@ pointers (each token takes over the pointer of the token it points to) leads eve
 token of its group in a logarithmic number of steps, for all texts at once.
 
 Words repeat, and both tokenizers start a new token at a space behind other characters. So a
-task aligns each distinct part between such spaces once and keeps it, up to a bounded number.
+task aligns each distinct part between such spaces once and keeps it, up to a bounded number. A space at the
+end of a text stays with the part before it, since SentencePiece has no tokens for an empty part.
 
 Two tokens are linked where they end together. :func:`link_scores` counts linked pairs over the whole
 corpus, which tells how well the tokens of a text translate.
@@ -35,7 +36,7 @@ from canvass.llm.tables import corpus_table, stored
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 _KNOWN_PARTS, _KNOWN_CHARS = 300_000, 16 << 20
 _LEARNED_TOGETHER = 20_000
-_PART_START = re.compile(r"(?<=\S) ")
+_PART_START = re.compile(r"(?<=\S) (?!\Z)")
 _MEASURES = ("n_a", "n_b", "n_groups")
 
 

@@ -75,6 +75,15 @@ def test_groups_links_and_scores_match_an_alignment_of_whole_texts(spark, files,
     assert align_tokens(documents(spark, texts).limit(0), TokenPair.load(*files)).count() == 0
 
 
+def test_texts_that_end_with_a_space_are_aligned(spark, files, align_whole):
+    texts = ["a ", "two words ", "line\n ", "tail  ", "é "]
+    rows = align_tokens(documents(spark, texts), TokenPair.load(*files)).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        groups, links = align_whole(text)
+        assert (row.n_groups, [(x >> 32, x & 0xFFFFFFFF) for x in row.links]) == (len(groups), links)
+        assert row.n_groups > 0
+
+
 def test_pointers_lead_to_the_last_token_of_each_group():
     rng = random.Random(4)
     for _ in range(200):
