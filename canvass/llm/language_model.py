@@ -31,6 +31,7 @@ BEGIN = OWN_CLASS + ENDINGS
 CLASSES = BEGIN + 1
 FREQUENT_SHARE = 1 << 15
 SMOOTHING = 0.1
+PRIOR = 10.0
 END_OF_TEXT = np.uint64(1)
 
 
@@ -138,47 +139,44 @@ def find_frequent_words(training: DataFrame) -> Frequent:
     return Frequent(words, endings, counts, classes)
 
 
-def train_log_bilinear(triples: np.ndarray, size: int = 16, steps: int = 1500, batch: int = 1024,
-                       noise: int = 64) -> np.ndarray:
-    """Log10 probabilities ``(contexts, CLASSES)`` of a log-bilinear model, trained by
-    noise-contrastive estimation on the counts of ``context * CLASSES + class``."""
+def train_log_bilinear(triples: np.ndarray, size: int = 16, steps: int = 400, noise: int = 64) -> np.ndarray:
+    """Log10 probabilities ``(contexts, CLASSES)`` of a log-bilinear model, trained by noise-contrastive
+    estimation on the counts of ``context * CLASSES + class``.
+
+    Every step follows the gradient of all counts, and weighs the noise by its chances instead of drawing it.
+    Weights are drawn to where they start with the force of ``PRIOR`` tokens, so a small corpus isn't learnt by heart."""
     rng = np.random.default_rng(11)
-    seen = np.flatnonzero(triples)
-    shares = np.bincount(np.arange(len(triples)) % CLASSES, triples, CLASSES) + 0.5
+    counts = triples.reshape(-1, CLASSES)
+    shares = counts.sum(0) + 0.5
     shares[BEGIN] = 1e-9
     shares /= shares.sum()
-    vectors, outputs = rng.normal(0, 0.1, (CLASSES, size)), rng.normal(0, 0.1, (CLASSES, size))
-    far, near, bias = np.eye(size) * 0.5, np.eye(size), np.log(shares)
-    weights = [vectors, outputs, far, near, bias]
-    if len(seen):
-        cumulative = np.cumsum(triples[seen] / triples.sum())
-        speed = [np.full_like(w, 1e-3) for w in weights]
-        for _ in range(steps):
-            code = seen[np.minimum(np.searchsorted(cumulative, rng.random(batch)), len(seen) - 1)]
-            before, last, word = code // CLASSES ** 2, code // CLASSES % CLASSES, code % CLASSES
-            false = rng.choice(CLASSES, noise, p=shares)
-            expected = vectors[before] @ far + vectors[last] @ near
-            level = np.log(noise * shares)
-            right = (expected * outputs[word]).sum(1) + bias[word] - level[word]
-            wrong = expected @ outputs[false].T + bias[false] - level[false]
-            up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(wrong, -30, 30)))
-            toward = up[:, None] * outputs[word] + down @ outputs[false]
-            change = [np.zeros_like(w) for w in weights]
-            np.add.at(change[0], before, toward @ far.T)
-            np.add.at(change[0], last, toward @ near.T)
-            np.add.at(change[1], word, up[:, None] * expected)
-            np.add.at(change[1], false, down.T @ expected)
-            change[2] += vectors[before].T @ toward
-            change[3] += vectors[last].T @ toward
-            np.add.at(change[4], word, up)
-            np.add.at(change[4], false, down.sum(0))
-            for w, s, c in zip(weights, speed, change, strict=True):
-                c /= batch
-                s += c * c
-                w += 0.05 * c / np.sqrt(s)
-    expected = (vectors @ far)[:, None, :] + (vectors @ near)[None, :, :]
-    scores = expected.reshape(-1, size) @ outputs.T + bias
+    counts = (counts / max(counts.sum(), 1)).astype(np.float32)
+    weights = [w.astype(np.float32) for w in (
+        rng.normal(0, 0.1, (CLASSES, size)), rng.normal(0, 0.1, (CLASSES, size)), np.eye(size) * 0.5, np.eye(size),
+        np.log(shares))]
+    vectors, outputs, far, near, bias = weights
+    level = np.log(noise * shares).astype(np.float32)
+    either = counts + counts.sum(1, keepdims=True) * np.exp(level)
+    start, prior = [w.copy() for w in weights], np.float32(PRIOR / max(triples.sum(), 1))
+    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+
+    def expected() -> np.ndarray:
+        return ((vectors @ far)[:, None] + vectors @ near).reshape(-1, size)
+
+    for step in range(1, steps + 1 if triples.any() else 1):
+        context = expected()
+        real = 1 / (1 + np.exp(np.clip(level - bias - context @ outputs.T, -30, 30)))
+        up = counts - either * real
+        toward = (up @ outputs).reshape(CLASSES, CLASSES, size)
+        before, last = toward.sum(1), toward.sum(0)
+        change = [before @ far.T + last @ near.T, up.T @ context, vectors.T @ before, vectors.T @ last, up.sum(0)]
+        speed = 0.05 * (1 - step / (steps + 1))
+        for w, m, s, c, origin in zip(weights, means, squares, change, start, strict=True):
+            c += prior * (origin - w)
+            m += 0.1 * (c - m)
+            s += 0.01 * (c * c - s)
+            w += speed * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-12)
+    scores = expected() @ outputs.T + bias
     scores[:, BEGIN] = -np.inf
     top = scores.max(1, keepdims=True)
     scores -= top + np.log(np.exp(scores - top).sum(1, keepdims=True))

@@ -43,3 +43,12 @@ def test_chances_sum_to_one_and_follow_the_context():
     assert np.allclose((10.0 ** chances).sum(1), 1, atol=1e-4)
     assert [int(chances[BEGIN * CLASSES + a].argmax()) for a in range(10)] == [
         (a + 1) % 10 for a in range(10)]
+
+
+def test_every_count_shapes_the_model():
+    triples = np.zeros(CLASSES ** 3, np.int64)
+    triples[(50 * CLASSES + 50) * CLASSES + 50] = 10 ** 8
+    for a in range(10):
+        triples[(a * CLASSES + a) * CLASSES + (a + 1) % 10] = 1000
+    chances = train_log_bilinear(triples)
+    assert [int(chances[a * CLASSES + a].argmax()) for a in range(10)] == [(a + 1) % 10 for a in range(10)]
