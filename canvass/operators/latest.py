@@ -2,9 +2,12 @@
 
 Precinct exports are cumulative: a later row for the same key supersedes earlier ones, and late
 corrections arrive weeks after election day. The reduction is a max over
-``(received_at, votes)``, which is associative, commutative and idempotent, so it is computed
-with a partial (map-side) aggregate before the shuffle, can be merged batch by batch, and gives
-the same answer for any arrival order or repeated rows.
+``(received_at, votes)``, which is associative, commutative and idempotent, so it can be merged batch
+by batch, and gives the same answer for any arrival order or repeated rows.
+
+Nearly every key has one row, but few combinations of file, race and candidate exist. So rows travel
+with a number for these three texts, and are dealt out by key before they are reduced: a task that
+reads a well-compressed file would otherwise hold millions of keys that it can't reduce.
 
 The pair is packed into one ``decimal(38,0)`` whose order is the pair's order
 (``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes). A decimal has a fixed-width
@@ -16,11 +19,16 @@ on both sides of the shuffle, as it must for a max over a struct. Votes must lie
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators.lookups import DICTIONARY_LIMIT
+from canvass.session import state_dir
+
 PRECINCT_KEY = ["source_file", "county_code", "precinct_code", "precinct_name", "race", "candidate"]
+ENTRY = ["source_file", "race", "candidate"]
 
 _SHIFT = Decimal(10 ** 19)
 _OFFSET = Decimal(5 * 10 ** 18 + 1)
@@ -45,11 +53,32 @@ def unpack_latest(code: Column) -> tuple[Column, Column]:
     return F.timestamp_micros(micros), votes
 
 
+def reduce_by_key(returns: DataFrame, key: list[str], *results: Column,
+                  max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+    """``returns.groupBy(*key).agg(*results)`` for keys that are nearly unique. The texts of ``ENTRY`` are
+    numbered if they have at most ``max_entries`` combinations."""
+    texts = [c for c in ENTRY if c in key]
+    if not texts:
+        return returns.groupBy(*key).agg(*results)
+    folder = state_dir(returns.sparkSession, "entries")
+    returns.select(*texts).distinct().withColumn("_entry", F.monotonically_increasing_id()).write.parquet(folder)
+    entries = returns.sparkSession.read.parquet(folder)
+    if entries.count() > max_entries:
+        return returns.repartition(*key).groupBy(*key).agg(*results)
+    entries = F.broadcast(entries)
+    named = entries.select("_entry", *[F.col(c).alias(f"_{c}") for c in texts])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in texts])
+    places = [c for c in key if c not in texts]
+    numbered = returns.join(named, same).drop(*texts, *[f"_{c}" for c in texts])
+    reduced = numbered.repartition(*places, "_entry").groupBy(*places, "_entry").agg(*results)
+    return reduced.join(entries, "_entry").select(*key, *[c for c in reduced.columns if c not in (*places, "_entry")])
+
+
 def latest_counts(returns: DataFrame, key: list[str] = PRECINCT_KEY) -> DataFrame:
     """One row per key (null codes group together): the greatest ``received_at`` and, among
     rows at that time, the largest ``votes``."""
-    packed = returns.groupBy(*key).agg(
-        F.max(pack_latest(F.col("received_at"), F.col("votes"))).alias("_latest"))
+    packed = reduce_by_key(returns.select(*key, "received_at", "votes"), key, F.max(
+        pack_latest(F.col("received_at"), F.col("votes"))).alias("_latest"))
     received_at, votes = unpack_latest(F.col("_latest"))
     return packed.select(*key, votes.alias("votes"), received_at.alias("received_at"))
 

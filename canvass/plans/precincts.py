@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.elections import whole_days_between
 from canvass.operators.graph import connected_components
 from canvass.operators.latest import (
-    PRECINCT_KEY, latest_counts, pack_latest, reporting_rows, unpack_latest)
+    PRECINCT_KEY, latest_counts, pack_latest, reduce_by_key, reporting_rows, unpack_latest)
 from canvass.operators.lookups import checked_broadcast
 from canvass.operators.sampling import sample_per_group
 from canvass.sources.tables import Tables
@@ -20,11 +20,12 @@ DEFAULT_AUDIT_SEED = 2024
 def late_correction_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts revised after their first report, with the size and delay of the revision.
 
-    Both ends come from one hash aggregate over packed codes: the first report is the minimum
+    Both ends come from one reduction over packed codes: the first report is the minimum
     of ``(received_at, -votes)`` (earliest time, then the largest count) and the final one the
     maximum of ``(received_at, votes)``."""
     rows = Tables(spark, base_dir).state_precinct_returns
-    agg = rows.groupBy(*PRECINCT_KEY).agg(
+    agg = reduce_by_key(
+        rows, PRECINCT_KEY,
         F.min(pack_latest(F.col("received_at"), -F.col("votes"))).alias("_first"),
         F.max(pack_latest(F.col("received_at"), F.col("votes"))).alias("_last"))
     first_at, first_neg = unpack_latest(F.col("_first"))
