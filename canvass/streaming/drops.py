@@ -24,17 +24,18 @@ from canvass.sources.tables import SCHEMAS, Tables, table_path
 from canvass.streaming.latest_table import LATEST_COLUMNS, LatestCountTable, hadoop_path
 
 LEADER_COLUMNS = ["election_date", "office", "district", "candidate", "votes"]
+BATCH_BYTES = 1 << 30
 
 
-def precinct_drop_stream(spark: SparkSession, base_dir: str, files_per_batch: int = 1
-                         ) -> DataFrame:
-    """The state precinct export as a stream of file drops with the export's fixed schema.
+def precinct_drop_stream(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The state precinct export as a stream of file drops with the export's fixed schema. Drops that are
+    waiting together are one batch of up to ``batch_bytes``, so that catching up takes few merges.
 
     Drops normally land as files in the export's folder; when the export is a single file, its
     folder is streamed with a filter on that file name."""
     path = table_path(base_dir, "state_precinct_returns")
     reader = (spark.readStream.schema(SCHEMAS["state_precinct_returns"])
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("maxBytesPerTrigger", batch_bytes))
     p, fs = hadoop_path(spark, path)
     if fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

@@ -10,8 +10,10 @@ table has gathered many folders, they are reduced to one.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canvass.operators.latest import latest_counts
@@ -72,12 +74,20 @@ class LatestCountTable:
         if not files.rename(draft, self._file(f"versions/{number:012d}")[0]):
             raise RuntimeError(f"another job has written version {number} of {self.path}")
 
-    def read(self) -> DataFrame:
-        """The table's rows; none before the first merge."""
+    def gathered(self, source_files: list[str] | None = None) -> DataFrame:
+        """All rows of the folders in force, older counts included, or those of some source files."""
         folders = self._newest()[1]
         if not folders:
             return self.spark.createDataFrame([], LATEST_SCHEMA)
         rows = self.spark.read.schema(LATEST_SCHEMA).parquet(*[f"{self.path}/{f}" for f in folders])
+        return rows if source_files is None else rows.filter(
+            reduce(lambda a, b: a | b, [F.col("source_file").eqNullSafe(f) for f in source_files]))
+
+    def read(self, source_files: list[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some source files; none before the first merge."""
+        folders, rows = self._newest()[1], self.gathered(source_files)
+        if not folders or len(folders) == 1 and folders[0].count("/") == 1:
+            return rows  # a folder that isn't part of another was reduced when it was written
         return latest_counts(rows).select(*LATEST_COLUMNS)
 
     def merge(self, batch: DataFrame) -> list[str]:
@@ -87,7 +97,7 @@ class LatestCountTable:
         latest_counts(batch.select(*LATEST_COLUMNS)).select(*LATEST_COLUMNS).write.parquet(
             f"{self.path}/{folder}")
         added = self.spark.read.schema(LATEST_SCHEMA).parquet(f"{self.path}/{folder}")
-        files = sorted(r[0] for r in added.select("source_file").distinct().collect())
+        files = sorted((r[0] for r in added.select("source_file").distinct().collect()), key=str)
         if files:
             self._put_in_force([*self._newest()[1], folder])
             self.compact()

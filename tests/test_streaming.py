@@ -6,6 +6,7 @@ import os
 import pytest
 
 from canvass.operators.latest import latest_counts
+from canvass.session import state_dir
 from canvass.sources.tables import SCHEMAS
 from canvass.streaming import drops
 from canvass.streaming.latest_table import LATEST_COLUMNS, LatestCountTable
@@ -76,6 +77,8 @@ def test_stream_over_many_files_and_restart(spark, scratch_dir):
     df.repartition(4).write.parquet(folder)
     first = drops.stream_precinct_drops(spark, base, run_id="r1")
     assert same(first, latest_counts(df).select(*LATEST_COLUMNS))
+    waiting = LatestCountTable(spark, f"{state_dir(spark, 'precinct_drops', 'r1')}/latest")
+    assert waiting._newest()[0] == 1  # files that wait together are merged together
     again = drops.stream_precinct_drops(spark, base, run_id="r1")
     assert same(again, first)
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 4
