@@ -62,13 +62,14 @@ def stream_precinct_drops(spark: SparkSession, base_dir: str, run_id: str | None
     return table.read()
 
 
-def contest_leaders_from_latest(latest: DataFrame) -> DataFrame:
+def contest_leaders_from_latest(latest: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Leader(s) of every contest from latest counts: totals dropped, race and candidate
-    cleaned, votes summed per candidate, the candidates at the contest maximum kept."""
+    cleaned, votes summed per candidate, the candidates at the contest maximum kept. ``texts`` are rows with
+    all races and candidates, if they cost less to read than ``latest``."""
+    texts = latest if texts is None else texts
     rows = reporting_rows(latest)
-    rows = with_clean_race(with_election_date(rows),
-                           latest.select("race"))
-    rows = with_clean_candidate(rows, latest.select("candidate")).select(
+    rows = with_clean_race(with_election_date(rows), texts.select("race"))
+    rows = with_clean_candidate(rows, texts.select("candidate")).select(
         "source_file", "election_date", "office", "district",
         F.col("candidate_clean").alias("candidate"), "votes")
     keys = ["source_file", "election_date", "office", "district"]
@@ -88,8 +89,7 @@ def running_contest_leaders(spark: SparkSession, base_dir: str, run_id: str | No
         files = table.merge(batch)
         if not files:
             return
-        latest = table.read().filter(F.col("source_file").isin(files))
-        leaders = contest_leaders_from_latest(latest).checkpoint()
+        leaders = contest_leaders_from_latest(table.read(files), table.gathered(files)).checkpoint()
         (leaders.hint("rebalance", "source_file").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(board))
