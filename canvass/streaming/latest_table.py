@@ -105,10 +105,10 @@ class LatestCountTable:
 
     def merge_in_order(self, rows: DataFrame, batch: Column) -> int:
         """Merge the batches of ``rows`` one after another, in the order of ``batch``; returns how many.
-        The rows are read once; each batch then is a merge of its own, with its own version."""
+        The rows are read once, and a large batch is written by several tasks; each batch then is a merge of its own, with its own version."""
         folder = f"batches/{uuid.uuid4().hex}"
         split = rows.select(*LATEST_COLUMNS, batch.cast("string").alias("batch"))
-        split.repartition("batch").write.partitionBy("batch").parquet(f"{self.path}/{folder}")
+        split.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{self.path}/{folder}")
         path, files = self._file(folder)
         batches = sorted(f.getPath().getName() for f in files.listStatus(path) if f.isDirectory())
         number, live = self._newest()
