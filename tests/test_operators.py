@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from canvass.operators.graph import connected_components
+from canvass.operators.latest import PRECINCT_KEY, reduce_by_key
 from canvass.operators.sampling import sample_per_group
 from canvass.plans.legacy import LEGACY_COLUMNS, write_legacy_files
 from canvass.sources.sinks import write_results_csv
@@ -143,3 +144,15 @@ def test_dimension_helpers(spark):
     clash = patch_dimension(reg, [("Pine", "PN", 3, "PINE 1")])
     with pytest.raises(ValueError):
         assert_unique_keys(clash, ["county_code", "precinct_name"], "precinct_code")
+
+
+def test_numbered_texts_give_the_same_groups(spark):
+    rows = spark.createDataFrame(
+        [("f", "AA", 1, "P", "Governor", name, n) for name, n in [("Ann", 3), (None, 4), (None, 9), ("Ann", 5)]]
+        + [("f", None, None, None, None, "Ann", 7)],
+        "source_file string, county_code string, precinct_code long, precinct_name string, race string, "
+        "candidate string, votes long")
+    want = sorted(map(str, rows.groupBy(*PRECINCT_KEY).agg(F.max("votes").alias("v")).collect()))
+    for limit in (0, 100):
+        got = reduce_by_key(rows, PRECINCT_KEY, F.max("votes").alias("v"), max_entries=limit)
+        assert sorted(map(str, got.collect())) == want and len(want) == 3
