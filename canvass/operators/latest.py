@@ -1,23 +1,23 @@
 """Latest cumulative count per precinct, race and candidate.
 
 Precinct exports are cumulative: a later row for the same key supersedes earlier ones, and late
-corrections arrive weeks after election day. The reduction is a max over
-``(received_at, votes)``, which is associative, commutative and idempotent, so it can be merged batch
-by batch, and gives the same answer for any arrival order or repeated rows.
+corrections arrive weeks after election day. The latest count is the largest one at the last time, so
+it is the same for any arrival order or repeated rows, and can be merged batch by batch.
 
 Nearly every key has one row, but few combinations of file, race and candidate exist. So rows travel
-with a number for these three texts, and are dealt out by key before they are reduced: a task that
-reads a well-compressed file would otherwise hold millions of keys that it can't reduce.
-
-The pair is packed into one ``decimal(38,0)`` whose order is the pair's order
-(``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes). A decimal has a fixed-width
-aggregation buffer, so Spark runs the reduction as a hash aggregate instead of sorting every row
-on both sides of the shuffle, as it must for a max over a struct. Votes must lie within
-+-5*10^18; rows without ``received_at`` carry no order and are ignored.
+with a number for these three texts, and what follows from the texts alone (names, dates, parties) is
+worked out once for each number. Rows are dealt out by precinct before they are reduced, to as many
+tasks as their count asks for: a task's memory doesn't grow with the table, and rows of a precinct,
+which stand together in an export, compress well on their way.
+
+:func:`pack_latest` packs a time and a count into one ``decimal(38,0)`` whose order is the pair's order
+(``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes), for reductions that need both ends.
+Votes must then lie within +-5*10^18; rows without ``received_at`` carry no order and are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
@@ -29,6 +29,7 @@ from canvass.session import state_dir
 
 PRECINCT_KEY = ["source_file", "county_code", "precinct_code", "precinct_name", "race", "candidate"]
 ENTRY = ["source_file", "race", "candidate"]
+ROWS_PER_TASK = 1_000_000
 
 _SHIFT = Decimal(10 ** 19)
 _OFFSET = Decimal(5 * 10 ** 18 + 1)
@@ -53,34 +54,58 @@ def unpack_latest(code: Column) -> tuple[Column, Column]:
     return F.timestamp_micros(micros), votes
 
 
-def reduce_by_key(returns: DataFrame, key: list[str], *results: Column,
-                  max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
-    """``returns.groupBy(*key).agg(*results)`` for keys that are nearly unique. The texts of ``ENTRY`` are
-    numbered if they have at most ``max_entries`` combinations."""
+def deal_and_reduce(returns: DataFrame, key: list[str], reduction: Callable[[DataFrame, list[str]], DataFrame],
+                    max_entries: int = DICTIONARY_LIMIT,
+                    describe: Callable[[DataFrame], DataFrame] | None = None,
+                    together: list[str] | None = None) -> DataFrame:
+    """``reduction(returns, key)`` for keys that are nearly unique. The texts of ``ENTRY`` are numbered if they have at
+    most ``max_entries`` combinations. ``describe`` adds columns (and rows, where there are several answers) that
+    follow from these texts alone. Rows that agree in ``together`` (columns of the key; by default all but the texts)
+    come to the same task, so a later join by these columns needn't move them again."""
+    describe = describe or (lambda rows: rows)
     texts = [c for c in ENTRY if c in key]
     if not texts:
-        return returns.groupBy(*key).agg(*results)
-    folder = state_dir(returns.sparkSession, "entries")
-    returns.select(*texts).distinct().withColumn("_entry", F.monotonically_increasing_id()).write.parquet(folder)
-    entries = returns.sparkSession.read.parquet(folder)
-    if entries.count() > max_entries:
-        return returns.repartition(*key).groupBy(*key).agg(*results)
-    entries = F.broadcast(entries)
-    named = entries.select("_entry", *[F.col(c).alias(f"_{c}") for c in texts])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in texts])
+        return describe(reduction(returns, key))
+    spark = returns.sparkSession
+    folder = state_dir(spark, "entries")
+    returns.groupBy(*texts).agg(F.count("*").alias("_rows")).withColumn(
+        "_entry", F.monotonically_increasing_id()).write.parquet(folder)
+    entries = spark.read.parquet(folder)
+    n_entries, n_rows = entries.agg(F.count("*"), F.coalesce(F.sum("_rows"), F.lit(0))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK + 1)
     places = [c for c in key if c not in texts]
+    if n_entries > max_entries:
+        return describe(reduction(returns.repartition(tasks, *key), key))
+    named = F.broadcast(entries.select("_entry", *[F.col(c).alias(f"_{c}") for c in texts]))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in texts])
     numbered = returns.join(named, same).drop(*texts, *[f"_{c}" for c in texts])
-    reduced = numbered.repartition(*places, "_entry").groupBy(*places, "_entry").agg(*results)
-    return reduced.join(entries, "_entry").select(*key, *[c for c in reduced.columns if c not in (*places, "_entry")])
+    reduced = reduction(numbered.repartition(tasks, *(together or places or ["_entry"])), [*places, "_entry"])
+    return reduced.join(F.broadcast(describe(entries.drop("_rows"))), "_entry").drop("_entry")
+
+
+def reduce_by_key(returns: DataFrame, key: list[str], *results: Column,
+                  max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
+    """``returns.groupBy(*key).agg(*results)`` for keys that are nearly unique."""
+    reduced = deal_and_reduce(returns, key, lambda rows, by: rows.groupBy(*by).agg(*results), max_entries)
+    return reduced.select(*key, *[c for c in reduced.columns if c not in key])
+
+
+def _last(rows: DataFrame, key: list[str]) -> DataFrame:
+    at_once = rows.groupBy(*key, "received_at").agg(F.max("votes").alias("votes"))
+    return at_once.groupBy(*key).agg(
+        F.max_by("votes", "received_at").alias("votes"), F.max("received_at").alias("received_at"))
 
 
-def latest_counts(returns: DataFrame, key: list[str] = PRECINCT_KEY) -> DataFrame:
+def latest_counts(returns: DataFrame, key: list[str] = PRECINCT_KEY,
+                  describe: Callable[[DataFrame], DataFrame] | None = None,
+                  together: list[str] | None = None) -> DataFrame:
     """One row per key (null codes group together): the greatest ``received_at`` and, among
-    rows at that time, the largest ``votes``."""
-    packed = reduce_by_key(returns.select(*key, "received_at", "votes"), key, F.max(
-        pack_latest(F.col("received_at"), F.col("votes"))).alias("_latest"))
-    received_at, votes = unpack_latest(F.col("_latest"))
-    return packed.select(*key, votes.alias("votes"), received_at.alias("received_at"))
+    rows at that time, the largest ``votes``. ``describe`` and ``together`` as in
+    :func:`deal_and_reduce`."""
+    latest = deal_and_reduce(returns.select(*key, "received_at", "votes"), key, _last, describe=describe,
+                             together=together)
+    first = [*key, "votes", "received_at"]
+    return latest.select(*first, *[c for c in latest.columns if c not in first])
 
 
 def reporting_rows(latest: DataFrame) -> DataFrame:

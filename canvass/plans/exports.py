@@ -116,14 +116,23 @@ def county_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
                         keep_race: bool = False, races: DataFrame | None = None,
-                        names: DataFrame | None = None) -> DataFrame:
-    """State precinct export before the party match: latest count per key, totals and rows
-    without a code removed, county named (unknown codes keep a null county), race and candidate
-    cleaned. Keeps ``county_code`` for later joins."""
-    rows = name_counties(reporting_rows(latest_counts(state_returns)), counties, how="left")
-    rows = with_election_date(rows)
-    rows = with_clean_race(rows, state_returns.select("race"), races)
-    rows = with_clean_candidate(rows, state_returns.select("candidate"), dictionary=names)
+                        names: DataFrame | None = None, county_results: DataFrame | None = None) -> DataFrame:
+    """State precinct export: latest count per key, totals and rows without a code removed, county named
+    (unknown codes keep a null county), race and candidate cleaned. Keeps ``county_code`` for later joins.
+    With ``county_results`` rows get their ``party`` (k parties give k rows). All rows of a precinct are in one task,
+    so a join to a large registry only moves the registry."""
+    def described(entries: DataFrame) -> DataFrame:
+        entries = with_election_date(entries)
+        entries = with_clean_race(entries, dictionary=races) if races is not None else entries.withColumns(
+            _race_columns(F.col("race")))
+        entries = with_clean_candidate(entries, dictionary=names) if names is not None else entries.withColumn(
+            "candidate_clean", clean_candidate(F.col("candidate")))
+        if county_results is not None:
+            entries = attach_party(entries, county_results, candidate="candidate_clean")
+        return entries
+
+    latest = latest_counts(reporting_rows(state_returns), describe=described, together=["county_code", "precinct_code"])
+    rows = name_counties(latest, counties, how="left")
     return rows.select(
         "election_date",
         "county",
@@ -136,18 +145,15 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
         F.col("candidate_clean").alias("candidate"),
         "votes",
         *(["race"] if keep_race else []),
+        *(["party"] if county_results is not None else []),
     )
 
 
 def state_precinct_results_frame(state_returns: DataFrame, county_returns: DataFrame,
                                  counties: DataFrame, races: DataFrame | None = None,
                                  names: DataFrame | None = None) -> DataFrame:
-    if races is None:
-        races = race_dictionary(state_returns.select("race"))
-    if names is None:
-        names = candidate_dictionary(state_returns.select("candidate"))
-    rows = state_precinct_rows(state_returns, counties, races=races, names=names)
-    return attach_party(rows, county_results_frame(county_returns)).select(*PRECINCT_COLUMNS)
+    return state_precinct_rows(state_returns, counties, races=races, names=names,
+                               county_results=county_results_frame(county_returns)).select(*PRECINCT_COLUMNS)
 
 
 def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,15 +202,10 @@ def unparsed_metro_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def statewide_precinct_results_frame(state_returns: DataFrame, metro_returns: DataFrame,
                                      county_returns: DataFrame, counties: DataFrame) -> DataFrame:
-    """The metro feed followed by the state feed, as a bag (nothing deduplicated). One race and
-    one candidate dictionary serve both feeds; parties come from the county export alone."""
-    races = race_dictionary(state_returns.select("race").unionByName(metro_returns.select("race")))
-    names = candidate_dictionary(state_returns.select("candidate").unionByName(
-        metro_returns.select(F.col("counter_type").alias("candidate"))))
-    metro = metro_precinct_results_frame(metro_returns, races=races, names=names).select(
-        *PRECINCT_COLUMNS)
-    state = state_precinct_results_frame(state_returns, county_returns, counties, races, names)
-    return metro.unionByName(state)
+    """The metro feed followed by the state feed, as a bag (nothing deduplicated). Parties of the
+    state feed come from the county export alone."""
+    metro = metro_precinct_results_frame(metro_returns).select(*PRECINCT_COLUMNS)
+    return metro.unionByName(state_precinct_results_frame(state_returns, county_returns, counties))
 
 
 def statewide_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:

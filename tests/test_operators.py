@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from canvass.operators import latest
 from canvass.operators.graph import connected_components
 from canvass.operators.latest import PRECINCT_KEY, reduce_by_key
 from canvass.operators.sampling import sample_per_group
@@ -156,3 +157,28 @@ def test_numbered_texts_give_the_same_groups(spark):
     for limit in (0, 100):
         got = reduce_by_key(rows, PRECINCT_KEY, F.max("votes").alias("v"), max_entries=limit)
         assert sorted(map(str, got.collect())) == want and len(want) == 3
+
+
+def precinct_counts(spark):
+    return spark.sql("""select '20241105_AllStatePrecincts.csv' source_file, 'AD' county_code, id % 50 precinct_code,
+        concat('P', id % 50) precinct_name, concat('Race ', id % 4) race, 'Ann' candidate, id votes,
+        timestamp'2024-11-05 20:00:00' + make_interval(0, 0, 0, 0, 0, cast(id div 200 as int)) received_at from range(400)
+        union all select '20241105_AllStatePrecincts.csv', 'AD', 0, 'P0', 'Race 0', 'Ann', 7, timestamp'2024-11-05 20:01:00'
+        union all select '20241105_AllStatePrecincts.csv', 'AD', 1, 'P1', 'Race 1', 'Ann', null, timestamp'2024-11-05 21:00:00'
+    """)
+
+
+def test_tasks_of_latest_counts_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 10)
+    counts = latest.latest_counts(precinct_counts(spark))
+    assert counts.rdd.getNumPartitions() == 41
+    got = {(r.precinct_code, r.race): r.votes for r in counts.collect()}
+    assert len(got) == 100 and got[0, "Race 0"] == 300 and got[1, "Race 1"] is None and got[2, "Race 2"] == 302
+
+
+def test_large_registry_is_joined_without_moving_the_counts(spark):
+    """Counts stay where they were reduced when they are joined by precinct."""
+    counts = latest.latest_counts(precinct_counts(spark), together=["county_code", "precinct_code"])
+    registry = spark.createDataFrame([("AD", 1)], "county_code string, precinct_code long").hint("merge")
+    plan = counts.join(registry, ["county_code", "precinct_code"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
