@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.operators.lookups import written_lookup
 from canvass.plans.conversion import COUNTY_FILE_COLUMNS, PRECINCT_FILE_COLUMNS
 from canvass.plans.exports import EXPORT_CTES, county_results, statewide_precinct_results
 from canvass.session import state_dir
@@ -16,14 +17,14 @@ FILE = ["election_date", "feed"]
 TEXTS = ["county", "precinct_code", "precinct", "office", "district", "party", "candidate"]
 ENTRY = [*FILE, *TEXTS]
 ENTITIES = ("&amp;", "&quot;", "&#39;")
+WHITE_SPACE = " \t\n\x0b\f\r"
 REPEATED = "repeated_entry"
+FINGERPRINT_LIMIT = 4_000_000
 
 
 def _untidy(text: Column) -> Column:
-    found = text.rlike(r"^\s") | text.rlike(r"\s\z")
-    for entity in ENTITIES:
-        found = found | text.contains(entity)
-    return F.coalesce(found, F.lit(False))
+    entity = reduce(lambda a, b: a | b, [text.contains(e) for e in ENTITIES])
+    return F.coalesce((text != F.btrim(text, F.lit(WHITE_SPACE))) | (text.contains("&") & entity), F.lit(False))
 
 
 def row_checks() -> dict[str, Column]:
@@ -43,27 +44,38 @@ def standard_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return precinct.unionByName(county, allowMissingColumns=True).select(*ENTRY, "votes")
 
 
-def check_files(rows: DataFrame) -> DataFrame:
-    """Four rows for each file: a check, the rows that fail it and the rows of the file. All checks are counted in
-    one aggregation by entry (all columns but the votes), which already meets repeated entries."""
-    entries = rows.groupBy(*ENTRY).agg(F.count("*").alias("n"), *[
-        F.count_if(failed).alias(name) for name, failed in row_checks().items()])
-    files = entries.groupBy(*FILE).agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias(REPEATED),
-        *[F.sum(name).alias(name) for name in row_checks()])
-    return files.unpivot([*FILE, "n_rows"], [REPEATED, *row_checks()], "check", "n_failed").select(
-        *FILE, "check", "n_failed", "n_rows")
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Rows that share all columns but the votes with another row of their file.
+
+    Only a fingerprint of each row is counted at first; rows whose fingerprint is there again are written, and then
+    compared by all columns."""
+    marked = rows.withColumn("_print", F.xxhash64(*ENTRY))
+    again = written_lookup(marked.groupBy("_print").agg(F.count("*").alias("n")).where("n > 1").select("_print"),
+                           FINGERPRINT_LIMIT)
+    alike = written_lookup(marked.join(again, "_print", "left_semi").select(*ENTRY, "votes"), 0)
+    repeated = alike.groupBy(*ENTRY).agg(F.count("*").alias("n")).where("n > 1")
+    same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ENTRY])
+    return alike.alias("r").join(repeated.alias("e"), same, "left_semi")
 
 
 def failing_rows(rows: DataFrame) -> DataFrame:
     """Every row that fails a check, once for each check, with its name."""
-    repeated = rows.groupBy(*ENTRY).agg(F.count("*").alias("n")).where("n > 1")
-    same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ENTRY])
-    single = F.explode(F.array_compact(F.array(*[F.when(failed, name) for name, failed in row_checks().items()])))
+    checks = row_checks()
+    names = F.explode(F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()])))
     columns = [*ENTRY, "votes"]
-    return rows.select(*columns, single.alias("check")).unionByName(
-        rows.alias("r").join(repeated.alias("e"), same, "left_semi").select(
-            *columns, F.lit(REPEATED).alias("check")))
+    single = rows.where(reduce(lambda a, b: a | b, checks.values())).select(*columns, names.alias("check"))
+    return single.unionByName(repeated_rows(rows).select(*columns, F.lit(REPEATED).alias("check")))
+
+
+def check_files(rows: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """Four rows for each file: a check, the rows that fail it and the rows of the file. ``failed`` are the
+    :func:`failing_rows`, if they are at hand."""
+    checks = [REPEATED, *row_checks()]
+    failed = failing_rows(rows) if failed is None else failed
+    counts = rows.groupBy(*FILE).agg(F.count("*").alias("n_rows")).unionByName(failed.groupBy(*FILE).agg(*[
+        F.count_if(F.col("check") == name).alias(name) for name in checks]), allowMissingColumns=True)
+    files = counts.groupBy(*FILE).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_rows", *checks)])
+    return files.unpivot([*FILE, "n_rows"], checks, "check", "n_failed").select(*FILE, "check", "n_failed", "n_rows")
 
 
 def published_file_checks(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -72,8 +84,9 @@ def published_file_checks(spark: SparkSession, base_dir: str, work_dir: str | No
     work_dir = (work_dir or state_dir(spark, "file-checks")).rstrip("/")
     standard_rows(spark, base_dir).write.parquet(f"{work_dir}/rows")
     rows = spark.read.parquet(f"{work_dir}/rows")
-    failing_rows(rows).write.partitionBy("check").parquet(f"{work_dir}/failed")
-    return check_files(rows)
+    failing = failing_rows(rows)
+    failing.write.partitionBy("check").parquet(f"{work_dir}/failed")
+    return check_files(rows, spark.read.schema(failing.schema).parquet(f"{work_dir}/failed"))
 
 
 def publish_checked_files(spark: SparkSession, base_dir: str, out_dir: str, tolerated: tuple[str, ...] = (),

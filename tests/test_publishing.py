@@ -49,3 +49,14 @@ def test_files_with_failures_are_not_published(spark, scratch_dir, monkeypatch):
     assert spark.read.option("header", True).csv(f"{scratch_dir}/out/county").count() == 1
     publishing.publish_checked_files(spark, "", os.path.join(scratch_dir, "all"), ("negative_votes",))
     assert spark.read.option("header", True).csv(f"{scratch_dir}/all/precinct").count() == 2
+
+
+def test_repeated_rows_are_found_without_dealing_out_all_columns(spark):
+    schema = "election_date string, feed string, county string, precinct_code string, precinct string, " \
+        "office string, district string, party string, candidate string, votes long"
+    rows = spark.createDataFrame([
+        ("d", "precinct", "A", None, "x", "o", None, None, "c", 1), ("d", "precinct", "A", "x", None, "o", None, None, "c", 1),
+        ("d", "precinct", "B", None, "x", "o", None, None, "c", 1), ("d", "precinct", "B", None, "x", "o", None, None, "c", 2)],
+        schema)
+    # the first two have equal fingerprints, but their texts are in different columns
+    assert sorted((r.county, r.votes) for r in publishing.repeated_rows(rows).collect()) == [("B", 1), ("B", 2)]
