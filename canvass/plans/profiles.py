@@ -13,7 +13,7 @@ from canvass.functions.parties import clean_party
 from canvass.functions.profiles import PROFILES, YearProfile, profile_metro_party, profile_party
 from canvass.functions.text import parse_count
 from canvass.operators.dictionary import attach_cleaned
-from canvass.operators.lookups import attach_party, checked_broadcast
+from canvass.operators.lookups import checked_broadcast
 from canvass.plans.exports import (
     COUNTY_COLUMNS, METRO_COUNTY, METRO_COUNTY_CODE, PRECINCT_COLUMNS, county_results_frame, state_precinct_rows,
     with_election_date)
@@ -122,19 +122,26 @@ def _variant(year: str, code: Column, name: Column) -> Column:
 def state_variants(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """State precinct rows with ``variants``: year, code and name of the precinct in each year that has the row.
     A precinct with several registered names gives a variant for each in years that go by the registry."""
-    known = checked_broadcast(registry.groupBy("county_code", F.col("precinct_code").alias("_precinct_code")).agg(
-        F.collect_set(F.struct("precinct_name")).alias("known")))
+    def registered(year: str) -> Column:
+        return F.transform("known", lambda k: _variant(
+            year, F.col("_precinct_code").cast("string"), k["precinct_name"]))
+
+    names = registry.groupBy("county_code", F.col("precinct_code").alias("_precinct_code")).agg(
+        F.collect_set(F.struct("precinct_name")).alias("known"))
+    # worked out for each registered precinct, not for each of its rows
+    known = checked_broadcast(names.select("county_code", "_precinct_code", *[
+        registered(year).alias(f"_{year}") for year, profile in PROFILES.items() if profile.registered_only]))
+    none = F.array().cast("array<struct<profile:string,precinct_code:string,precinct:string>>")
     variants = []
     for year, profile in PROFILES.items():
         if profile.registered_only:
-            found = F.when(F.col("county").isNotNull(), F.transform("known", lambda k: _variant(
-                year, F.col("precinct_code"), k["precinct_name"])))
+            found = F.when(F.col("county").isNotNull(), F.col(f"_{year}"))
         else:
-            code = F.col("precinct" if profile.name_as_code else "precinct_code")
-            found = F.array(_variant(year, code, F.col("precinct")))
-        variants.append(found if profile.zero_votes else F.when(F.col("votes") != 0, found))
+            own = F.col("precinct" if profile.name_as_code else "precinct_code")
+            found = F.array(_variant(year, own, F.col("precinct")))
+        variants.append(F.coalesce(found if profile.zero_votes else F.when(F.col("votes") != 0, found), none))
     return rows.join(known, ["county_code", "_precinct_code"], "left").withColumn(
-        "variants", F.flatten(F.array_compact(F.array(*variants))))
+        "variants", F.flatten(F.array(*variants)))
 
 
 def metro_variants(rows: DataFrame, registry: DataFrame) -> DataFrame:
@@ -160,8 +167,8 @@ def yearly_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataF
     row is repeated for the years that have it only at the end."""
     t = Tables(spark, base_dir)
     kept = ["election_date", "county", "race", "parties", "candidate", "votes", "variants"]
-    state = attach_party(state_precinct_rows(t.state_precinct_returns, t.dump_counties, keep_race=True),
-                         county_results_frame(t.county_returns))
+    state = state_precinct_rows(t.state_precinct_returns, t.dump_counties, keep_race=True,
+                                county_results=county_results_frame(t.county_returns))
     state = attach_cleaned(state_variants(state, t.precinct_registry), "party", t.county_returns.select(
         clean_party(F.col("party")).alias("party")), lambda raw: {"parties": _by_year(lambda p: profile_party(raw, p))})
     metro = with_election_date(t.metro_precinct_returns).filter(
@@ -176,9 +183,8 @@ def yearly_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataF
         state.select(*kept).unionByName(metro.select(*kept)), "race", titles, lambda raw: {
             "offices": _by_year(lambda p: contest_office(raw, p.offices, F.col("kind"))),
             "district": contest_district(raw, F.col("kind"))}, facts={"kind": contest_kind})
-    named = F.transform("variants", lambda v: F.struct(
-        v["profile"].alias("profile"), v["precinct_code"].alias("precinct_code"), v["precinct"].alias("precinct"),
-        F.try_element_at("offices", v["profile"]).alias("office"),
-        F.try_element_at("parties", v["profile"]).alias("party")))
-    return rows.select("election_date", "county", "district", "candidate", "votes", F.inline(named)).select(
-        "profile", *PRECINCT_COLUMNS)
+    return rows.select(
+        "election_date", "county", "district", "candidate", "votes", "offices", "parties",
+        F.inline("variants")).withColumns({
+            "office": F.try_element_at("offices", F.col("profile")),
+            "party": F.try_element_at("parties", F.col("profile"))}).select("profile", *PRECINCT_COLUMNS)
