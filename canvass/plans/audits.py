@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from canvass.functions.candidates import MEASURE_NO, MEASURE_YES, is_write_in
 from canvass.functions.text import fold_spaces
 from canvass.operators.lookups import (
-    attach_party, checked_broadcast, distinct_registry, registry_names)
+    checked_broadcast, distinct_registry, registry_names)
 from canvass.plans.exports import (
     EXPORT_CTES, METRO_COUNTY_CODE, PRECINCT_COLUMNS, checked_election_date, county_results_frame,
     metro_precinct_results_frame, state_precinct_rows)
@@ -40,11 +40,12 @@ def unregistered_precincts(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_precinct.join(known, ["county_code", "precinct_code"], "left_anti")
 
 
-def registered_rows(state_returns: DataFrame, counties: DataFrame,
-                    registry: DataFrame) -> DataFrame:
-    """State precinct rows under the strict profile, before the party match: known counties
-    only, registered precincts only, the registry's name as precinct (k names give k rows)."""
-    rows = state_precinct_rows(state_returns, counties).filter(F.col("county").isNotNull())
+def registered_rows(state_returns: DataFrame, counties: DataFrame, registry: DataFrame,
+                    county_results: DataFrame) -> DataFrame:
+    """State precinct rows under the strict profile, with their party: known counties only,
+    registered precincts only, the registry's name as precinct (k names give k rows)."""
+    rows = state_precinct_rows(state_returns, counties, county_results=county_results).filter(
+        F.col("county").isNotNull())
     names = checked_broadcast(registry_names(registry).select(
         F.col("county_code").alias("_rc"), F.col("precinct_code").alias("_rp"),
         F.col("precinct_name").alias("_rn")))
@@ -55,8 +56,8 @@ def registered_rows(state_returns: DataFrame, counties: DataFrame,
 
 def registered_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    rows = registered_rows(t.state_precinct_returns, t.dump_counties, t.precinct_registry)
-    return attach_party(rows, county_results_frame(t.county_returns)).select(*PRECINCT_COLUMNS)
+    return registered_rows(t.state_precinct_returns, t.dump_counties, t.precinct_registry,
+                           county_results_frame(t.county_returns)).select(*PRECINCT_COLUMNS)
 
 
 def strict_profile_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:
