@@ -40,20 +40,20 @@ def major_office_precinct_results(spark: SparkSession, base_dir: str) -> DataFra
     """Latest precinct counts of federal and state races, with county names and the party of
     the same candidate name in the county file of that election (k parties give k rows)."""
     t = Tables(spark, base_dir)
-    source = t.state_precinct_returns.filter(is_major_office(F.col("race")))
-    rows = latest_counts(source).filter(F.col("precinct_name") != "Total")
-    rows = name_counties(rows, t.dump_counties, how="left")
-    rows = with_election_date(rows)
-    rows = with_compact_race(rows, source.select("race"))
-    rows = rows.select("election_date", "county", F.col("precinct_name").alias("precinct"),
-                       "office", "district", "candidate", "votes", "precinct_code")
     pairs = checked_broadcast(major_office_results_frame(t.county_returns).select(
         F.col("election_date").alias("_ed"), F.col("candidate").alias("_cand"), "party"
     ).distinct())
-    cond = (rows["election_date"] == pairs["_ed"]) & (rows["candidate"] == pairs["_cand"])
-    return rows.join(pairs, cond, "left").select(
-        "election_date", "county", "precinct", "office", "district", "party", "candidate",
-        "votes", "precinct_code")
+
+    def described(entries: DataFrame) -> DataFrame:
+        office, district = split_race_compact(F.col("race"))
+        entries = with_election_date(entries).withColumns({"office": office, "district": district})
+        cond = (entries["election_date"] == pairs["_ed"]) & (entries["candidate"] == pairs["_cand"])
+        return entries.join(pairs, cond, "left")
+
+    source = t.state_precinct_returns.filter(is_major_office(F.col("race")) & (F.col("precinct_name") != "Total"))
+    return name_counties(latest_counts(source, describe=described), t.dump_counties, how="left").select(
+        "election_date", "county", F.col("precinct_name").alias("precinct"), "office", "district", "party",
+        "candidate", "votes", "precinct_code")
 
 
 def write_notebook_files(spark: SparkSession, base_dir: str, root: str) -> None:
