@@ -57,11 +57,12 @@ def unpack_latest(code: Column) -> tuple[Column, Column]:
 def deal_and_reduce(returns: DataFrame, key: list[str], reduction: Callable[[DataFrame, list[str]], DataFrame],
                     max_entries: int = DICTIONARY_LIMIT,
                     describe: Callable[[DataFrame], DataFrame] | None = None,
-                    together: list[str] | None = None) -> DataFrame:
+                    together: list[str] | None = None, file_by_file: bool = False) -> DataFrame:
     """``reduction(returns, key)`` for keys that are nearly unique. The texts of ``ENTRY`` are numbered if they have at
     most ``max_entries`` combinations. ``describe`` adds columns (and rows, where there are several answers) that
     follow from these texts alone. Rows that agree in ``together`` (columns of the key; by default all but the texts)
-    come to the same task, so a later join by these columns needn't move them again."""
+    come to the same task, so a later join by these columns needn't move them again. With ``file_by_file`` a task gets
+    rows of one source file only (if the texts are numbered), so results can be written by file as they are."""
     describe = describe or (lambda rows: rows)
     texts = [c for c in ENTRY if c in key]
     if not texts:
@@ -76,13 +77,35 @@ def deal_and_reduce(returns: DataFrame, key: list[str], reduction: Callable[[Dat
     places = [c for c in key if c not in texts]
     if n_entries > max_entries:
         return describe(reduction(returns.repartition(tasks, *key), key))
-    named = F.broadcast(entries.select("_entry", *[F.col(c).alias(f"_{c}") for c in texts]))
+    named = entries.select("_entry", *[F.col(c).alias(f"_{c}") for c in texts])
+    by_place = together or places or ["_entry"]
+    file_by_file = file_by_file and n_rows > 0
+    if file_by_file:
+        own_tasks, tasks = _tasks_of_files(entries, n_rows, tasks)
+        named = named.withColumn("_tasks", own_tasks[F.coalesce("_source_file", F.lit(""))])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in texts])
-    numbered = returns.join(named, same).drop(*texts, *[f"_{c}" for c in texts])
-    reduced = reduction(numbered.repartition(tasks, *(together or places or ["_entry"])), [*places, "_entry"])
+    numbered = returns.join(F.broadcast(named), same).drop(*texts, *[f"_{c}" for c in texts])
+    if file_by_file:
+        task = F.col("_tasks.first") + F.pmod(F.hash(*by_place), F.col("_tasks.number"))
+        dealt = numbered.withColumn("_task", task).drop("_tasks").repartitionById(tasks, "_task")
+        reduced = reduction(dealt, [*places, "_entry", "_task"]).drop("_task")
+    else:
+        reduced = reduction(numbered.repartition(tasks, *by_place), [*places, "_entry"])
     return reduced.join(F.broadcast(describe(entries.drop("_rows"))), "_entry").drop("_entry")
 
 
+def _tasks_of_files(entries: DataFrame, n_rows: int, tasks: int) -> tuple[Column, int]:
+    """A map from each source file to its own tasks (the first one and their number), as many as its share of the rows
+    asks for, and the number of all tasks."""
+    files = entries.groupBy(F.coalesce("source_file", F.lit("")).alias("file")).agg(F.sum("_rows").alias("n")).collect()
+    own_tasks, first = [], 0
+    for file in files:
+        number = -(-file["n"] * tasks // n_rows)
+        own_tasks += [F.lit(file["file"]), F.struct(F.lit(first).alias("first"), F.lit(number).alias("number"))]
+        first += number
+    return F.create_map(*own_tasks), first
+
+
 def reduce_by_key(returns: DataFrame, key: list[str], *results: Column,
                   max_entries: int = DICTIONARY_LIMIT) -> DataFrame:
     """``returns.groupBy(*key).agg(*results)`` for keys that are nearly unique."""
@@ -98,12 +121,12 @@ def _last(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def latest_counts(returns: DataFrame, key: list[str] = PRECINCT_KEY,
                   describe: Callable[[DataFrame], DataFrame] | None = None,
-                  together: list[str] | None = None) -> DataFrame:
+                  together: list[str] | None = None, file_by_file: bool = False) -> DataFrame:
     """One row per key (null codes group together): the greatest ``received_at`` and, among
-    rows at that time, the largest ``votes``. ``describe`` and ``together`` as in
-    :func:`deal_and_reduce`."""
+    rows at that time, the largest ``votes``. ``describe``, ``together`` and
+    ``file_by_file`` as in :func:`deal_and_reduce`."""
     latest = deal_and_reduce(returns.select(*key, "received_at", "votes"), key, _last, describe=describe,
-                             together=together)
+                             together=together, file_by_file=file_by_file)
     first = [*key, "votes", "received_at"]
     return latest.select(*first, *[c for c in latest.columns if c not in first])
 

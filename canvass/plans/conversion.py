@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.plans.exports import (
-    EXPORT_CTES, PRECINCT_COLUMNS, county_results_frame, statewide_precinct_results_frame)
+    EXPORT_CTES, PRECINCT_COLUMNS, county_results_frame, metro_precinct_results_frame, state_precinct_results_frame,
+    statewide_precinct_results_frame)
 from canvass.sources.sinks import with_output_file, write_per_election
 from canvass.sources.tables import Tables
 from canvass.session import state_dir
@@ -69,17 +70,16 @@ def replace_election_outputs(spark: SparkSession, base_dir: str, out_path: str,
                              dates: list[_dt.date]) -> None:
     """Recompute the statewide precinct results of ``dates`` only and replace their output
     partitions (``year``, ``election_date``); other elections' files are left untouched.
-    Rows are rebalanced on the partition columns, so a large election is written by several
-    tasks. Re-running, or running after a stop midway, gives the same output."""
+    A large election is written by several tasks: state rows by those that reduce the counts, each of
+    which has one election, and metro rows after rebalancing them on the partition columns. Re-running, or running after a stop midway, gives the same output."""
     if not dates:
         return
     t = Tables(spark, base_dir)
-    results = statewide_precinct_results_frame(
-        _of_elections(t.state_precinct_returns, dates),
-        _of_elections(t.metro_precinct_returns, dates),
-        _of_elections(t.county_returns, dates), t.dump_counties)
-    (results.withColumn("year", F.year("election_date"))
-     .hint("rebalance", "year", "election_date")
+    metro = metro_precinct_results_frame(_of_elections(t.metro_precinct_returns, dates)).select(*PRECINCT_COLUMNS)
+    state = state_precinct_results_frame(
+        _of_elections(t.state_precinct_returns, dates), _of_elections(t.county_returns, dates), t.dump_counties,
+        file_by_file=True)
+    (metro.hint("rebalance", "election_date").unionByName(state).withColumn("year", F.year("election_date"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "election_date").parquet(out_path))
 

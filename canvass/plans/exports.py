@@ -116,11 +116,13 @@ def county_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
                         keep_race: bool = False, races: DataFrame | None = None,
-                        names: DataFrame | None = None, county_results: DataFrame | None = None) -> DataFrame:
+                        names: DataFrame | None = None, county_results: DataFrame | None = None,
+                        file_by_file: bool = False) -> DataFrame:
     """State precinct export: latest count per key, totals and rows without a code removed, county named
     (unknown codes keep a null county), race and candidate cleaned. Keeps ``county_code`` for later joins.
     With ``county_results`` rows get their ``party`` (k parties give k rows). All rows of a precinct are in one task,
-    so a join to a large registry only moves the registry."""
+    so a join to a large registry only moves the registry; with ``file_by_file`` a task has rows of one election
+    instead, so they needn't be moved to be written by election."""
     def described(entries: DataFrame) -> DataFrame:
         entries = with_election_date(entries)
         entries = with_clean_race(entries, dictionary=races) if races is not None else entries.withColumns(
@@ -131,7 +133,8 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
             entries = attach_party(entries, county_results, candidate="candidate_clean")
         return entries
 
-    latest = latest_counts(reporting_rows(state_returns), describe=described, together=["county_code", "precinct_code"])
+    latest = latest_counts(reporting_rows(state_returns), describe=described, together=["county_code", "precinct_code"],
+                           file_by_file=file_by_file)
     rows = name_counties(latest, counties, how="left")
     return rows.select(
         "election_date",
@@ -151,9 +154,10 @@ def state_precinct_rows(state_returns: DataFrame, counties: DataFrame,
 
 def state_precinct_results_frame(state_returns: DataFrame, county_returns: DataFrame,
                                  counties: DataFrame, races: DataFrame | None = None,
-                                 names: DataFrame | None = None) -> DataFrame:
+                                 names: DataFrame | None = None, file_by_file: bool = False) -> DataFrame:
     return state_precinct_rows(state_returns, counties, races=races, names=names,
-                               county_results=county_results_frame(county_returns)).select(*PRECINCT_COLUMNS)
+                               county_results=county_results_frame(county_returns),
+                               file_by_file=file_by_file).select(*PRECINCT_COLUMNS)
 
 
 def state_precinct_results(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -182,3 +182,18 @@ def test_large_registry_is_joined_without_moving_the_counts(spark):
     registry = spark.createDataFrame([("AD", 1)], "county_code string, precinct_code long").hint("merge")
     plan = counts.join(registry, ["county_code", "precinct_code"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_counts_dealt_out_by_file_move_once_and_never_share_a_task(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 50)
+    rows = precinct_counts(spark)
+    rows = rows.unionByName(rows.where("precinct_code < 9").withColumn("source_file", F.lit("20231107_AllStatePrecincts.csv")))
+    counts = latest.latest_counts(rows, together=["county_code", "precinct_code"], file_by_file=True)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1 + 2  # two are broadcasts
+    tasks = counts.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_distinct("source_file").alias("files"), F.first("source_file").alias("file")).collect()
+    assert {t.files for t in tasks} == {1} and len({t.task for t in tasks if t.file.startswith("2024")}) > 4
+    want = latest.latest_counts(rows)
+    assert counts.exceptAll(want).isEmpty() and want.exceptAll(counts).isEmpty()
+    nothing = latest.latest_counts(rows.where("votes < -1"), file_by_file=True)
+    assert nothing.isEmpty()
