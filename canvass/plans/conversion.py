@@ -71,7 +71,8 @@ def replace_election_outputs(spark: SparkSession, base_dir: str, out_path: str,
     """Recompute the statewide precinct results of ``dates`` only and replace their output
     partitions (``year``, ``election_date``); other elections' files are left untouched.
     A large election is written by several tasks: state rows by those that reduce the counts, each of
-    which has one election, and metro rows after rebalancing them on the partition columns. Re-running, or running after a stop midway, gives the same output."""
+    which has one election, and metro rows after rebalancing them by election. Re-running, or running
+    after a stop midway, gives the same output."""
     if not dates:
         return
     t = Tables(spark, base_dir)
