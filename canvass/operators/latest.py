@@ -8,7 +8,8 @@ Nearly every key has one row, but few combinations of file, race and candidate e
 with a number for these three texts, and what follows from the texts alone (names, dates, parties) is
 worked out once for each number. Rows are dealt out by precinct before they are reduced, to as many
 tasks as their count asks for: a task's memory doesn't grow with the table, and rows of a precinct,
-which stand together in an export, compress well on their way.
+which stand together in an export, compress well on their way. A task holds its rows in several hash
+tables at once, up to 1 KB a row in all, which is what ``ROWS_PER_TASK`` bounds.
 
 :func:`pack_latest` packs a time and a count into one ``decimal(38,0)`` whose order is the pair's order
 (``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes), for reductions that need both ends.
@@ -29,7 +30,7 @@ from canvass.session import state_dir
 
 PRECINCT_KEY = ["source_file", "county_code", "precinct_code", "precinct_name", "race", "candidate"]
 ENTRY = ["source_file", "race", "candidate"]
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 
 _SHIFT = Decimal(10 ** 19)
 _OFFSET = Decimal(5 * 10 ** 18 + 1)

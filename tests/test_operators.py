@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -176,6 +177,13 @@ def test_tasks_of_latest_counts_grow_with_the_rows(spark, monkeypatch):
     assert len(got) == 100 and got[0, "Race 0"] == 300 and got[1, "Race 1"] is None and got[2, "Race 2"] == 302
 
 
+def test_a_task_reduces_at_most_a_few_hundred_thousand_counts(spark):
+    rows = precinct_counts(spark).where("votes < 200").crossJoin(spark.range(20_000)).withColumn(
+        "precinct_code", F.col("precinct_code") + 50 * F.col("id"))
+    plan = latest.latest_counts(rows)._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= rows.count() / 250_000
+
+
 def test_large_registry_is_joined_without_moving_the_counts(spark):
     """Counts stay where they were reduced when they are joined by precinct."""
     counts = latest.latest_counts(precinct_counts(spark), together=["county_code", "precinct_code"])
