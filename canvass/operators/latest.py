@@ -9,7 +9,9 @@ with a number for these three texts, and what follows from the texts alone (name
 worked out once for each number. Rows are dealt out by precinct before they are reduced, to as many
 tasks as their count asks for: a task's memory doesn't grow with the table, and rows of a precinct,
 which stand together in an export, compress well on their way. A task holds its rows in several hash
-tables at once, up to 1 KB a row in all, which is what ``ROWS_PER_TASK`` bounds.
+tables at once, up to 1 KB a row in all, so it gets ``ROWS_PER_TASK``. Rows dealt out to more than 200 tasks are
+first held in memory by the tasks that read them; larger tables therefore fill tasks up to ``MOST_ROWS_PER_TASK``
+before there are more than ``DIRECT_TASKS``.
 
 :func:`pack_latest` packs a time and a count into one ``decimal(38,0)`` whose order is the pair's order
 (``micros * 10^19 + votes + 5*10^18 + 1``; 0 stands for null votes), for reductions that need both ends.
@@ -31,6 +33,8 @@ from canvass.session import state_dir
 PRECINCT_KEY = ["source_file", "county_code", "precinct_code", "precinct_name", "race", "candidate"]
 ENTRY = ["source_file", "race", "candidate"]
 ROWS_PER_TASK = 200_000
+MOST_ROWS_PER_TASK = 500_000
+DIRECT_TASKS = 190
 
 _SHIFT = Decimal(10 ** 19)
 _OFFSET = Decimal(5 * 10 ** 18 + 1)
@@ -74,7 +78,8 @@ def deal_and_reduce(returns: DataFrame, key: list[str], reduction: Callable[[Dat
         "_entry", F.monotonically_increasing_id()).write.parquet(folder)
     entries = spark.read.parquet(folder)
     n_entries, n_rows = entries.agg(F.count("*"), F.coalesce(F.sum("_rows"), F.lit(0))).first()
-    tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK + 1)
+    tasks = max(spark.sparkContext.defaultParallelism, min(n_rows // ROWS_PER_TASK + 1, DIRECT_TASKS),
+                n_rows // MOST_ROWS_PER_TASK + 1)
     places = [c for c in key if c not in texts]
     if n_entries > max_entries:
         return describe(reduction(returns.repartition(tasks, *key), key))
