@@ -20,6 +20,7 @@ ENTITIES = ("&amp;", "&quot;", "&#39;")
 WHITE_SPACE = " \t\n\x0b\f\r"
 REPEATED = "repeated_entry"
 FINGERPRINT_LIMIT = 4_000_000
+FINGERPRINTS_PER_TASK = 1_000_000
 
 
 def _untidy(text: Column) -> Column:
@@ -44,14 +45,23 @@ def standard_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return precinct.unionByName(county, allowMissingColumns=True).select(*ENTRY, "votes")
 
 
+def repeated_fingerprints(prints: DataFrame) -> DataFrame:
+    """The values of ``_print`` that come more than once.
+
+    Nearly all are different, so they are dealt out before they are counted: counting them first in the tasks that
+    read them would fill these tasks and save nothing. The number of tasks grows with the rows."""
+    tasks = prints.count() // FINGERPRINTS_PER_TASK + 1
+    return prints.repartition(tasks, "_print").groupBy("_print").agg(F.count("*").alias("n")).where(
+        "n > 1").select("_print")
+
+
 def repeated_rows(rows: DataFrame) -> DataFrame:
     """Rows that share all columns but the votes with another row of their file.
 
     Only a fingerprint of each row is counted at first; rows whose fingerprint is there again are written, and then
     compared by all columns."""
     marked = rows.withColumn("_print", F.xxhash64(*ENTRY))
-    again = written_lookup(marked.groupBy("_print").agg(F.count("*").alias("n")).where("n > 1").select("_print"),
-                           FINGERPRINT_LIMIT)
+    again = written_lookup(repeated_fingerprints(marked.select("_print")), FINGERPRINT_LIMIT)
     alike = written_lookup(marked.join(again, "_print", "left_semi").select(*ENTRY, "votes"), 0)
     repeated = alike.groupBy(*ENTRY).agg(F.count("*").alias("n")).where("n > 1")
     same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ENTRY])

@@ -60,3 +60,17 @@ def test_repeated_rows_are_found_without_dealing_out_all_columns(spark):
         schema)
     # the first two have equal fingerprints, but their texts are in different columns
     assert sorted((r.county, r.votes) for r in publishing.repeated_rows(rows).collect()) == [("B", 1), ("B", 2)]
+
+
+def test_fingerprints_are_counted_by_tasks_that_grow_in_number_with_the_rows(spark, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(publishing, "FINGERPRINTS_PER_TASK", 10)
+    monkeypatch.setattr(publishing, "written_lookup", lambda table, most: lookups.append(table) or table)
+    rows = spark.range(45).selectExpr("'d' as election_date", "'precinct' as feed", "'A' as county", *[
+        f"cast(null as string) as {c}" for c in ("precinct_code", "precinct", "office", "district", "party")],
+        "cast(id % 40 as string) as candidate", "id as votes")
+    assert sorted(r.votes for r in publishing.repeated_rows(rows).collect()) == [0, 1, 2, 3, 4, 40, 41, 42, 43, 44]
+    plan = lookups[0]._jdf.queryExecution().executedPlan().toString()
+    counted, read = plan.split("Exchange hashpartitioning")
+    assert read.startswith("(_print") and ", 5)" in read.splitlines()[0]
+    assert "HashAggregate" in counted and "HashAggregate" not in read  # reading tasks don't hold fingerprints
