Unregistered precincts are counted before they are compared (unregistered_precincts)

Symptom: With ten times the rows unregistered_precincts shuffled 1,506 MB instead of 1 MB, and spilled 73 MB.
Evidence: Spark moved the anti join with the registry below the counts. With a registry too large to broadcast, all 96 million rows were then shuffled and sorted. The smallest name of a precinct also made every task sort its rows before counting them.
Fix: Rows are counted by precinct and name in hash tables, and only the counted precincts meet the registry, in an outer join that Spark leaves above the counts.
Effect: at 1 GB of input CPU 334 -> 220 s, shuffle 1.51 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 505 -> 105 MB; at 6 GB of input CPU 935 -> 709 s, shuffle 2.84 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.64 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 168 MB; with hot keys, at 1 GB of input CPU 341 -> 250 s, shuffle 1.65 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 471 -> 134 MB.

@@ -29,15 +29,21 @@ def unknown_county_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unregistered_precincts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reporting precincts that the registry does not know (a strict join would drop them)."""
+    """Reporting precincts that the registry does not know (a strict join would drop them).
+
+    Rows are counted by name first, since only then a hash table can hold the groups; the smallest name needs a sort.
+    Counted precincts are compared with the registry by an outer join: Spark moves an anti join below the counts, and
+    would move all rows for it when the registry is large."""
     t = Tables(spark, base_dir)
+    precinct = ["county_code", "precinct_code"]
     rows = t.state_precinct_returns.filter(
         F.col("precinct_code").isNotNull() & (F.col("precinct_code") != -1))
-    per_precinct = rows.groupBy("county_code", "precinct_code").agg(
-        F.min("precinct_name").alias("precinct_name"), F.count(F.lit(1)).alias("n_rows"),
-        F.sum("votes").alias("votes"))
-    known = t.precinct_registry.select("county_code", "precinct_code").distinct()
-    return per_precinct.join(known, ["county_code", "precinct_code"], "left_anti")
+    per_name = rows.groupBy(*precinct, "precinct_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("votes").alias("votes"))
+    per_precinct = per_name.groupBy(*precinct).agg(
+        F.min("precinct_name").alias("precinct_name"), F.sum("n_rows").alias("n_rows"), F.sum("votes").alias("votes"))
+    known = t.precinct_registry.select(*precinct).distinct().withColumn("_known", F.lit(True))
+    return per_precinct.join(known, precinct, "left").filter(F.col("_known").isNull()).drop("_known")
 
 
 def registered_rows(state_returns: DataFrame, counties: DataFrame, registry: DataFrame,

@@ -6,6 +6,7 @@ import pytest
 from canvass.plans import (
     analytics, audits, boundaries, dictionaries, exports, legacy, metro, notebook, precincts,
     primary, workbooks)
+from canvass.sources.tables import SCHEMAS
 from tests.conftest import data_dir
 
 JOBS = [
@@ -50,3 +51,20 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_unregistered_precincts_are_counted_before_they_are_compared(spark, scratch_dir):
+    spark.createDataFrame([
+        # made-up counts: other names of a precinct, repeated rows, missing names, votes and codes
+        ("f", "r", "AA", "c", "Elm", 1, 5, None), ("f", "r", "AA", "c", "Ash", 1, None, None), ("f", "r", "AA", "c", "Elm", 1, 5, None),
+        ("f", "r", "AA", "c", None, 1, 2, None), ("f", "r", "AA", "c", None, 2, None, None), ("f", "r", "AA", "c", "Oak", 3, 1, None),
+        ("f", "r", None, "c", "Fir", 3, 4, None), ("f", "r", "AA", "c", "Total", -1, 9, None), ("f", "r", "AA", "c", "Yew", None, 9, None)],
+        SCHEMAS["state_precinct_returns"]).write.parquet(f"{scratch_dir}/state_precinct_returns.parquet")
+    spark.createDataFrame([("Adams", "AA", 3, "Oak"), ("Adams", "AA", 3, "Oak 3"), (None, None, 3, "Fir"), ("Adams", "AA", None, "Yew")],
+                          SCHEMAS["precinct_registry"]).write.parquet(f"{scratch_dir}/precinct_registry.parquet")
+    found = audits.unregistered_precincts(spark, scratch_dir)
+    assert {tuple(r) for r in found.collect()} == {("AA", 1, "Ash", 4, 12), ("AA", 2, None, 1, None), (None, 3, "Fir", 1, 4)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    above_scan = plan[:plan.index("state_precinct_returns")].rindex("Aggregate")
+    assert plan[:above_scan].endswith("Hash")
